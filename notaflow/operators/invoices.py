@@ -29,7 +29,10 @@ HEADER_COLUMNS = (
     "id", "filial_id", "emitente_id", "destinatario_id", "numero", "serie", "modelo", "tipo_operacao",
     "uf_origem", "uf_destino", "ind_final", "data_emissao", "status", "estoque_postado", "recebido_em",
 )
-ZERO = F.lit(0).cast(MONEY)
+
+
+def _zero() -> Column:
+    return F.lit(0).cast(MONEY)
 
 
 def normalize_headers(headers: DataFrame) -> DataFrame:
@@ -87,12 +90,12 @@ def price_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     prices = products.select(F.col("id").alias("__pid"), F.col("preco_venda").alias("__lista"))
     joined = lines.join(prices, lines["produto_id"] == prices["__pid"], "left")
     unit = F.when(
-        F.col("v_unit").isNull() | (F.col("v_unit") == 0), F.coalesce(F.col("__lista"), ZERO)
+        F.col("v_unit").isNull() | (F.col("v_unit") == 0), F.coalesce(F.col("__lista"), _zero())
     ).otherwise(F.col("v_unit")).cast(MONEY)
     bruto = r2(F.col("qtd") * unit)
     total = r2(
-        bruto - F.coalesce(F.col("desconto"), ZERO) + F.coalesce(F.col("frete"), ZERO)
-        + F.coalesce(F.col("seguro"), ZERO) + F.coalesce(F.col("outras"), ZERO)
+        bruto - F.coalesce(F.col("desconto"), _zero()) + F.coalesce(F.col("frete"), _zero())
+        + F.coalesce(F.col("seguro"), _zero()) + F.coalesce(F.col("outras"), _zero())
     )
     return joined.withColumns({"v_unit_efetivo": unit, "v_bruto": bruto, "v_total": total}).drop("__pid", "__lista")
 
@@ -198,7 +201,7 @@ def st_columns(v: Column, inter_pct: Column, rule: Column, icms_dest: Column, fc
     one = F.lit(1).cast("decimal(1,0)")
     base = r2(v * (one + _pct(rule["mva"])) * (one - _pct(rule["red_bc_st"])))
     own = r2(v * _pct(inter_pct))
-    st = F.greatest(r2(base * _pct(internal) - own), ZERO)
+    st = F.greatest(r2(base * _pct(internal) - own), _zero())
     fcp_st = r2(base * _pct(fcp))
     has = rule.isNotNull()
     return {
@@ -219,7 +222,7 @@ def difal_columns(v: Column, inter_pct: Column, applies: Column, icms_dest: Colu
     """DIFAL total, destination and origin shares, and destination FCP; NULL when it does not apply."""
     zero_rate = F.lit(0).cast("decimal(7,4)")
     internal = _pct(F.coalesce(icms_dest, zero_rate))
-    total = F.greatest(r2(v * (internal - _pct(inter_pct))), ZERO)
+    total = F.greatest(r2(v * (internal - _pct(inter_pct))), _zero())
     dest = r2(total * F.lit(share / 100).cast("decimal(5,4)"))
     return {
         "v_difal_total": F.when(applies, total),
@@ -268,7 +271,7 @@ def tax_lines(items: DataFrame, headers: DataFrame, products: DataFrame, people:
 def invoice_totals(taxed: DataFrame, headers: DataFrame) -> DataFrame:
     """Eleven totals per current invoice that has lines; ``v_nf`` excludes ST and DIFAL."""
     def total(c: str) -> Column:
-        return F.sum(F.coalesce(F.col(c), ZERO)).cast(MONEY)
+        return F.sum(F.coalesce(F.col(c), _zero())).cast(MONEY)
 
     sums = taxed.groupBy("nf_id").agg(
         total("v_bruto").alias("v_prod"),
@@ -299,17 +302,17 @@ def estimate_line_taxes(priced_lines: DataFrame) -> DataFrame:
     v = F.col("v_total")
     sign = F.signum(v).cast("decimal(1,0)")
     zeroed = F.col("status").isNull() | (F.col("status") == "CANCELADA")
-    cols = {"v_bc": v, "valor": F.when(zeroed, ZERO).otherwise(v)}
+    cols = {"v_bc": v, "valor": F.when(zeroed, _zero()).otherwise(v)}
     for name, rate in ESTIMATE_RATES.items():
         tax = (r2(F.abs(v) * F.lit(rate).cast("decimal(6,4)")) * sign).cast(MONEY)
-        cols[name] = F.when(zeroed, ZERO).otherwise(tax)
+        cols[name] = F.when(zeroed, _zero()).otherwise(tax)
     return priced_lines.withColumns(cols)
 
 
 def rollup_estimates(estimates: DataFrame, headers: DataFrame) -> DataFrame:
     """Totals from the line estimates for every current invoice, 0 when it has no lines."""
     def total(c: Column) -> Column:
-        return F.sum(F.coalesce(c, ZERO))
+        return F.sum(F.coalesce(c, _zero()))
 
     sums = estimates.groupBy("nf_id").agg(
         total(F.col("valor")).cast(MONEY).alias("total_produtos"),
@@ -322,7 +325,7 @@ def rollup_estimates(estimates: DataFrame, headers: DataFrame) -> DataFrame:
     )
     out = headers.select("id").join(sums, headers["id"] == sums["nf_id"], "left")
     money = ["total_produtos", "frete", "desconto", "outros", "v_icms", "v_pis", "v_cofins"]
-    filled = out.select("id", *[F.coalesce(F.col(c), ZERO).alias(c) for c in money])
+    filled = out.select("id", *[F.coalesce(F.col(c), _zero()).alias(c) for c in money])
     nfe = r2(F.col("total_produtos") + F.col("frete") + F.col("outros") - F.col("desconto"))
     return filled.withColumn("total_nfe", nfe)
 
