@@ -52,29 +52,29 @@ def ranked_running_total(
     sign = -1.0 if descending else 1.0
     with_key = df.withColumn("__k", F.col(sort_key).cast("double") * F.lit(sign))
     bounds = _range_bounds(with_key, "__k", ranges)
-    ranged = with_key.withColumn("__r", _range_of(F.col("__k"), bounds))
+    ranged = with_key.withColumn("__range_idx", _range_of(F.col("__k"), bounds))
 
     aggs = [F.count(F.lit(1)).alias("__n")]
     if value is not None:
         aggs.append(F.sum(value).alias("__s"))
-    per_range = ranged.groupBy("__r").agg(*aggs)
-    before = Window.orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = ranged.groupBy("__range_idx").agg(*aggs)
+    before = Window.orderBy("__range_idx").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(
-        "__r",
+        "__range_idx",
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__n0"),
         *([F.sum("__s").over(before).alias("__s0")] if value is not None else []),
         *([F.sum("__s").over(Window.partitionBy()).alias(total_name)] if value is not None and total_name else []),
     )
     # One row per value range, at most ``ranges`` rows: safe to broadcast.
-    joined = ranged.join(F.broadcast(offsets), "__r")
+    joined = ranged.join(F.broadcast(offsets), "__range_idx")
 
     order = [F.col(sort_key).desc() if descending else F.col(sort_key).asc()] + tie_breakers
-    inside = Window.partitionBy("__r").orderBy(*order)
+    inside = Window.partitionBy("__range_idx").orderBy(*order)
     out = joined.withColumn(rank_name, F.row_number().over(inside) + F.col("__n0"))
     if value is not None:
         running = F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         out = out.withColumn(running_name, F.coalesce(F.col("__s0"), F.lit(0)) + running)
-    return out.drop("__k", "__r", "__n0", "__s0")
+    return out.drop("__k", "__range_idx", "__n0", "__s0")
 
 
 def top_rows(df: DataFrame, order: list[Column], n: int, rank_name: str = "posicao") -> DataFrame:
