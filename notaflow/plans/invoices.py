@@ -281,3 +281,12 @@ def heavy_hitter_products(spark: SparkSession, data_dir: str, share: float = 0.0
     per = lines.groupBy("produto_id").agg(F.count(F.lit(1)).alias("linhas"))
     total = per.agg(F.sum("linhas").alias("n")).collect()[0]["n"] or 0
     return per.filter(F.col("linhas") >= F.lit(share * total))
+
+
+def invoice_documents_render(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One HTML document per current invoice: header, taxed lines and the eleven totals."""
+    from notaflow.operators.documents import render_invoices
+
+    headers = _headers(spark, data_dir)
+    taxed = _taxed(spark, data_dir)
+    return render_invoices(headers, taxed, inv.invoice_totals(taxed, headers))

@@ -168,4 +168,33 @@ def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined_sales(read_sales_parquet(spark, f"{data_dir.rstrip('/')}/vendas_planas.parquet"))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("dt", "F", "DataFrame", "SparkSession")]
+def write_report_bundle(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write six report datasets from one cleaned base; return (nome, linhas) per dataset.
+
+    The cleaned base is written once and every report reads it back, so the
+    export is parsed a single time and a lost executor only recomputes its
+    own report from the stored base.
+    """
+    from notaflow.operators import quality
+
+    out = out_dir.rstrip("/")
+    cleaned_sales(spark, data_dir).write.mode("overwrite").parquet(f"{out}/_base")
+    base = spark.read.parquet(f"{out}/_base")
+    reports = {
+        "kpis": ops.monthly_kpis(base),
+        "top_produtos": ops.top_products(base),
+        "serie": ops.weekly_series(base),
+        "fiscal": ops.fiscal_summary(base),
+        "alertas": quality.sales_alerts(base),
+        "qualidade": quality.quality_summary(base),
+    }
+    for name, df in reports.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    counts = [(name, spark.read.parquet(f"{out}/{name}").count()) for name in reports]
+    return spark.createDataFrame(counts, "nome string, linhas bigint")
+
+
+def sales_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    from notaflow.session import new_work_dir
+
+    return write_report_bundle(spark, data_dir, new_work_dir(spark, "relatorios"))
