@@ -1,0 +1,149 @@
+"""Reference SQL (DuckDB dialect) for some reports, used to cross-check the Spark jobs.
+
+Each constant reads the raw tables registered as views under their own names
+(``vendas_planas``, ``nf_cabecalho``, ...) and states the same result as the
+job of the same name, written independently of the DataFrame code.
+"""
+
+from __future__ import annotations
+
+# Accepted rows of the sales export, typed the same way as the ingest job.
+CLEAN_SALES_CTE = r"""
+WITH src AS (
+  SELECT linha,
+         regexp_replace(data, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS d,
+         regexp_replace(pedido, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS pedido,
+         regexp_replace(uf, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS uf_t,
+         regexp_replace(produto, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS produto_t,
+         regexp_replace(cfop, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS cfop,
+         regexp_replace(cst_icms, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS cst_icms,
+         upper(status) AS status_u,
+         regexp_replace(quantidade, 'R\$|%|[\s\p{Z}]', '', 'g') AS q_s,
+         regexp_replace(preco_unitario, 'R\$|%|[\s\p{Z}]', '', 'g') AS p_s,
+         regexp_replace(desconto, 'R\$|%|[\s\p{Z}]', '', 'g') AS d_s,
+         regexp_replace(valor_total, 'R\$|%|[\s\p{Z}]', '', 'g') AS v_s,
+         regexp_replace(custo_unitario, 'R\$|%|[\s\p{Z}]', '', 'g') AS c_s,
+         regexp_replace(aliq_icms, 'R\$|%|[\s\p{Z}]', '', 'g') AS a_s,
+         contains(coalesce(aliq_icms, ''), '%') AS a_pct
+  FROM vendas_planas
+),
+num AS (
+  SELECT *,
+    d IS NULL OR lower(d) IN ('', 'nan', 'none', 'n/a') AS d_miss,
+    coalesce(try_strptime(d, '%Y-%m-%d %H:%M:%S'), try_strptime(d, '%Y-%m-%d'), try_strptime(d, '%d/%m/%Y')) AS d_val,
+    q_s IS NULL OR lower(q_s) IN ('', 'nan', 'none', 'n/a') AS q_miss,
+    TRY_CAST(CASE WHEN contains(q_s, ',') THEN replace(replace(q_s, '.', ''), ',', '.') ELSE q_s END AS DECIMAL(38,10)) AS q_val,
+    p_s IS NULL OR lower(p_s) IN ('', 'nan', 'none', 'n/a') AS p_miss,
+    TRY_CAST(CASE WHEN contains(p_s, ',') THEN replace(replace(p_s, '.', ''), ',', '.') ELSE p_s END AS DECIMAL(38,10)) AS p_val,
+    d_s IS NULL OR lower(d_s) IN ('', 'nan', 'none', 'n/a') AS ds_miss,
+    TRY_CAST(CASE WHEN contains(d_s, ',') THEN replace(replace(d_s, '.', ''), ',', '.') ELSE d_s END AS DECIMAL(38,10)) AS ds_val,
+    v_s IS NULL OR lower(v_s) IN ('', 'nan', 'none', 'n/a') AS v_miss,
+    TRY_CAST(CASE WHEN contains(v_s, ',') THEN replace(replace(v_s, '.', ''), ',', '.') ELSE v_s END AS DECIMAL(38,10)) AS v_val,
+    c_s IS NULL OR lower(c_s) IN ('', 'nan', 'none', 'n/a') AS c_miss,
+    TRY_CAST(CASE WHEN contains(c_s, ',') THEN replace(replace(c_s, '.', ''), ',', '.') ELSE c_s END AS DECIMAL(38,10)) AS c_val,
+    a_s IS NULL OR lower(a_s) IN ('', 'nan', 'none', 'n/a') AS a_miss,
+    TRY_CAST(CASE WHEN contains(a_s, ',') THEN replace(replace(a_s, '.', ''), ',', '.') ELSE a_s END AS DECIMAL(38,10)) AS a_val
+  FROM src
+),
+clean AS (
+  SELECT linha,
+    CASE WHEN d_miss THEN NULL ELSE d_val END AS data,
+    pedido,
+    CASE WHEN uf_t IS NULL OR lower(uf_t) IN ('', 'nan', 'none', 'n/a') THEN 'N/A' ELSE upper(uf_t) END AS uf,
+    CASE WHEN produto_t IS NULL OR lower(produto_t) IN ('', 'nan', 'none', 'n/a') THEN 'N/A' ELSE produto_t END AS produto,
+    cfop, cst_icms,
+    round(q_val, 4)::DECIMAL(14,4) AS quantidade,
+    round(v_val, 2)::DECIMAL(18,2) AS valor_total,
+    round(c_val, 2)::DECIMAL(18,2) AS custo_unitario,
+    coalesce(status_u SIMILAR TO '.*(CANCEL|DENEG|INUTIL).*', false) AS void
+  FROM num
+  WHERE (d_miss OR d_val IS NOT NULL) AND (q_miss OR q_val IS NOT NULL) AND (p_miss OR p_val IS NOT NULL)
+    AND (ds_miss OR ds_val IS NOT NULL) AND (v_miss OR v_val IS NOT NULL) AND (c_miss OR c_val IS NOT NULL)
+    AND (a_miss OR a_val IS NOT NULL)
+)
+"""
+
+SALES_MONTHLY_KPIS_SQL = CLEAN_SALES_CTE + r"""
+SELECT CAST(date_trunc('month', data) AS DATE) AS mes,
+       CAST(sum(coalesce(valor_total, 0)) AS DECIMAL(18,2)) AS receita_bruta,
+       CAST(sum(CASE WHEN void THEN 0 ELSE coalesce(valor_total, 0) END) AS DECIMAL(18,2)) AS receita_liquida,
+       CAST(sum(coalesce(valor_total, 0)) - sum(CASE WHEN void THEN 0 ELSE coalesce(valor_total, 0) END) AS DECIMAL(18,2)) AS impacto,
+       count(DISTINCT pedido) AS vendas,
+       count(*) AS itens,
+       CAST(sum(coalesce(valor_total, 0)) AS DOUBLE) / count(DISTINCT pedido) AS ticket,
+       CAST(round(sum(coalesce(quantidade, 0) * coalesce(custo_unitario, 0)), 2) AS DECIMAL(20,2)) AS custo,
+       CASE WHEN sum(coalesce(valor_total, 0)) > 0
+            THEN CAST(sum(coalesce(valor_total, 0)) - round(sum(coalesce(quantidade, 0) * coalesce(custo_unitario, 0)), 2) AS DOUBLE)
+                 / CAST(sum(coalesce(valor_total, 0)) AS DOUBLE)
+            ELSE 0 END AS margem
+FROM clean WHERE data IS NOT NULL
+GROUP BY 1
+"""
+
+SALES_REVENUE_BY_STATE_SQL = CLEAN_SALES_CTE + r"""
+SELECT uf, CAST(sum(coalesce(valor_total, 0)) AS DECIMAL(20,2)) AS receita, count(*) AS linhas
+FROM clean
+WHERE uf IN ('AC','AL','AM','AP','BA','CE','DF','ES','GO','MA','MG','MS','MT','PA','PB','PE','PI','PR','RJ','RN','RO','RR','RS','SC','SE','SP','TO')
+GROUP BY uf
+"""
+
+SALES_FISCAL_SUMMARY_SQL = CLEAN_SALES_CTE + r"""
+SELECT nullif(cfop, '') AS cfop, uf, nullif(cst_icms, '') AS cst_icms,
+       CAST(sum(valor_total) AS DECIMAL(20,2)) AS valor, count(*) AS linhas
+FROM clean GROUP BY ALL
+"""
+
+SALES_TOP_PRODUCTS_SQL = CLEAN_SALES_CTE + r"""
+SELECT CAST(row_number() OVER (ORDER BY receita DESC, produto) AS INTEGER) AS posicao, produto, receita
+FROM (SELECT produto, CAST(sum(coalesce(valor_total, 0)) AS DECIMAL(20,2)) AS receita FROM clean GROUP BY produto)
+QUALIFY posicao <= 10
+"""
+
+# Newest receipt per invoice id, codes folded; a different route from the job's max_by.
+CURRENT_HEADERS_SQL = r"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY recebido_em DESC) AS rn FROM nf_cabecalho
+)
+SELECT id, filial_id, emitente_id, destinatario_id, numero, serie, modelo,
+       upper(strip_accents(trim(tipo_operacao))) AS tipo_operacao,
+       CASE WHEN upper(trim(uf_origem)) IN ('AC','AL','AM','AP','BA','CE','DF','ES','GO','MA','MG','MS','MT','PA','PB','PE','PI','PR','RJ','RN','RO','RR','RS','SC','SE','SP','TO') THEN upper(trim(uf_origem)) END AS uf_origem,
+       CASE WHEN upper(trim(uf_destino)) IN ('AC','AL','AM','AP','BA','CE','DF','ES','GO','MA','MG','MS','MT','PA','PB','PE','PI','PR','RJ','RN','RO','RR','RS','SC','SE','SP','TO') THEN upper(trim(uf_destino)) END AS uf_destino,
+       ind_final, data_emissao, upper(strip_accents(trim(status))) AS status, estoque_postado, recebido_em
+FROM ranked WHERE rn = 1
+"""
+
+INVOICE_LINE_PRICING_SQL = r"""
+WITH lines AS (SELECT DISTINCT ON (nf_id, item) * FROM nf_itens),
+priced AS (
+  SELECT l.nf_id, l.item,
+         CAST(CASE WHEN l.v_unit IS NULL OR l.v_unit = 0 THEN coalesce(p.preco_venda, 0) ELSE l.v_unit END AS DECIMAL(18,2)) AS v_unit_efetivo,
+         l.qtd, l.desconto, l.frete, l.seguro, l.outras
+  FROM lines l LEFT JOIN produtos p ON p.id = l.produto_id
+)
+SELECT nf_id, item, v_unit_efetivo,
+       CAST(round(qtd * v_unit_efetivo, 2) AS DECIMAL(18,2)) AS v_bruto,
+       CAST(round(round(qtd * v_unit_efetivo, 2) - coalesce(desconto, 0) + coalesce(frete, 0) + coalesce(seguro, 0) + coalesce(outras, 0), 2) AS DECIMAL(18,2)) AS v_total
+FROM priced
+"""
+
+STATE_RATES_SQL = r"""
+WITH cleaned AS (
+  SELECT upper(trim(uf)) AS uf, linha, aliq_icms_interna, aliq_fcp FROM aliquotas_uf WHERE trim(coalesce(uf, '')) <> ''
+),
+newest AS (
+  SELECT uf, aliq_icms_interna AS icms, aliq_fcp AS fcp FROM cleaned
+  QUALIFY row_number() OVER (PARTITION BY uf ORDER BY linha DESC) = 1
+),
+states AS (SELECT unnest(['AC','AL','AM','AP','BA','CE','DF','ES','GO','MA','MG','MS','MT','PA','PB','PE','PI','PR','RJ','RN','RO','RR','RS','SC','SE','SP','TO']) AS uf)
+SELECT coalesce(n.uf, s.uf) AS uf,
+       CAST(coalesce(n.icms, 0) AS DECIMAL(7,4)) AS aliq_icms_interna,
+       CAST(coalesce(n.fcp, 0) AS DECIMAL(7,4)) AS aliq_fcp
+FROM newest n FULL OUTER JOIN states s ON n.uf = s.uf
+"""
+
+INVENTORY_VALUE_SQL = r"""
+SELECT count(*) AS produtos,
+       count(*) FILTER (WHERE ativo) AS ativos,
+       CAST(coalesce(sum(CASE WHEN ativo THEN coalesce(preco_venda, 0) * estoque END), 0) AS DECIMAL(38,2)) AS valor
+FROM produtos
+"""

@@ -1,0 +1,50 @@
+"""Jobs compared with independently written DuckDB SQL over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from decimal import Decimal
+
+import duckdb
+import pytest
+
+from notaflow.plans import catalog, invoices, reference_sql, sales
+
+TABLES = ("vendas_planas", "nf_cabecalho", "nf_itens", "produtos", "aliquotas_uf")
+
+CASES = [
+    ("monthly kpis", reference_sql.SALES_MONTHLY_KPIS_SQL, sales.sales_dashboard_kpis),
+    ("revenue by state", reference_sql.SALES_REVENUE_BY_STATE_SQL, sales.revenue_by_state),
+    ("fiscal summary", reference_sql.SALES_FISCAL_SUMMARY_SQL, sales.fiscal_summary),
+    ("top products", reference_sql.SALES_TOP_PRODUCTS_SQL, sales.top_products),
+    ("current headers", reference_sql.CURRENT_HEADERS_SQL, invoices.invoice_header_upsert),
+    ("line pricing", reference_sql.INVOICE_LINE_PRICING_SQL, invoices.invoice_line_pricing),
+    ("state rates", reference_sql.STATE_RATES_SQL, invoices.state_rate_import),
+    ("inventory value", reference_sql.INVENTORY_VALUE_SQL, catalog.inventory_value),
+]
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, Decimal):
+        return v.normalize()
+    if isinstance(v, dt.datetime) and v.hour == v.minute == v.second == v.microsecond == 0:
+        return v
+    return v
+
+
+def _rows(records):
+    return sorted((tuple(_norm(x) for x in r) for r in records), key=repr)
+
+
+@pytest.mark.parametrize("label,sql,job", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, sf_mid, label, sql, job):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_mid}/{t}.parquet')")
+    expected = _rows(con.execute(sql).fetchall())
+    got = _rows(job(spark, sf_mid).collect())
+    assert len(got) == len(expected)
+    assert got == expected
