@@ -18,7 +18,17 @@ def parse_trimmed_timestamp(s: Column) -> Column:
     give NULL rather than an error.
     """
     missing = s.isNull() | F.lower(s).isin("", "nan", "none", "n/a")
-    parsed = F.coalesce(*[F.try_to_timestamp(s, F.lit(layout)) for layout in DATE_LAYOUTS])
+    # Cheap shape checks pick the one layout worth trying, so a day-first date
+    # is not first attempted (and failed) as an ISO date.
+    n = F.length(s)
+    iso = (n == 10) & (F.substr(s, F.lit(5), F.lit(1)) == "-")
+    iso_time = (n == 19) & (F.substr(s, F.lit(5), F.lit(1)) == "-")
+    day_first = (n == 10) & (F.substr(s, F.lit(3), F.lit(1)) == "/")
+    parsed = (
+        F.when(iso, F.try_to_timestamp(s, F.lit(DATE_LAYOUTS[0])))
+        .when(iso_time, F.try_to_timestamp(s, F.lit(DATE_LAYOUTS[1])))
+        .when(day_first, F.try_to_timestamp(s, F.lit(DATE_LAYOUTS[2])))
+    )
     # With the session in UTC the wall-clock digits carry over unchanged.
     return F.when(~missing, parsed.cast("timestamp_ntz"))
 

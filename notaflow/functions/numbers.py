@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from notaflow.functions.text import WHITE_SPACE, col_of
+from notaflow.functions.text import WHITE_SPACE_CHARS, col_of
 
 MONEY = "decimal(18,2)"
 QTY = "decimal(14,4)"
@@ -18,7 +18,7 @@ RATE = "decimal(7,4)"
 
 def strip_number_text(c: Column | str) -> Column:
     """Drop the currency sign, percent sign and every white-space character."""
-    return F.regexp_replace(col_of(c), rf"R\$|%|{WHITE_SPACE}", "")
+    return F.translate(F.replace(col_of(c), F.lit("R$"), F.lit("")), "%" + WHITE_SPACE_CHARS, "")
 
 
 def number_text_missing(stripped: Column) -> Column:

@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 # Unicode White_Space property (space, tabs, line breaks, no-break and wide spaces).
 WHITE_SPACE = r"\p{IsWhite_Space}"
 
+# The same characters spelled out, plus the ASCII separators Python also strips,
+# for the set-based ``trim``, which is much cheaper than a regular expression.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Tokens that spreadsheet and pandas exports write for a missing value.
 MISSING_TOKENS = ("", "nan", "none", "n/a")
 
@@ -23,10 +31,10 @@ def col_of(c: Column | str) -> Column:
 def trim_all(c: Column | str) -> Column:
     """Trim every Unicode white-space character from both ends.
 
-    Spark's ``trim`` removes only the ASCII space, so tabs and no-break spaces
-    would survive it.
+    Spark's ``trim`` removes only the ASCII space by default, so tabs and
+    no-break spaces would survive it; here it gets the whole set.
     """
-    return F.regexp_replace(col_of(c), rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    return F.trim(col_of(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from notaflow.functions.codes import STATES, state_or_null
 from notaflow.functions.dates import parse_timestamp
 from notaflow.functions.text import digits_only, is_blank, trim_all
-from notaflow.operators.joins import bounded_broadcast
+from notaflow.session import materialize
 
 
 def upper_fence(df: DataFrame, col: str) -> float | None:
@@ -48,10 +48,22 @@ def repeated_eans(sales: DataFrame) -> DataFrame:
     ).filter(F.col("__n") > 1).select("__ean")
 
 
+ALERT_INPUT = (
+    "linha", "status", "ean", "preco_unitario", "void", "cfop", "cst_icms", "aliq_icms", "quantidade", "valor_total",
+)
+
+
 def alert_flags(sales: DataFrame) -> DataFrame:
-    """Per line: the four alert flags (void status, EAN length, repeated EAN, price outlier)."""
+    """Per line: the four alert flags (void status, EAN length, repeated EAN, price outlier).
+
+    The lines are read three times (price quartiles, repeated EANs, flags),
+    so the few columns the checks use are stored once first. The repeated
+    EAN set is joined without a hint: adaptive execution broadcasts it when
+    its measured size is small and shuffles otherwise.
+    """
+    sales = materialize(sales.select(*ALERT_INPUT))
     fence = upper_fence(sales, "preco_unitario")
-    repeated = bounded_broadcast(repeated_eans(sales).withColumn("__rep", F.lit(True)))
+    repeated = repeated_eans(sales).withColumn("__rep", F.lit(True))
     flagged = sales.join(repeated, _ean_key() == F.col("__ean"), "left")
     outlier = F.lit(False) if fence is None else F.coalesce(F.col("preco_unitario").cast("double") > F.lit(fence), F.lit(False))
     return flagged.select(

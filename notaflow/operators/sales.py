@@ -22,6 +22,7 @@ from notaflow.functions.formatting import brl, integer_text, percent_text
 from notaflow.functions.numbers import r2, safe_ratio
 from notaflow.functions.text import contains_literal, is_blank, record_array
 from notaflow.operators.ordering import ranked_running_total, top_rows
+from notaflow.session import materialize
 
 SUM20 = "decimal(20,2)"
 
@@ -334,7 +335,8 @@ def abc_curve(sales: DataFrame) -> DataFrame:
     Ranking and the cumulative sum are computed per value range in parallel;
     the class compares exact decimal amounts.
     """
-    per = sales.groupBy("produto").agg(F.sum(_value()).cast(SUM20).alias("receita"))
+    # One row per product, read twice (range bounds, then ranks): stored once.
+    per = materialize(sales.groupBy("produto").agg(F.sum(_value()).cast(SUM20).alias("receita")))
     with_total = ranked_running_total(
         per, "receita", True, [F.col("produto").asc()], value="receita", running_name="__acc", total_name="__total"
     )
@@ -431,7 +433,7 @@ def top_products(sales: DataFrame, n: int = 10) -> DataFrame:
 
 def page_of_lines(sales: DataFrame, page: int, size: int) -> DataFrame:
     """One page of lines in file order, with each row's position in the whole order."""
-    rows = sales.select("linha")
+    rows = materialize(sales.select("linha"))
     n = rows.count()
     last_page = max(1, -(-n // size))
     page = min(max(page, 1), last_page)

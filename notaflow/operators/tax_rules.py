@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from notaflow.functions.codes import STATES, normalize_code
 from notaflow.functions.text import is_blank, trim_all
 from notaflow.operators.ordering import ranked_running_total
+from notaflow.session import materialize
 
 RULE_COLUMNS = (
     "id", "uf_origem", "uf_destino", "ncm", "cest", "cfop", "vig_ini", "vig_fim", "prioridade", "ativo",
@@ -107,7 +108,7 @@ def expand_tax_rules(rules: DataFrame, base_priority: int = 20) -> DataFrame:
     fresh = copies.join(existing, "__sig", "left_anti")
     first = Window.partitionBy("__sig").orderBy("__ord")
     fresh = fresh.withColumn("__first", F.row_number().over(first) == 1)
-    created = fresh.filter("__first").select("base_id", "uf_origem", "uf_destino", "__ord")
+    created = materialize(fresh.filter("__first").select("base_id", "uf_origem", "uf_destino", "__ord"))
     max_id = rules.agg(F.max("id").alias("m")).collect()[0]["m"] or 0
     numbered = ranked_running_total(created, "__ord", False, [], rank_name="__n").select(
         "base_id", "uf_origem", "uf_destino", (F.col("__n") + F.lit(max_id)).cast("bigint").alias("novo_id")

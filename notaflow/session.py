@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
@@ -75,3 +75,14 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
         return f"{base}/{label}-{uuid.uuid4().hex}"
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{label}-", dir=base)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the stored copy.
+
+    Used where a job reads the same intermediate result several times (a
+    bound or threshold first, then the rows): the upstream work runs once,
+    and a lost executor re-reads the stored copy instead of recomputing it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

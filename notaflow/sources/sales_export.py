@@ -60,8 +60,18 @@ VOID_PATTERN = "CANCEL|DENEG|INUTIL"
 
 
 def read_sales_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export stored as Parquet under the fixed schema."""
-    return spark.read.schema(RAW_SCHEMA).parquet(path)
+    """Read an export stored as Parquet under the fixed schema.
+
+    Parsing is CPU-heavy, so an export stored in fewer input splits than the
+    cluster has cores (one large single-row-group file, say) is spread
+    round-robin over all cores first. Exports made of many files already
+    arrive in enough splits and are read as they are.
+    """
+    df = spark.read.schema(RAW_SCHEMA).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_sales_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
@@ -119,14 +129,26 @@ def parse_sales(raw: DataFrame) -> DataFrame:
     )
 
 
+def _parsed_once(raw: DataFrame) -> DataFrame:
+    """Parsed rows behind a one-element ``explode``.
+
+    A filter on ``motivo`` placed right above the parsing projection would be
+    pushed below it with the parse expressions substituted in, so every row
+    would be parsed twice (once to filter, once to project). A filter on the
+    output of a generator stays above it, and the parse runs once per row.
+    """
+    parsed = parse_sales(raw)
+    return parsed.select(F.explode(F.array(F.struct(*parsed.columns))).alias("__p")).select("__p.*")
+
+
 def clean_sales(raw: DataFrame) -> DataFrame:
     """Accepted rows of the export, typed."""
-    return parse_sales(raw).filter(F.col("motivo").isNull()).drop("motivo")
+    return _parsed_once(raw).filter(F.col("motivo").isNull()).drop("motivo")
 
 
 def quarantined_sales(raw: DataFrame) -> DataFrame:
     """Rejected rows: ``linha`` and the fields that failed to parse."""
-    return parse_sales(raw).filter(F.col("motivo").isNotNull()).select("linha", "motivo")
+    return _parsed_once(raw).filter(F.col("motivo").isNotNull()).select("linha", "motivo")
 
 
 def write_clean_sales(raw: DataFrame, out_dir: str, mode: str = "overwrite") -> dict[str, int]:
