@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 # Unicode White_Space property (space, tabs, line breaks, no-break and wide spaces).
 WHITE_SPACE = r"\p{IsWhite_Space}"
 
-# The same characters spelled out, plus the ASCII separators Python also strips,
-# for the set-based ``trim``, which is much cheaper than a regular expression.
+# The same characters spelled out for the set-based ``trim``, which is much
+# cheaper than a regular expression.
 WHITE_SPACE_CHARS = (
-    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
