@@ -155,10 +155,12 @@ def match_rules(lines: DataFrame, rules: DataFrame) -> DataFrame:
     the date and each of its codes is NULL or equals the line's normalised code.
     """
     arrays = bounded_broadcast(rule_arrays(rules), measured=rules)
-    joined = lines.join(
-        arrays, (lines["uf_origem"] == arrays["__ro"]) & (lines["uf_destino"] == arrays["__rd"]), "left"
+    # The line's codes are normalised once per line, outside the per-rule lambda.
+    coded = lines.withColumns({"__ncm": _line_code("ncm", 8), "__cest": _line_code("cest", 7), "__cfop": _line_code("cfop", 4)})
+    joined = coded.join(
+        arrays, (coded["uf_origem"] == arrays["__ro"]) & (coded["uf_destino"] == arrays["__rd"]), "left"
     )
-    ncm, cest, cfop = _line_code("ncm", 8), _line_code("cest", 7), _line_code("cfop", 4)
+    ncm, cest, cfop = F.col("__ncm"), F.col("__cest"), F.col("__cfop")
     d = F.col("data_emissao")
 
     def applies(r: Column) -> Column:
@@ -171,7 +173,7 @@ def match_rules(lines: DataFrame, rules: DataFrame) -> DataFrame:
         )
 
     winner = F.get(F.filter(F.col("__regras"), lambda r: F.coalesce(applies(r), F.lit(False))), 0)
-    return joined.withColumn("regra", F.when(d.isNotNull(), winner)).drop("__ro", "__rd", "__regras")
+    return joined.withColumn("regra", F.when(d.isNotNull(), winner)).drop("__ro", "__rd", "__regras", "__ncm", "__cest", "__cfop")
 
 
 def with_state_rates(lines: DataFrame, rates: DataFrame) -> DataFrame:
