@@ -8,7 +8,9 @@ and survive stops and restarts:
   replayed after a failure overwrites exactly what it wrote before, so the
   output is exactly-once without keeping aggregation state.
 * Results are read by folding those partitions: summing partial aggregates,
-  or taking the newest header snapshot.
+  or taking the newest receipt per invoice id. A long-running stream's
+  partitions can be compacted by writing the folded result once as a new
+  base partition.
 * Cross-batch duplicate ids are removed with ``dropDuplicates`` on the
   checkpointed state store (RocksDB when the session does not choose one).
 
@@ -116,35 +118,23 @@ HEADER_SCHEMA = T.StructType([
 ])
 
 
-def _latest_snapshot(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    try:
-        versions = spark.read.parquet(table)
-    except Exception:
-        return None
-    if before is not None:
-        versions = versions.filter(F.col("lote") < before)
-    newest = versions.agg(F.max("lote").alias("m")).collect()[0]["m"]
-    if newest is None:
-        return None
-    return versions.filter(F.col("lote") == newest).select(*HEADER_COLUMNS)
-
-
 def start_header_upsert(
     spark: SparkSession, source: str, out_dir: str, pattern: str | None = None, max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Merge each batch into the newest snapshot; the merged table is the next snapshot.
+    """Write each batch's newest receipt per id into the batch's own partition.
 
-    The merge keeps the newest receipt per id, so merging the same batch
-    again (a replay) rebuilds the same snapshot.
+    A batch writes only its own reduced rows, never the whole table, so a
+    micro-batch costs the size of the batch. A replayed batch overwrites its
+    partition with the same rows. The current table is the fold of all
+    partitions (newest receipt per id), which does not depend on how the rows
+    were cut into batches.
     """
     table = f"{out_dir.rstrip('/')}/cabecalhos"
     raw = _file_stream(spark, source, HEADER_SCHEMA, pattern, max_files)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = _latest_snapshot(spark, table, before=batch_id)
-        merged = merge_headers(previous, batch)
-        _write_batch_partition(merged, table, batch_id)
+        _write_batch_partition(current_headers(batch.select(*HEADER_COLUMNS)), table, batch_id)
 
     writer = raw.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{out_dir.rstrip('/')}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -152,10 +142,12 @@ def start_header_upsert(
 
 
 def current_header_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    snapshot = _latest_snapshot(spark, f"{out_dir.rstrip('/')}/cabecalhos")
-    if snapshot is None:
-        return current_headers(spark.createDataFrame([], HEADER_SCHEMA))
-    return snapshot
+    """Newest receipt per id over every batch partition written so far."""
+    try:
+        batches = spark.read.parquet(f"{out_dir.rstrip('/')}/cabecalhos")
+    except Exception:
+        batches = spark.createDataFrame([], HEADER_SCHEMA)
+    return merge_headers(None, batches)
 
 
 # --- movements: daily volume per product ---------------------------------------------------
