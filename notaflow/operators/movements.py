@@ -5,13 +5,17 @@ changes every later balance of that product, while an adjustment resets the
 balance. The posting plan therefore splits each product's ledger into
 segments that start at an adjustment; segments are independent. Inside a
 segment the balance is a running sum until the first point where it would go
-negative - up to there windows give the exact answer. Only the rest of such a
-segment is folded in order, streamed through ``mapInPandas`` one (product,
-segment) at a time with O(1) state, so nothing is collected per group.
+negative - up to there windows give the exact answer. The running counts and
+sums are cut by ranges of the posting order, so even a product holding a large
+share of all movements is summed by many tasks. Only the rest of a segment
+after its first shortfall is folded in order, streamed through
+``mapInPandas`` one (product, segment) at a time with O(1) state, so nothing
+is collected per group.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,8 +26,14 @@ from pyspark.sql import types as T
 from notaflow.functions.codes import STATES
 from notaflow.functions.text import fold_key, is_blank, trim_all
 from notaflow.operators.joins import bounded_broadcast
+from notaflow.operators.ordering import range_bounds, range_index
+from notaflow.session import materialize
 
 ENTRADA, SAIDA, AJUSTE = "Entrada", "Saída", "Ajuste"
+
+# Posting-order ranges: at most this many rows per range, and at most this many ranges.
+ROWS_PER_RANGE = 2_000_000
+MAX_RANGES = 4096
 VALUE_TYPE = "decimal(26,8)"
 
 # Default reform rates (percent) when neither the row nor the product gives one.
@@ -209,7 +219,76 @@ def _fold_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"id": ids, "status": statuses, "saldo": pd.array(balances, dtype="Int64")})
 
 
-def post_movements(movements: DataFrame, products: DataFrame) -> DataFrame:
+def _running_balances(ledger: DataFrame) -> DataFrame:
+    """Balances as running sums in windows per product (every product ledger fits a task).
+
+    Adds ``__seg`` (adjustments so far), ``__b`` (balance after the row if
+    nothing is rejected), ``__neg`` (first seq of the segment where that
+    balance goes negative) and ``__tail_start`` (the balance just before it).
+    """
+    by_product = Window.partitionBy("product_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = ledger.withColumn("__seg", F.sum("__reset").over(by_product))
+    seg = Window.partitionBy("product_id", "__seg")
+    seg_upto = seg.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start = F.when(F.col("__seg") == 0, F.col("__estoque")).otherwise(
+        F.min_by(F.when(F.col("__reset") == 1, F.col("qty")), F.when(F.col("__reset") == 1, F.col("seq"))).over(seg)
+    )
+    rows = rows.withColumn("__b", start + F.sum("__delta").over(seg_upto))
+    negative = F.col("__b") < 0
+    return rows.withColumns({
+        "__neg": F.min(F.when(negative, F.col("seq"))).over(seg),
+        "__tail_start": F.min_by(F.when(negative, F.col("__b") - F.col("__delta")), F.when(negative, F.col("seq"))).over(seg),
+    })
+
+
+def _running_balances_by_range(ledger: DataFrame, chunks: int) -> DataFrame:
+    """The same columns as :func:`_running_balances`, with the posting order cut into ranges.
+
+    Every running count and sum is a window inside one (product, range) plus
+    the totals of the earlier ranges of that product, which come from a small
+    per-range aggregate. A product holding a large share of all movements is
+    therefore summed by as many tasks as there are ranges.
+    """
+    bounds = range_bounds(ledger, "seq", chunks)
+    rows = ledger.withColumn("__c", range_index(F.col("seq").cast("double"), bounds))
+    upto = Window.unboundedPreceding, Window.currentRow
+    earlier = Window.unboundedPreceding, -1
+
+    # Segment number: adjustments in earlier ranges plus those up to the row in its range.
+    resets = rows.groupBy("product_id", "__c").agg(F.sum("__reset").alias("__cr"))
+    resets = resets.select("product_id", "__c", F.coalesce(
+        F.sum("__cr").over(Window.partitionBy("product_id").orderBy("__c").rowsBetween(*earlier)), F.lit(0)
+    ).alias("__r0"))
+    in_range = Window.partitionBy("product_id", "__c").orderBy("seq").rowsBetween(*upto)
+    rows = rows.join(resets, ["product_id", "__c"]).withColumn("__seg", F.col("__r0") + F.sum("__reset").over(in_range))
+
+    # Segment start (the product's stock for segment 0, else the adjusted
+    # quantity) plus the segment's delta in earlier ranges, per (product,
+    # segment, range): a small table.
+    starts = rows.filter(F.col("__reset") == 1).select("product_id", "__seg", F.col("qty").alias("__set"))
+    stock0 = rows.select("product_id", "__estoque").distinct()
+    offsets = rows.groupBy("product_id", "__seg", "__c").agg(F.sum("__delta").alias("__cd"))
+    offsets = offsets.select("product_id", "__seg", "__c", F.coalesce(
+        F.sum("__cd").over(Window.partitionBy("product_id", "__seg").orderBy("__c").rowsBetween(*earlier)), F.lit(0)
+    ).alias("__d0"))
+    offsets = offsets.join(starts, ["product_id", "__seg"], "left").join(stock0, "product_id").select(
+        "product_id", "__seg", "__c",
+        (F.when(F.col("__seg") == 0, F.col("__estoque")).otherwise(F.col("__set")) + F.col("__d0")).alias("__base"),
+    )
+    seg_range = Window.partitionBy("product_id", "__seg", "__c").orderBy("seq").rowsBetween(*upto)
+    rows = rows.drop("__estoque").join(offsets, ["product_id", "__seg", "__c"]).withColumn(
+        "__b", F.col("__base") + F.sum("__delta").over(seg_range)
+    )
+
+    # First row of each segment where the balance would go negative, with the balance before it.
+    shortfalls = rows.filter(F.col("__b") < 0).groupBy("product_id", "__seg").agg(
+        F.min_by(F.struct(F.col("seq").alias("__neg"), (F.col("__b") - F.col("__delta")).alias("__tail_start")), "seq").alias("s")
+    ).select("product_id", "__seg", "s.*")
+    shortfalls = offsets.select("product_id", "__seg", "__c").join(shortfalls, ["product_id", "__seg"])
+    return rows.join(shortfalls, ["product_id", "__seg", "__c"], "left")
+
+
+def post_movements(movements: DataFrame, products: DataFrame, chunks: int | None = None) -> DataFrame:
     """Post movements per product in ``seq`` order: status, balance after, CFOP and taxes.
 
     Status is 'invalid' with a validation error, 'rejected' for an exit larger
@@ -222,23 +301,24 @@ def post_movements(movements: DataFrame, products: DataFrame) -> DataFrame:
     base = enriched.withColumns({"__kind_m": kind, "__valid": valid})
 
     known = base.filter(F.col("__known"))
-    by_product = Window.partitionBy("product_id").orderBy("seq")
     reset = F.col("__valid") & (F.col("__kind_m") == AJUSTE)
-    known = known.withColumn("__seg", F.sum(reset.cast("int")).over(by_product))
     delta = (
         F.when(~F.col("__valid"), F.lit(0))
         .when(F.col("__kind_m") == ENTRADA, F.col("qty"))
         .when(F.col("__kind_m") == SAIDA, -F.col("qty"))
         .otherwise(F.lit(0))
     )
-    seg_w = Window.partitionBy("product_id", "__seg").orderBy("seq")
-    first_in_seg = Window.partitionBy("product_id", "__seg")
-    start = F.when(F.col("__seg") == 0, F.col("__estoque")).otherwise(
-        F.min_by(F.when(reset, F.col("qty")), F.when(reset, F.col("seq"))).over(first_in_seg)
+    ledger = known.select(
+        "id", "product_id", "seq", "qty", "__kind_m", "__valid", "__estoque",
+        reset.cast("int").alias("__reset"), delta.alias("__delta"),
     )
-    naive = known.withColumns({"__start": start, "__delta": delta})
-    naive = naive.withColumn("__b", F.col("__start") + F.sum("__delta").over(seg_w.rowsBetween(Window.unboundedPreceding, 0)))
-    naive = naive.withColumn("__neg", F.min(F.when(F.col("__b") < 0, F.col("seq"))).over(first_in_seg))
+    if chunks is None:
+        # One small aggregate measures the skew: when even the largest product
+        # ledger fits a task, windows per product are exact and cheapest;
+        # otherwise the posting order is cut into ranges of bounded size.
+        hottest, total = ledger.groupBy("product_id").count().agg(F.max("count"), F.sum("count")).collect()[0]
+        chunks = 1 if (hottest or 0) <= ROWS_PER_RANGE else min(MAX_RANGES, math.ceil(total / ROWS_PER_RANGE))
+    naive = _running_balances(ledger) if chunks <= 1 else _running_balances_by_range(materialize(ledger), chunks)
     exact = naive.filter(F.col("__neg").isNull() | (F.col("seq") < F.col("__neg")))
     tails = naive.filter(F.col("__neg").isNotNull() & (F.col("seq") >= F.col("__neg")))
 
@@ -246,10 +326,10 @@ def post_movements(movements: DataFrame, products: DataFrame) -> DataFrame:
         "id", F.when(F.col("__valid"), F.lit("accepted")).otherwise(F.lit("invalid")).alias("status"),
         F.col("__b").cast("bigint").alias("saldo"),
     )
-    # The tail starts from the exact balance just before its first negative row.
-    tail_start = F.min_by(F.col("__b") - F.col("__delta"), F.col("seq")).over(first_in_seg)
-    tail_rows = tails.withColumn("__start", tail_start).select(
-        "id", "product_id", "__seg", "seq", "__start", "__kind_m", "qty", "__valid"
+    # A tail starts from the exact balance just before its first negative row
+    # and is folded in seq order: the one part that is sequential by nature.
+    tail_rows = tails.select(
+        "id", "product_id", "__seg", "seq", F.col("__tail_start").alias("__start"), "__kind_m", "qty", "__valid"
     )
     tail_out = (
         tail_rows.repartition("product_id", "__seg")

@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 RANGE_COUNT = 64
 
 
-def _range_bounds(df: DataFrame, key: str, ranges: int) -> list[float]:
+def range_bounds(df: DataFrame, key: str, ranges: int) -> list[float]:
     """Approximate quantile cut points of ``key`` (a bounded list sent to the driver)."""
+    if ranges <= 1:
+        return []
     probs = [i / ranges for i in range(1, ranges)]
     bounds = df.stat.approxQuantile(key, probs, 0.001)
     return sorted(set(b for b in bounds if b is not None))
 
 
-def _range_of(key: Column, bounds: list[float]) -> Column:
+def range_index(key: Column, bounds: list[float]) -> Column:
     """Index of the value range holding ``key``: the number of cut points below it."""
     if not bounds:
         return F.lit(0)
@@ -51,8 +53,8 @@ def ranked_running_total(
     """
     sign = -1.0 if descending else 1.0
     with_key = df.withColumn("__k", F.col(sort_key).cast("double") * F.lit(sign))
-    bounds = _range_bounds(with_key, "__k", ranges)
-    ranged = with_key.withColumn("__range_idx", _range_of(F.col("__k"), bounds))
+    bounds = range_bounds(with_key, "__k", ranges)
+    ranged = with_key.withColumn("__range_idx", range_index(F.col("__k"), bounds))
 
     aggs = [F.count(F.lit(1)).alias("__n")]
     if value is not None:

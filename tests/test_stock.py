@@ -185,3 +185,17 @@ def test_action_replay_matches_sequential_model(spark):
     for key, value in final.items():
         assert got_stock.get(key, 0) == value
     assert all(v >= 0 for v in got_stock.values())
+
+
+def test_posting_of_one_hot_product_over_few_ranges(spark):
+    # Made-up ledger for the test: every movement is for the same product, so
+    # the posting order ranges carry the whole ledger of that one product.
+    rng = random.Random(23)
+    opening = {1: 4}
+    prod_rows = [(1, "Bem", "12345678", None, None, None, None, 4, "S-1", "x", None)]
+    rows, model = _random_ledger(rng, 500, 1)
+    movements = spark.createDataFrame(rows, MOVEMENT_COLUMNS).repartition(7)
+    products_df = spark.createDataFrame(prod_rows, PRODUCT_COLUMNS)
+    for chunks in (1, 3, 16):
+        got = {r["id"]: (r["status"], r["saldo"]) for r in mv.post_movements(movements, products_df, chunks).collect()}
+        assert got == sequential_posting(model, opening)
