@@ -8,15 +8,12 @@ replicate base rules over every pair of states.
 from __future__ import annotations
 
 import datetime as dt
-import itertools
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from notaflow.functions.codes import STATES, normalize_code
 from notaflow.functions.text import is_blank, trim_all
-from notaflow.operators.ordering import ranked_running_total
-from notaflow.session import materialize
 
 RULE_COLUMNS = (
     "id", "uf_origem", "uf_destino", "ncm", "cest", "cfop", "vig_ini", "vig_fim", "prioridade", "ativo",
@@ -96,23 +93,35 @@ def expand_tax_rules(rules: DataFrame, base_priority: int = 20) -> DataFrame:
     follow the highest existing id in that order. The pair list is a constant
     of 702 entries, so the output is exactly bases x 702 rows.
     """
-    pairs = [(o, d) for o, d in itertools.product(STATES, STATES) if o != d]
-    pair_array = F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(o).alias("o"), F.lit(d).alias("d")) for i, (o, d) in enumerate(pairs)
-    ])
+    # Pair k of the 27 x 27 grid is (STATES[k // 27], STATES[k % 27]); with the
+    # states in ascending order, k runs in (origin, destination) order.
+    n = len(STATES)
+    states = F.array(*[F.lit(u) for u in STATES])
+    k = F.col("__i")
     bases = rules.filter(F.col("ativo") & (F.col("prioridade") == base_priority))
-    copies = bases.select(F.col("id").alias("base_id"), *[c for c in SIGNATURE_COLUMNS], F.explode(pair_array).alias("p"))
-    copies = copies.withColumn("uf_origem", F.col("p.o")).withColumn("uf_destino", F.col("p.d"))
-    copies = copies.withColumn("__sig", _rule_signature()).withColumn("__ord", F.col("base_id") * 1000 + F.col("p.i"))
-    existing = rules.select(_rule_signature().alias("__sig")).distinct()
-    fresh = copies.join(existing, "__sig", "left_anti")
-    first = Window.partitionBy("__sig").orderBy("__ord")
-    fresh = fresh.withColumn("__first", F.row_number().over(first) == 1)
-    created = materialize(fresh.filter("__first").select("base_id", "uf_origem", "uf_destino", "__ord"))
+    copies = bases.select(
+        F.col("id").alias("base_id"), *[c for c in SIGNATURE_COLUMNS], F.explode(F.sequence(F.lit(0), F.lit(n * n - 1))).alias("__i")
+    )
+    copies = copies.withColumns({
+        "uf_origem": F.element_at(states, (k / n).cast("int") + 1), "uf_destino": F.element_at(states, k % n + 1),
+    }).filter(F.col("uf_origem") != F.col("uf_destino"))
+    copies = copies.withColumn("__sig", _rule_signature())
+    existing = rules.select(_rule_signature().alias("__sig")).distinct().withColumn("__exists", F.lit(True))
+    # A copy is new when no rule has its fields and no earlier copy had them.
+    first = F.row_number().over(Window.partitionBy("__sig").orderBy("base_id", "__i")) == 1
+    flagged = copies.join(existing, "__sig", "left").withColumn("criado", F.col("__exists").isNull() & first)
+    # New ids run in (base id, pair) order: the new copies of earlier bases,
+    # then the new copies of this base up to this pair. One row per base rule
+    # (a dimension bounded by the rule table) carries the offsets.
+    per_base = flagged.groupBy("base_id").agg(F.sum(F.col("criado").cast("int")).alias("__nb"))
+    earlier = Window.orderBy("base_id").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_base.select("base_id", F.coalesce(F.sum("__nb").over(earlier), F.lit(0)).alias("__off"))
     max_id = rules.agg(F.max("id").alias("m")).collect()[0]["m"] or 0
-    numbered = ranked_running_total(created, "__ord", False, [], rank_name="__n").select(
-        "base_id", "uf_origem", "uf_destino", (F.col("__n") + F.lit(max_id)).cast("bigint").alias("novo_id")
+    within = F.sum(F.col("criado").cast("int")).over(
+        Window.partitionBy("base_id").orderBy("__i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    numbered = flagged.join(offsets, "base_id").withColumn("__n", within + F.col("__off") + F.lit(max_id))
+    return numbered.select(
+        "base_id", "uf_origem", "uf_destino", "criado",
+        F.when(F.col("criado"), F.col("__n").cast("bigint")).alias("novo_id"),
     )
-    return copies.select("base_id", "uf_origem", "uf_destino").join(
-        numbered, ["base_id", "uf_origem", "uf_destino"], "left"
-    ).select("base_id", "uf_origem", "uf_destino", F.col("novo_id").isNotNull().alias("criado"), "novo_id")
