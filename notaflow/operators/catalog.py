@@ -9,6 +9,7 @@ a loop on the driver.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,11 +17,15 @@ from pyspark.sql import functions as F
 from notaflow.functions.codes import gtin_valid, normalize_code, strip_float_suffix
 from notaflow.functions.numbers import MONEY, number_text_missing, parse_stripped_number, strip_number_text
 from notaflow.functions.text import digits_only, is_blank, trim_all
-from notaflow.operators.ordering import ranked_running_total
+from notaflow.operators.ordering import range_bounds, range_index, ranked_running_total
 
 # Words read as true in an import's active column (any case).
 TRUE_WORDS = ("1", "true", "t", "sim", "s", "yes", "y")
 
+# File-order ranges for SKU numbering: at most this many rows per range, and at most this many ranges.
+ROWS_PER_RANGE = 2_000_000
+MAX_RANGES = 4096
+
 # Defaults of an imported catalog row.
 IMPORT_DEFAULTS = {"unidade": "UN", "origem": "0 - Nacional", "pis": "01", "cofins": "01", "ipi": "50"}
 
@@ -143,7 +148,41 @@ def format_sku(prefix: Column, number: Column) -> Column:
     return F.concat(prefix, F.lit("-"), padded)
 
 
-def assign_skus(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+def _numbering_scans(events: DataFrame) -> DataFrame:
+    """``__g`` (blank rows so far) and ``__run`` (running max of explicit number - g), per prefix."""
+    w = Window.partitionBy("__prefix").orderBy("linha").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    with_g = events.withColumn("__g", F.sum(F.col("__blank").cast("int")).over(w))
+    return with_g.withColumn("__run", F.max(F.when(~F.col("__blank"), F.col("__num") - F.col("__g"))).over(w))
+
+
+def _numbering_scans_by_range(events: DataFrame, chunks: int) -> DataFrame:
+    """The same scans with the file order cut into ranges, for a prefix too large for one task.
+
+    Inside a range the scans run from zero; the blank count of earlier
+    ranges (G0) and the best earlier value of (explicit number - g) (M0)
+    come from one row per (prefix, range). Then g = G0 + local g and
+    run = max(M0, local run - G0).
+    """
+    bounds = range_bounds(events, "linha", chunks)
+    ranged = events.withColumn("__c", range_index(F.col("linha").cast("double"), bounds))
+    local = Window.partitionBy("__prefix", "__c").orderBy("linha").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = ranged.withColumn("__gl", F.sum(F.col("__blank").cast("int")).over(local))
+    ranged = ranged.withColumn("__xl", F.max(F.when(~F.col("__blank"), F.col("__num") - F.col("__gl"))).over(local))
+    per = ranged.groupBy("__prefix", "__c").agg(
+        F.sum(F.col("__blank").cast("int")).alias("__b"), F.max(F.when(~F.col("__blank"), F.col("__xl"))).alias("__x")
+    )
+    before = Window.partitionBy("__prefix").orderBy("__c").rowsBetween(Window.unboundedPreceding, -1)
+    per = per.withColumn("__g0", F.coalesce(F.sum("__b").over(before), F.lit(0)))
+    per = per.withColumn("__m0", F.max(F.col("__x") - F.col("__g0")).over(before))
+    joined = ranged.join(per.select("__prefix", "__c", "__g0", "__m0"), ["__prefix", "__c"])
+    return joined.select(
+        *events.columns,
+        (F.col("__g0") + F.col("__gl")).alias("__g"),
+        F.greatest(F.col("__m0"), F.col("__xl") - F.col("__g0")).alias("__run"),
+    )
+
+
+def assign_skus(rows: DataFrame, catalog: DataFrame, chunks: int | None = None) -> DataFrame:
     """SKUs for rows without one, continuing each category prefix's numbering.
 
     ``rows`` has ``linha``, ``sku`` and ``categoria``. Going through the rows in
@@ -151,7 +190,9 @@ def assign_skus(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     far for its prefix: catalog numbers, explicit SKUs of earlier rows and
     numbers already generated. With g the running count of blank rows of the
     prefix, that number is g + max(catalog maximum, running maximum of
-    (explicit number - g)), which needs only windows per prefix.
+    (explicit number - g)): two running scans per prefix. When the largest
+    prefix group is too big for one task the scans are cut into file-order
+    ranges (``chunks``, measured when not given).
     Returns ``linha`` and the generated ``sku`` (NULL for an empty prefix).
     """
     key = sku_key("sku")
@@ -166,11 +207,12 @@ def assign_skus(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     existing = catalog.select(c_prefix.alias("__prefix"), c_number.alias("__num")).filter(
         F.col("__prefix").isNotNull() & F.col("__num").isNotNull()
     ).groupBy("__prefix").agg(F.max("__num").alias("__max0"))
-    w = Window.partitionBy("__prefix").orderBy("linha").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    g = F.sum(F.col("__blank").cast("int")).over(w)
-    with_g = events.withColumn("__g", g)
-    running = F.max(F.when(~F.col("__blank"), F.col("__num") - F.col("__g"))).over(w)
-    scored = with_g.withColumn("__run", running).join(existing, "__prefix", "left")
+    if chunks is None:
+        # One small aggregate measures the skew: the largest prefix group of the batch.
+        hottest, total = events.groupBy("__prefix").count().agg(F.max("count"), F.sum("count")).collect()[0]
+        chunks = 1 if (hottest or 0) <= ROWS_PER_RANGE else min(MAX_RANGES, math.ceil(total / ROWS_PER_RANGE))
+    scans = _numbering_scans(events) if chunks <= 1 else _numbering_scans_by_range(events, chunks)
+    scored = scans.join(existing, "__prefix", "left")
     base = F.greatest(F.coalesce(F.col("__max0"), F.lit(0)), F.coalesce(F.col("__run"), F.lit(0)))
     generated = scored.filter("__blank").select("linha", format_sku(F.col("__prefix"), F.col("__g") + base).alias("sku"))
     blanks = rows.filter(sku_key("sku").isNull()).select("linha")

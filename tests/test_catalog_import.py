@@ -127,5 +127,13 @@ def test_generated_skus_continue_each_prefix(spark):
          (6, "", "ÁÉÍ"), (7, "", "Cabo USB Longo")],
         "linha long, sku string, categoria string",
     )
-    got = {r["linha"]: r["sku"] for r in cat.assign_skus(rows, catalog).collect()}
-    assert got == {1: "UDIO-000001", 3: "AUDIO-000011", 5: "AUDIO-000012", 6: None, 7: "CABOUS-000001"}
+    for chunks in (None, 1, 2, 3, 7):
+        got = {r["linha"]: r["sku"] for r in cat.assign_skus(rows, catalog, chunks).collect()}
+        assert got == {1: "UDIO-000001", 3: "AUDIO-000011", 5: "AUDIO-000012", 6: None, 7: "CABOUS-000001"}
+
+
+def test_sku_numbering_by_ranges_equals_one_pass(spark, folder):
+    products = spark.read.parquet(f"{folder}/produtos.parquet")
+    batch = spark.read.parquet(f"{folder}/produtos_lote.parquet").select("linha", "sku", "categoria")
+    one_pass = sorted(tuple(r) for r in cat.assign_skus(batch, products, 1).collect())
+    assert sorted(tuple(r) for r in cat.assign_skus(batch, products, 9).collect()) == one_pass
