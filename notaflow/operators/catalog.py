@@ -207,6 +207,8 @@ def assign_skus(rows: DataFrame, catalog: DataFrame, chunks: int | None = None)
     existing = catalog.select(c_prefix.alias("__prefix"), c_number.alias("__num")).filter(
         F.col("__prefix").isNotNull() & F.col("__num").isNotNull()
     ).groupBy("__prefix").agg(F.max("__num").alias("__max0"))
+    if chunks is None and rows.count() <= ROWS_PER_RANGE:
+        chunks = 1  # no prefix group can be larger than the whole batch
     if chunks is None:
         # One small aggregate measures the skew: the largest prefix group of the batch.
         hottest, total = events.groupBy("__prefix").count().agg(F.max("count"), F.sum("count")).collect()[0]
@@ -271,7 +273,9 @@ def import_catalog(catalog: DataFrame, batch: DataFrame, as_of: dt.datetime) ->
     """
     rows = prepare_import(batch)
     valid = rows.filter("valido")
-    generated = assign_skus(valid.select("linha", "sku", "categoria"), catalog)
+    # The raw batch bounds every prefix group (its count reads only file footers).
+    chunks = 1 if batch.count() <= ROWS_PER_RANGE else None
+    generated = assign_skus(valid.select("linha", "sku", "categoria"), catalog, chunks)
     keyed = valid.join(generated.withColumnRenamed("sku", "__gen"), "linha", "left").withColumn(
         "__key", F.coalesce(sku_key("sku"), F.col("__gen"))
     )

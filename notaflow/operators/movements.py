@@ -312,6 +312,8 @@ def post_movements(movements: DataFrame, products: DataFrame, chunks: int | None
         "id", "product_id", "seq", "qty", "__kind_m", "__valid", "__estoque",
         reset.cast("int").alias("__reset"), delta.alias("__delta"),
     )
+    if chunks is None and movements.count() <= ROWS_PER_RANGE:
+        chunks = 1  # no product ledger can be larger than the whole input
     if chunks is None:
         # One small aggregate measures the skew: when even the largest product
         # ledger fits a task, windows per product are exact and cheapest;
