@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the catalog, people and movement jobs.
+"""Cross-check SQL (DuckDB dialect) for the catalog, people and movement jobs.
 
 Each constant reads the raw tables registered as views under their own names
 (``produtos``, ``produtos_lote``, ``pessoas``, ``movimentos``, ``municipios``)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the invoicing and tax jobs.
+"""Cross-check SQL (DuckDB dialect) for the invoicing and tax jobs.
 
 Each constant reads the raw tables registered as views under their own names
 (``nf_cabecalho``, ``nf_itens``, ``produtos``, ``pessoas``, ``aliquotas_uf``,

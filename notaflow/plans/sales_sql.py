@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sales reports.
+"""Cross-check SQL (DuckDB dialect) for the sales reports.
 
 Each constant reads the raw export registered as the view ``vendas_planas``
 and states the result of the sales job of the same name, written

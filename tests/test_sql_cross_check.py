@@ -125,7 +125,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("sql,job", CASES, ids=[c[1].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, tables, sql, job):
+def test_job_matches_cross_check_sql(spark, tables, sql, job):
     folder, con = tables
     expected = _rows(con.execute(sql).fetchall())
     got = _rows(job(spark, folder).collect())

@@ -21,7 +21,7 @@ MOVEMENT_COLUMNS = (
 
 
 def sequential_posting(movements, opening):
-    """Reference model: walk every product's movements in seq order."""
+    """Sequential model: walk every product's movements in seq order."""
     balance = dict(opening)
     out = {}
     for m in sorted(movements, key=lambda r: r["seq"]):
@@ -113,7 +113,7 @@ ITEM_COLUMNS = (
 
 
 def sequential_replay(actions, invoices, lines, opening):
-    """Reference model of issue/cancel with whole-action rejection."""
+    """Sequential model of issue/cancel with whole-action rejection."""
     stock_ = dict(opening)
     state = {i: (inv["status"], inv["posted"]) for i, inv in invoices.items()}
     out = {}

@@ -3,7 +3,7 @@
 Each table is cut into several Parquet files. The stream first sees some of
 them, runs to completion and stops; the rest land and the stream restarts
 from the same checkpoint, one file per micro-batch. The final result must
-equal the batch result of the same contract, stated in DuckDB SQL.
+equal the batch result of the same job, stated in DuckDB SQL.
 """
 
 from __future__ import annotations
