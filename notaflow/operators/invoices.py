@@ -76,8 +76,14 @@ def first_receipt_headers(headers: DataFrame) -> DataFrame:
 
 
 def distinct_lines(items: DataFrame) -> DataFrame:
-    """Exact repeated lines once (rows equal in (nf_id, item) are copies)."""
-    return items.dropDuplicates(["nf_id", "item"])
+    """Exact repeated lines once.
+
+    Rows equal in (nf_id, item) are copies of each other, so dropping exact
+    repeats leaves one row per line. ``distinct`` runs as a hash aggregate
+    (with partial aggregation before the shuffle); keeping one row per key
+    of several differing rows would need a sort-based ``first`` instead.
+    """
+    return items.distinct()
 
 
 def price_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
