@@ -61,8 +61,8 @@ def fold_movement_type(c: Column) -> Column:
 
 
 def distinct_movements(movements: DataFrame) -> DataFrame:
-    """One row per id (rows equal in id are copies)."""
-    return movements.dropDuplicates(["id"])
+    """One row per id: rows equal in id are copies, so exact repeats are dropped (a hash aggregate)."""
+    return movements.distinct()
 
 
 def with_products(movements: DataFrame, products: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ def invoice_lines_by_product(items: DataFrame) -> DataFrame:
 
 def opening_stock(opening: DataFrame) -> DataFrame:
     """One row per (branch, product) (rows equal in the key are copies)."""
-    return opening.dropDuplicates(["filial_id", "produto_id"])
+    return opening.distinct()
 
 
 def replay_invoice_actions(actions: DataFrame, headers: DataFrame, items: DataFrame, opening: DataFrame) -> DataFrame:
