@@ -263,14 +263,8 @@ def prepare_import(batch: DataFrame) -> DataFrame:
     return typed.withColumn("erros", errors).withColumn("valido", F.size(errors) == 0)
 
 
-def import_catalog(catalog: DataFrame, batch: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """Upsert import rows into the catalog by SKU, in file order.
-
-    Returns (outcomes, new catalog). Invalid rows take no SKU or number. A
-    valid row updates the catalog product with its SKU (keeping id and
-    created_at) or inserts one; the last valid row per SKU wins and ids of
-    new products follow the highest id in order of first appearance.
-    """
+def _decide_import(catalog: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid rows with their key, catalog match and outcome; outcome and SKU of every batch row)."""
     rows = prepare_import(batch)
     valid = rows.filter("valido")
     # The raw batch bounds every prefix group (its count reads only file footers).
@@ -293,7 +287,23 @@ def import_catalog(catalog: DataFrame, batch: DataFrame, as_of: dt.datetime) ->
     outcomes = rows.select("linha").join(decided.select("linha", "outcome", F.when(F.col("outcome") != "invalid", F.col("__key")).alias("sku")), "linha", "left").select(
         "linha", F.coalesce(F.col("outcome"), F.lit("invalid")).alias("outcome"), "sku"
     )
+    return decided, outcomes
+
+
+def import_outcomes(catalog: DataFrame, batch: DataFrame) -> DataFrame:
+    """Outcome (inserted, updated, invalid) and final SKU of every import row, in file order rules."""
+    return _decide_import(catalog, batch)[1]
 
+
+def import_catalog(catalog: DataFrame, batch: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Upsert import rows into the catalog by SKU, in file order.
+
+    Returns (outcomes, new catalog). Invalid rows take no SKU or number. A
+    valid row updates the catalog product with its SKU (keeping id and
+    created_at) or inserts one; the last valid row per SKU wins and ids of
+    new products follow the highest id in order of first appearance.
+    """
+    decided, outcomes = _decide_import(catalog, batch)
     winners = decided.filter(F.col("__key").isNotNull()).groupBy("__key").agg(
         F.max_by(F.struct(*[c for c in decided.columns if c not in ("__key",)]), "linha").alias("w"),
         F.min("linha").alias("__first_linha"),

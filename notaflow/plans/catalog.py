@@ -52,8 +52,7 @@ def sku_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_bulk_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    outcomes, _ = cat.import_catalog(_products(spark, data_dir), _batch(spark, data_dir), RUN_TIMESTAMP)
-    return outcomes
+    return cat.import_outcomes(_products(spark, data_dir), _batch(spark, data_dir))
 
 
 def catalog_upsert_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
