@@ -333,8 +333,11 @@ def post_movements(movements: DataFrame, products: DataFrame, chunks: int | None
     tail_rows = tails.select(
         "id", "product_id", "__seg", "seq", F.col("__tail_start").alias("__start"), "__kind_m", "qty", "__valid"
     )
+    # An explicit partition count keeps adaptive execution from merging the
+    # (sequential) folds of many segments into one task.
+    cores = movements.sparkSession.sparkContext.defaultParallelism
     tail_out = (
-        tail_rows.repartition("product_id", "__seg")
+        tail_rows.repartition(cores, "product_id", "__seg")
         .sortWithinPartitions("product_id", "__seg", "seq")
         .mapInPandas(_fold_segments, POSTING_SCHEMA)
     )

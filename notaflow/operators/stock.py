@@ -120,8 +120,11 @@ def replay_invoice_actions(actions: DataFrame, headers: DataFrame, items: DataFr
         "nf_id", F.col("l.produto_id").alias("produtos"), F.col("l.q").alias("qtds"), F.col("l.o").alias("aberturas"),
     )
     known = acts.join(h, "nf_id").join(packed, "nf_id", "left")
+    # An explicit partition count keeps adaptive execution from merging
+    # branches into one task: each branch's fold is sequential, branches are not.
+    cores = actions.sparkSession.sparkContext.defaultParallelism
     folded = (
-        known.repartition("filial_id")
+        known.repartition(cores, "filial_id")
         .sortWithinPartitions("filial_id", "seq")
         .select("filial_id", "seq", "nf_id", "acao", "ultima", "status0", "posted0", "tipo", "produtos", "qtds", "aberturas")
         .mapInPandas(_replay, REPLAY_SCHEMA)
