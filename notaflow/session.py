@@ -9,8 +9,8 @@ functions instead of failing a task.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,10 @@ SESSION_SETTINGS: dict[str, str] = {
 }
 
 
+#: Folders that ``materialize`` wrote and ``release_stored`` has not removed yet.
+_STORED: list[str] = []
+
+
 def build_session(
     master: str = "local[*]",
     app_name: str = "notaflow",
@@ -46,43 +50,50 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Folder shared by all executors for checkpoints and intermediate tables.
+    """Folder shared by all executors for intermediate tables and job outputs.
 
     It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session
     without that setting gets a fresh private folder, so tests can run.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="notaflow-")
     spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused folder under the shared folder, for one run of one job."""
-    base = shared_dir(spark)
-    if "://" in base:
-        import uuid
+    """Path of a new folder under the shared folder, for one run of one job.
 
-        return f"{base}/{label}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{label}-", dir=base)
+    Spark's writers create it, on whatever storage the shared folder lies.
+    """
+    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from the stored copy.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet to the shared folder and continue from the stored copy.
 
     Used where a job reads the same intermediate result several times (a
     bound or threshold first, then the rows): the upstream work runs once,
-    and a lost executor re-reads the stored copy instead of recomputing it.
+    later steps read only the columns they need, and a lost executor re-reads
+    the stored copy instead of recomputing it. ``release_stored`` removes the
+    copies once the results that read them are written.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    _STORED.append(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_stored(spark: SparkSession) -> int:
+    """Delete the intermediate copies that ``materialize`` wrote in this process; returns how many."""
+    jvm = spark.sparkContext._jvm
+    hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
+    released = 0
+    while _STORED:
+        path = jvm.org.apache.hadoop.fs.Path(_STORED.pop())
+        released += bool(path.getFileSystem(hadoop_conf).delete(path, True))
+    return released
