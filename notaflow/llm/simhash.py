@@ -64,11 +64,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
     ``doc_id``, ``fingerprint`` (signed long) and ``component_id``, the
     smallest ``doc_id`` that can be reached (the document's own when it has no
-    near duplicate). Null and empty texts have fingerprint 0 and are linked
+    near duplicate), and ``row``, a hash that tells rows with one id apart. Null and empty texts have fingerprint 0 and are linked
     like any other. Repeated rows come back repeated, each grouped by its own
     text. A row without ``doc_id`` gets its fingerprint and no group.
     """
-    prints = materialize(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "prints")
+    prints = materialize(
+        docs.select("doc_id", F.xxhash64("text").alias("row"), fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "prints"
+    )
     # Equal fingerprints are one node, named by its smallest document.
     nodes = prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     links = _links(nodes.select("fingerprint"), max_bits)
@@ -81,10 +83,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     )
     found = prints.join(groups, "fingerprint", "left")
     return found.select(
-        "doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
+        "doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"), "row"
     )
 
 
+def one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """``docs`` without the near duplicates of a document with a smaller ``doc_id``.
+
+    Rows without ``doc_id`` stay, and so do exact repeats of a row that stays.
+    """
+    found = near_duplicates(docs, shingle_words, max_bits)
+    extra = found.where("doc_id <> component_id").select(F.col("doc_id").alias("__id"), F.col("row").alias("__row"))
+    return docs.join(extra, (F.col("doc_id") == F.col("__id")) & (F.xxhash64("text") == F.col("__row")), "left_anti")
+
+
 def _segments(max_bits: int) -> list[tuple[int, int]]:
     """Lowest bit and width of each segment of the ring."""
     cuts = [BITS * i // (max_bits + 1) for i in range(max_bits + 2)]

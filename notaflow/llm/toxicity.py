@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notaflow.llm.sampling import labelled_sample
@@ -106,14 +106,13 @@ def fit_severity(texts: list[str | None], labels: list[int], steps: int = 1500,
     return SeverityModel({b: w for b, w in zip(buckets.tolist(), weights.tolist()) if w > 0}, thresholds)
 
 
-def grade_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """``doc_id``, ``severity`` (expected grade), ``grade`` (likeliest) and ``toxic`` of every whole text.
+def toxicity(spark: SparkSession, model: SeverityModel, text: Column) -> Column:
+    """A struct of ``severity`` (expected grade), ``grade`` (likeliest) and ``toxic`` for a whole text.
 
     ``toxic`` is true when some grade above 0 is likelier than grade 0. A null
-    or empty text has nothing telling in it and is clean. Repeated rows come
-    back repeated; other columns are ignored.
+    or empty text has nothing telling in it and is clean.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((model.weights, model.thresholds))
+    sent = spark.sparkContext.broadcast((model.weights, model.thresholds))
     remembered: dict[str, list[int]] = {}
 
     @F.pandas_udf("severity double, grade int, toxic boolean")
@@ -134,7 +133,12 @@ def grade_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
             {"severity": above.sum(axis=1), "grade": chances.argmax(axis=1).astype("int32"), "toxic": above[:, 0] > 0.5}
         )
 
-    return docs.select("doc_id", graded("text").alias("r")).select("doc_id", "r.*")
+    return graded(text)
+
+
+def grade_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
+    """``doc_id`` and the toxicity of every document; repeated rows come back repeated, other columns are ignored."""
+    return docs.select("doc_id", toxicity(docs.sparkSession, model, F.col("text")).alias("r")).select("doc_id", "r.*")
 
 
 def train_severity(docs: DataFrame, labels: DataFrame, per_label: int = 2000) -> SeverityModel:
