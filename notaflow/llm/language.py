@@ -10,6 +10,7 @@ same mark the text as ambiguous.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notaflow.llm.sampling import held_out_fold, labelled_sample
-from notaflow.llm.subwords import WordScores, count_words, subword_ids, sum_rows
+from notaflow.llm.subwords import TEXTS_AT_ONCE, WordScores, count_words, subword_ids, sum_rows
 
 GRAM_SIZES = (1, 4)
 BUCKETS = 1 << 16
@@ -99,23 +100,27 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     repeated; other columns are ignored.
     """
     sent = docs.sparkSession.sparkContext.broadcast(vars(model))
-    remembered: list[WordScores] = []
 
-    @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
-    def identified(texts: pd.Series) -> pd.DataFrame:
+    def identified(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         m = LanguageModel(**sent.value)
-        if not remembered:
-            remembered.append(WordScores(lambda w: m.weights[subword_ids(w, GRAM_SIZES, BUCKETS)].sum(axis=0), len(m.bias)))
-        rows = []
-        for text in texts:
-            if not m.languages or not text or not LETTER.search(text):
-                rows.append((UNDETERMINED, 0.0, True))
-                continue
-            words = _words(text)
-            rows.append(decode(m, m.bias + remembered[0].total(words) / len(words)))
-        return pd.DataFrame(rows, columns=["lang_pred", "score", "ambiguous"])
-
-    return docs.select("doc_id", identified("text").alias("r")).select("doc_id", "r.*")
+        width = len(m.bias)
+
+        def scored(words: list[str]) -> np.ndarray:
+            word, bucket = subword_ids(words, GRAM_SIZES, BUCKETS)
+            return sum_rows(word, m.weights[bucket], len(words)) if width else np.zeros((len(words), 0))
+
+        remembered = WordScores(scored, width)
+        for texts in batches:
+            rows = []
+            for first in range(0, len(texts), TEXTS_AT_ONCE):
+                some = [t if m.languages and t and LETTER.search(t) else "" for t in texts[first : first + TEXTS_AT_ONCE]]
+                words = [_words(t) for t in some]
+                for total, w in zip(remembered.totals(words), words):
+                    rows.append(decode(m, m.bias + total / len(w)) if w else (UNDETERMINED, 0.0, True))
+            yield pd.DataFrame(rows, columns=["lang_pred", "score", "ambiguous"])
+
+    judged = F.pandas_udf(identified, "lang_pred string, score double, ambiguous boolean")
+    return docs.select("doc_id", judged("text").alias("r")).select("doc_id", "r.*")
 
 
 def train_languages(docs: DataFrame, per_language: int = 400) -> LanguageModel:

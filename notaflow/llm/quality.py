@@ -8,6 +8,7 @@ and layer are trained together by stochastic gradient descent.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notaflow.llm.sampling import held_out_fold, labelled_sample
-from notaflow.llm.subwords import WordScores, count_words, subword_ids, sum_rows
+from notaflow.llm.subwords import TEXTS_AT_ONCE, WordScores, count_words, subword_ids, sum_rows
 
 GRAM_SIZES = (3, 5)
 BUCKETS = 1 << 16
@@ -91,20 +92,24 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     # Of two labels only the difference counts: one number per subword.
     worth = model.vectors @ (model.layer[:, 1] - model.layer[:, 0])
     sent = docs.sparkSession.sparkContext.broadcast((worth, float(model.bias[1] - model.bias[0])))
-    remembered: list[WordScores] = []
 
-    @F.pandas_udf("double")
-    def scores(texts: pd.Series) -> pd.Series:
+    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         worths, bias = sent.value
-        if not remembered:
-            remembered.append(WordScores(lambda w: worths[subword_ids(w, GRAM_SIZES, BUCKETS)].mean(keepdims=True), 1))
-        margins = []
-        for text in texts:
-            words = _words(text)
-            margins.append(bias + (remembered[0].total(words)[0] / len(words) if words else 0.0))
-        return pd.Series(1 / (1 + np.exp(-np.clip(np.array(margins, dtype=float), -500, 500))))
-
-    return docs.select("doc_id", scores("text").alias("score"))
+
+        def scored(words: list[str]) -> np.ndarray:
+            word, bucket = subword_ids(words, GRAM_SIZES, BUCKETS)
+            return (np.bincount(word, worths[bucket], len(words)) / np.bincount(word, minlength=len(words)))[:, None]
+
+        remembered = WordScores(scored, 1)
+        for texts in batches:
+            margins = [np.zeros(0)]
+            for first in range(0, len(texts), TEXTS_AT_ONCE):
+                words = [_words(text) for text in texts[first : first + TEXTS_AT_ONCE]]
+                margins.append(remembered.totals(words)[:, 0] / np.maximum([len(w) for w in words], 1))
+            yield pd.Series(1 / (1 + np.exp(-np.clip(np.concatenate(margins) + bias, -500, 500))))
+
+    score = F.pandas_udf(scores, "double")
+    return docs.select("doc_id", score("text").alias("score"))
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, per_label: int = 2000) -> QualityModel:

@@ -14,19 +14,40 @@ from dataclasses import dataclass
 import numpy as np
 
 #: Remembered words per Python worker; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 200_000
-
-
-def subword_ids(word: str, sizes: tuple[int, int], buckets: int) -> list[int]:
-    """Buckets of the whole word and of its character n-grams, word ends marked."""
-    marked = f"<{word}>".encode("utf-8", "surrogatepass").decode("utf-8", "replace")
-    grams = {marked[i : i + n] for n in range(sizes[0], sizes[1] + 1) for i in range(len(marked) - n + 1)}
-    return [zlib.crc32(g.encode()) % buckets for g in sorted(grams - {marked})] + [zlib.crc32(marked.encode()) % buckets]
+REMEMBERED_WORDS = 500_000
+#: Texts that are looked up together.
+TEXTS_AT_ONCE = 200
+#: Mixes the character codes of an n-gram.
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def subword_ids(words: Sequence[str], sizes: tuple[int, int], buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features of ``words``: for each one the number of its word, and its bucket.
+
+    A word has one feature for itself and one for every character n-gram,
+    word ends marked. ``words`` have no white space in them.
+    """
+    marked = "".join(f"<{word}>\n" for word in words).encode("utf-32-le", "surrogatepass")
+    codes = np.frombuffer(marked, dtype="<u4").astype(np.uint64)
+    breaks = codes == ord("\n")
+    word = np.cumsum(breaks) - breaks
+    owners = [np.arange(len(words))]
+    found = [np.array([zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in words], dtype=np.uint64)]
+    mixed, crossed = codes.copy(), breaks.copy()
+    for size in range(1, sizes[1] + 1):
+        if size > 1:
+            mixed = (mixed[:-1] ^ (mixed[:-1] >> np.uint64(31))) * FACTOR + codes[size - 1 :]
+            crossed = crossed[:-1] | breaks[size - 1 :]
+        if size >= sizes[0]:
+            whole = ~crossed
+            owners.append(word[: len(mixed)][whole])
+            found.append((mixed[whole] * FACTOR) >> np.uint64(24))
+    return np.concatenate(owners), (np.concatenate(found) % np.uint64(buckets)).astype(np.int64)
 
 
 @dataclass
 class Bags:
-    """Documents as counted words, and words as feature buckets (both in coordinate form)."""
+    """Documents as counted words, and words as feature buckets (both in coordinate form, sorted)."""
 
     documents: int
     words: list[str]
@@ -45,21 +66,26 @@ def count_words(
     least_documents: int = 2,
 ) -> Bags:
     """Count the words of training texts; words of fewer than ``least_documents`` texts are left out."""
-    counted = [Counter(split(t or "")) for t in texts]
-    spread = Counter(w for c in counted for w in c)
-    words = sorted(w for w, n in spread.items() if n >= least_documents)
-    index = {w: i for i, w in enumerate(words)}
-    entries = [(d, index[w], n) for d, c in enumerate(counted) for w, n in c.items() if w in index]
-    table = np.array(entries, dtype=np.int64).reshape(-1, 3)
-    grams = [subword_ids(w, sizes, buckets) for w in words]
+    index: dict[str, int] = {}
+    parts = []
+    for d, text in enumerate(texts):
+        counted = Counter(split(text or ""))
+        ids = [index.setdefault(w, len(index)) for w in counted]
+        parts.append(np.array([[d] * len(ids), ids, list(counted.values())], dtype=np.int32))
+    doc, word, count = np.concatenate(parts, axis=1) if parts else np.zeros((3, 0), dtype=np.int32)
+    kept = np.bincount(word, minlength=len(index)) >= least_documents
+    words = [w for w, k in zip(index, kept.tolist()) if k]
+    entries = kept[word]
+    gram_word, gram = subword_ids(words, sizes, buckets)
+    order = np.argsort(gram_word, kind="stable")
     return Bags(
         documents=len(texts),
         words=words,
-        doc=table[:, 0],
-        word=table[:, 1],
-        count=table[:, 2],
-        gram_word=np.repeat(np.arange(len(words)), [len(g) for g in grams]).astype(np.int64),
-        gram=np.array([i for g in grams for i in g], dtype=np.int64),
+        doc=doc[entries],
+        word=(np.cumsum(kept) - 1)[word[entries]],
+        count=count[entries],
+        gram_word=gram_word[order],
+        gram=gram[order],
     )
 
 
@@ -69,25 +95,33 @@ def sum_rows(target: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:
 
 
 class WordScores:
-    """Remembers what each word contributes to a document's score."""
+    """Sums up what the words of texts contribute, and remembers each word's part."""
 
-    def __init__(self, score: Callable[[str], np.ndarray], width: int) -> None:
+    def __init__(self, score: Callable[[list[str]], np.ndarray], width: int) -> None:
+        """``score`` gives a row of ``width`` numbers for each of some words."""
         self._score, self._width = score, width
         self._start()
 
     def _start(self) -> None:
         self._rows: dict[str, int] = {}
-        self._table = np.zeros((1024, self._width))
-
-    def total(self, words: list[str]) -> np.ndarray:
-        """Sum of the contributions of ``words``, repeats included."""
-        if len(self._rows) > REMEMBERED_WORDS:
-            self._start()
-        rows = self._rows
-        for word in set(words).difference(rows):
-            at = len(rows)
-            if at == len(self._table):
-                self._table = np.concatenate([self._table, np.zeros_like(self._table)])
-            self._table[at] = self._score(word)
-            rows[word] = at
-        return self._table[[rows[w] for w in words]].sum(axis=0)
+        self._table = np.zeros((1 << 16, self._width))
+
+    def totals(self, texts: Sequence[list[str]]) -> np.ndarray:
+        """A row per text: the sum over its words, repeats included."""
+        out = np.zeros((len(texts), self._width))
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            some = texts[first : first + TEXTS_AT_ONCE]
+            if len(self._rows) > REMEMBERED_WORDS:
+                self._start()
+            self._learn(list(set().union(*some).difference(self._rows)))
+            for at, words in enumerate(some, start=first):
+                out[at] = self._table[[self._rows[w] for w in words]].sum(axis=0)
+        return out
+
+    def _learn(self, new: list[str]) -> None:
+        known = len(self._rows)
+        while known + len(new) > len(self._table):
+            self._table = np.concatenate([self._table, np.zeros_like(self._table)])
+        if new:
+            self._table[known : known + len(new)] = self._score(new)
+            self._rows.update(zip(new, range(known, known + len(new))))
