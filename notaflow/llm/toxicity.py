@@ -8,7 +8,8 @@ the expected severity.
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -16,13 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notaflow.llm.sampling import labelled_sample
-from notaflow.llm.subwords import REMEMBERED_WORDS, Bags, count_words, subword_ids
+from notaflow.llm.subwords import REMEMBERED_WORDS, TEXTS_AT_ONCE, Bags, count_words, subword_ids
 
 GRAM_SIZES = (4, 6)
 BUCKETS = 1 << 20
-#: Word parts carry a weight when so many of the toxic texts have them, and so much more often than clean ones.
-LEAST_SHARE = 0.02
+#: A word part carries a weight when toxic texts have it at so many times the rate of clean ones,
+#: and when chance is so unlikely to explain it (G-test; 30 is once in 20 million word parts).
 LEAST_LIFT = 20
+LEAST_EVIDENCE = 30
 #: Grades of toxic texts; 0 is a clean one.
 GRADES = 3
 
@@ -39,22 +41,46 @@ def _words(text: str) -> list[str]:
     return text.lower().split()
 
 
-def telling_buckets(bags: Bags, toxic: np.ndarray) -> np.ndarray:
-    """Buckets that ``LEAST_SHARE`` of the toxic texts have, at ``LEAST_LIFT`` times the rate of clean ones."""
-    doc, bucket = np.unique(_entries(bags)[:2], axis=1)
-    clean, found = (np.bincount(bucket[toxic[doc] == side], minlength=BUCKETS) for side in (False, True))
-    lift = (found / toxic.sum()) / ((clean + 0.5) / ((~toxic).sum() + 0.5))
-    return np.flatnonzero((found >= max(3, LEAST_SHARE * toxic.sum())) & (lift >= LEAST_LIFT))
+def distinct_texts(texts: list[str | None]) -> list[int]:
+    """Numbers of the texts that are not mostly made of lines of earlier ones.
+
+    Copies of a toxic text would make its harmless words look telling.
+    """
+    seen: set[str] = set()
+    kept = []
+    for number, text in enumerate(texts):
+        lines = [line for line in (text or "").split("\n") if line.strip()]
+        if 2 * sum(len(line) for line in lines if line in seen) < sum(map(len, lines)):
+            kept.append(number)
+        seen.update(lines)
+    return kept
 
 
-def _entries(bags: Bags) -> np.ndarray:
-    """Document, bucket and count of every feature of every word of every text."""
+def telling_buckets(bags: Bags, toxic: np.ndarray) -> np.ndarray:
+    """Buckets that toxic texts have far more often than clean ones, and not by chance."""
+    found = np.zeros((2, BUCKETS))
+    cuts = np.searchsorted(bags.doc, np.arange(0, bags.documents + TEXTS_AT_ONCE, TEXTS_AT_ONCE))
+    for begin, end in zip(cuts[:-1], cuts[1:]):
+        doc, bucket, _ = _entries(bags, begin, end)
+        pairs = np.unique(doc.astype(np.int64) * BUCKETS + bucket)
+        for side in (0, 1):
+            found[side] += np.bincount(pairs[toxic[pairs // BUCKETS] == side] % BUCKETS, minlength=BUCKETS)
+    sizes = np.array([[(~toxic).sum()], [toxic.sum()]])
+    expected = found.sum(axis=0) * sizes / sizes.sum()
+    evidence = 2 * (found * np.log(np.maximum(found, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
+    lift = (found[1] / sizes[1]) / ((found[0] + 0.5) / (sizes[0] + 0.5))
+    return np.flatnonzero((lift >= LEAST_LIFT) & (evidence >= LEAST_EVIDENCE))
+
+
+def _entries(bags: Bags, begin: int = 0, end: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, bucket and count of every feature of the words in the entries from ``begin`` to ``end``."""
+    word = bags.word[begin:end]
     grams = np.bincount(bags.gram_word, minlength=len(bags.words))
-    first = np.concatenate(([0], np.cumsum(grams)))
-    times = grams[bags.word]
+    first = np.cumsum(grams) - grams
+    times = grams[word]
     within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-    at = np.repeat(first[bags.word], times) + within
-    return np.stack([np.repeat(bags.doc, times), bags.gram[at], np.repeat(bags.count, times)])
+    at = np.repeat(first[word], times) + within
+    return np.repeat(bags.doc[begin:end], times), bags.gram[at], np.repeat(bags.count[begin:end], times)
 
 
 def severity_grades(bags: Bags, toxic: np.ndarray, buckets: np.ndarray) -> np.ndarray:
@@ -75,16 +101,18 @@ def fit_severity(texts: list[str | None], labels: list[int], steps: int = 1500,
     is clean.
     """
     thresholds = np.arange(GRADES) * 2.0 + 3.0
+    kept = distinct_texts(texts)
+    texts, labels = [texts[i] for i in kept], [labels[i] for i in kept]
     toxic = np.array(labels, dtype=int) > 0
     bags = count_words(texts, _words, GRAM_SIZES, BUCKETS)
     buckets = telling_buckets(bags, toxic) if toxic.any() else np.array([], dtype=int)
     if not len(buckets):
         return SeverityModel({}, thresholds)
     grades = np.array(labels) if max(labels) > 1 else severity_grades(bags, toxic, buckets)
-    doc, gram, count = _entries(bags)
-    kept = np.isin(gram, buckets)
-    cell, place = np.unique(doc[kept] * len(buckets) + np.searchsorted(buckets, gram[kept]), return_inverse=True)
-    value = np.log1p(np.bincount(place, count[kept]))
+    telling = np.isin(bags.gram, buckets)
+    doc, gram, count = _entries(replace(bags, gram_word=bags.gram_word[telling], gram=bags.gram[telling]))
+    cell, place = np.unique(doc.astype(np.int64) * len(buckets) + np.searchsorted(buckets, gram), return_inverse=True)
+    value = np.log1p(np.bincount(place, count))
     doc, column = cell // len(buckets), cell % len(buckets)
     weights = np.zeros(len(buckets))
     speed, speed_cuts = np.full(len(buckets), 1e-6), np.full(GRADES, 1e-6)
@@ -113,27 +141,34 @@ def toxicity(spark: SparkSession, model: SeverityModel, text: Column) -> Column:
     or empty text has nothing telling in it and is clean.
     """
     sent = spark.sparkContext.broadcast((model.weights, model.thresholds))
-    remembered: dict[str, list[int]] = {}
 
-    @F.pandas_udf("severity double, grade int, toxic boolean")
-    def graded(texts: pd.Series) -> pd.DataFrame:
+    def graded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         weights, thresholds = sent.value
-        totals = []
-        for text in texts:
-            words = _words(text or "")
-            if len(remembered) > REMEMBERED_WORDS:
-                remembered.clear()
-            for word in set(words).difference(remembered):
-                remembered[word] = [b for b in subword_ids(word, GRAM_SIZES, BUCKETS) if b in weights]
-            found = Counter(b for word in words for b in remembered[word])
-            totals.append(sum(weights[b] * np.log1p(n) for b, n in found.items()))
-        above = 1 / (1 + np.exp(np.clip(thresholds - np.array(totals, dtype=float)[:, None], -500, 500)))
-        chances = -np.diff(np.concatenate([np.ones((len(totals), 1)), above, np.zeros((len(totals), 1))], axis=1), axis=1)
-        return pd.DataFrame(
-            {"severity": above.sum(axis=1), "grade": chances.argmax(axis=1).astype("int32"), "toxic": above[:, 0] > 0.5}
-        )
-
-    return graded(text)
+        telling = np.array(sorted(weights), dtype=np.int64)
+        remembered: dict[str, tuple[int, ...]] = {}
+        for texts in batches:
+            totals = []
+            for first in range(0, len(texts), TEXTS_AT_ONCE):
+                some = [_words(text or "") for text in texts[first : first + TEXTS_AT_ONCE]]
+                if len(remembered) > REMEMBERED_WORDS:
+                    remembered.clear()
+                new = list(set().union(*some).difference(remembered))
+                word, bucket = subword_ids(new, GRAM_SIZES, BUCKETS)
+                remembered.update(dict.fromkeys(new, ()))
+                hit = np.isin(bucket, telling)
+                for w, b in zip(word[hit].tolist(), bucket[hit].tolist()):
+                    remembered[new[w]] += (b,)
+                for words in some:
+                    found = Counter(b for word in words for b in remembered[word])
+                    totals.append(sum(weights[b] * np.log1p(n) for b, n in found.items()))
+            above = 1 / (1 + np.exp(np.clip(thresholds - np.array(totals, dtype=float)[:, None], -500, 500)))
+            sure = np.ones((len(totals), 1))
+            chances = -np.diff(np.concatenate([sure, above, 0 * sure], axis=1), axis=1)
+            yield pd.DataFrame(
+                {"severity": above.sum(axis=1), "grade": chances.argmax(axis=1).astype("int32"), "toxic": above[:, 0] > 0.5}
+            )
+
+    return F.pandas_udf(graded, "severity double, grade int, toxic boolean")(text)
 
 
 def grade_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
