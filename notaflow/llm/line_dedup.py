@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from notaflow.session import materialize
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: Line hashes under the rolling hash, and the bits of it that must be zero at a cut (one cut in 16 lines).
 ROLLING_LINES = 3
@@ -48,7 +50,8 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     shared = lines.groupBy("hash").agg(
         F.count(F.lit(1)).alias("n"), F.sum(where).alias("documents"), F.min("bytes").alias("low"), F.max("bytes").alias("high")
     )
-    shared = shared.where("n > 1 and low = high").select("hash", F.xxhash64("n", "documents").alias("sharers"))
+    # Stored, so that the join deals both sides anew and can split a line that very many documents have.
+    shared = materialize(shared.where("n > 1 and low = high").select("hash", F.xxhash64("n", "documents").alias("sharers")), "lines")
     repeated = lines.drop("bytes").join(shared, "hash")
     in_order = Window.partitionBy("doc_id", "row").orderBy("place")
     # An exactly repeated row brings each line twice.
@@ -74,9 +77,9 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Line ranges to remove: ``doc_id``, ``row`` and ``cuts`` (sorted ``first_line``, ``last_line``), with their ``words``."""
-    chunks = repeated_chunks(docs)
+    chunks = materialize(repeated_chunks(docs), "chunks")
     place = F.struct("doc_id", "row", "first_place")
-    first = chunks.groupBy("hashes").agg(F.min(place).alias("kept"))
+    first = materialize(chunks.groupBy("hashes").agg(F.min(place).alias("kept")), "first-chunks")
     later = chunks.join(first, "hashes").where(place != F.col("kept")).drop("hashes", "kept")
     in_order = Window.partitionBy("doc_id", "row").orderBy("first_place")
     apart = F.when(F.lag("last_place").over(in_order) == F.col("first_place") - 1, 0).otherwise(1)
