@@ -20,8 +20,17 @@ from notaflow.llm.toxicity import toxicity, train_severity
 from notaflow.session import materialize
 
 
+#: Texts handed to Python at a time. Python workers live on from stage to stage, and long texts add up.
+TEXTS_PER_BATCH = "500"
+
+
+def _small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop toxic documents, by a severity model learned from the folder's labels."""
+    _small_batches(spark)
     model = train_severity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return docs.where(~toxicity(spark, model, F.col("text")).toxic)
 
@@ -34,16 +43,19 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group linked by fingerprints within four bits."""
+    _small_batches(spark)
     return one_of_each_group(docs, shingle_words=4, max_bits=4)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take from each source what its weight gives it; texts hold the words that were taken."""
+    _small_batches(spark)
     return mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenise the mixture and pack it into sequences of up to 4096 tokens."""
+    _small_batches(spark)
     return pack(docs, "word_bpe_49k.json")
 
 

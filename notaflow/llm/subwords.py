@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 
 #: Remembered words per Python worker; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 #: Texts that are looked up together.
 TEXTS_AT_ONCE = 200
 #: Mixes the character codes of an n-gram.
