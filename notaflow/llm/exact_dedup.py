@@ -44,6 +44,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     passes = F.coalesce(F.col("filter").bitwiseAND(F.col("bits")) == F.col("bits"), F.lit(False))
     maybe = tested.where(passes).select("doc_id", "text_sha256")
     groups = maybe.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # Stored, so that the join deals both sides anew and can split a text with very many copies.
+    groups = materialize(groups, "groups")
     alone = tested.where(~passes).select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
     shared = maybe.join(groups, "text_sha256").select("doc_id", "keep_id", "group_size", "text_sha256")
     return alone.union(shared).select(

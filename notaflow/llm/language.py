@@ -41,7 +41,7 @@ def codewords(classes: int, seed: int = 7) -> np.ndarray:
     """A codeword of -1 and 1 per class: all distinct splits of up to 7 classes, else random ones."""
     if classes <= 7:
         splits = range(1, 1 << max(classes - 1, 0))
-        return np.array([[1 if c and s >> (c - 1) & 1 else -1 for s in splits] for c in range(classes)]).reshape(classes, -1)
+        return np.array([[1 if c and s >> (c - 1) & 1 else -1 for s in splits] for c in range(classes)]).reshape(classes, len(splits))
     rng = np.random.default_rng(seed)
     bits = int(np.ceil(15 * np.log2(classes)))
     drawn = [rng.choice([-1, 1], size=(classes, bits)) for _ in range(50)]

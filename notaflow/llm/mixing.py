@@ -26,7 +26,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 64
 SHARD_BLOCKS = 1 << 14
 #: Documents that are put in order together when a source's words are laid end to end.
-BIN_DOCUMENTS = 10_000
+BIN_DOCUMENTS = 1_000
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3.0
 
@@ -183,7 +183,8 @@ def mix_sources(
     begins = F.greatest(F.col("start"), F.col("block") * block_words)
     ends = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
     pieces = cut.select("doc_id", "row", "source_id", "block", (begins - F.col("start")).alias("first_word"), (ends - begins).alias("words"))
-    mixture = taken.join(pieces, ["source_id", "block"]).select("shard", "slot", "doc_id", "row", "first_word", "words")
+    # Both sides grow with the input, which the planner cannot see for rows made in tasks.
+    mixture = taken.hint("merge").join(pieces, ["source_id", "block"]).select("shard", "slot", "doc_id", "row", "first_word", "words")
     return sized.select("doc_id", "row", "source", "size", "source_size", "target"), mixture
 
 

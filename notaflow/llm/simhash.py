@@ -81,7 +81,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     groups = nodes.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
-    found = prints.join(groups, "fingerprint", "left")
+    # Stored, so that the join deals both sides anew and can split a fingerprint with very many documents.
+    found = prints.join(materialize(groups, "groups"), "fingerprint", "left")
     return found.select(
         "doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"), "row"
     )
