@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notaflow.operators import sales as ops
-from notaflow.sources.sales_export import clean_sales, read_sales_parquet
+from notaflow.session import new_work_dir
+from notaflow.sources.sales_export import CLEAN_COLUMNS, clean_sales, read_sales_parquet, write_clean_sales
 
 
 def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,10 @@ def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned_sales(spark, data_dir)
+    """The cleaned sales table, as written; rejected rows are written beside it."""
+    out = new_work_dir(spark, "vendas")
+    write_clean_sales(read_sales_parquet(spark, f"{data_dir.rstrip('/')}/vendas_planas.parquet"), out)
+    return spark.read.parquet(out).where("cast(aceita as boolean)").select(*CLEAN_COLUMNS)
 
 
 def sales_dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,6 +199,4 @@ def write_report_bundle(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
 
 
 def sales_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    from notaflow.session import new_work_dir
-
     return write_report_bundle(spark, data_dir, new_work_dir(spark, "relatorios"))

@@ -60,18 +60,8 @@ VOID_PATTERN = "CANCEL|DENEG|INUTIL"
 
 
 def read_sales_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export stored as Parquet under the fixed schema.
-
-    Parsing is CPU-heavy, so an export stored in fewer input splits than the
-    cluster has cores (one large single-row-group file, say) is spread
-    round-robin over all cores first. Exports made of many files already
-    arrive in enough splits and are read as they are.
-    """
-    df = spark.read.schema(RAW_SCHEMA).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    """Read an export stored as Parquet under the fixed schema."""
+    return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
 def read_sales_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
@@ -130,15 +120,16 @@ def parse_sales(raw: DataFrame) -> DataFrame:
 
 
 def _parsed_once(raw: DataFrame) -> DataFrame:
-    """Parsed rows behind a one-element ``explode``.
+    """Parsed rows with ``motivo`` behind a one-element ``explode``.
 
     A filter on ``motivo`` placed right above the parsing projection would be
     pushed below it with the parse expressions substituted in, so every row
     would be parsed twice (once to filter, once to project). A filter on the
     output of a generator stays above it, and the parse runs once per row.
+    Only ``motivo`` goes through the generator, so columns that a query does
+    not use are never read.
     """
-    parsed = parse_sales(raw)
-    return parsed.select(F.explode(F.array(F.struct(*parsed.columns))).alias("__p")).select("__p.*")
+    return parse_sales(raw).select(*CLEAN_COLUMNS, F.explode(F.array("motivo")).alias("motivo"))
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:
@@ -154,20 +145,14 @@ def quarantined_sales(raw: DataFrame) -> DataFrame:
 def write_clean_sales(raw: DataFrame, out_dir: str, mode: str = "overwrite") -> dict[str, int]:
     """Write the cleaned table and the quarantine; return the row counts.
 
-    The parse runs once: rows are written partitioned by outcome, then each
-    outcome is re-exposed as its own folder. Counts come from one aggregate
-    over the written data, and must add up to the input rows.
+    Rows are parsed and written once, into a folder per outcome:
+    ``aceita=true`` holds the cleaned table and ``aceita=false`` the
+    quarantine. Counts come from one aggregate over the written data, and must
+    add up to the input rows.
     """
     parsed = parse_sales(raw).withColumn("aceita", F.col("motivo").isNull())
-    staged = f"{out_dir.rstrip('/')}/_por_resultado"
-    parsed.write.mode(mode).partitionBy("aceita").parquet(staged)
-    spark = raw.sparkSession
-    staged_rows = spark.read.parquet(staged)
-    clean = staged_rows.filter(F.col("aceita")).select(*CLEAN_COLUMNS)
-    quarantine = staged_rows.filter(~F.col("aceita")).select("linha", "motivo")
-    clean.write.mode(mode).parquet(f"{out_dir.rstrip('/')}/vendas")
-    quarantine.write.mode(mode).parquet(f"{out_dir.rstrip('/')}/quarentena")
-    counts = spark.read.parquet(staged).groupBy("aceita").count().collect()
+    parsed.write.mode(mode).partitionBy("aceita").parquet(out_dir)
+    counts = raw.sparkSession.read.parquet(out_dir).groupBy(F.col("aceita").cast("boolean").alias("aceita")).count().collect()
     by_outcome = {bool(r["aceita"]): int(r["count"]) for r in counts}
     result = {"aceitas": by_outcome.get(True, 0), "quarentena": by_outcome.get(False, 0)}
     result["entrada"] = raw.count()
