@@ -321,10 +321,9 @@ def import_catalog(catalog: DataFrame, batch: DataFrame, as_of: dt.datetime) ->
         F.coalesce(F.col("__c.__created"), ts).alias("created_at"), ts.alias("updated_at"),
     )
     untouched = catalog.join(changed.select("id"), "id", "left_anti")
-    cols = [c for c in changed.columns]
-    new_catalog = untouched.select(*[F.col(c) if c in catalog.columns else F.lit(None) for c in cols]).unionByName(
-        changed, allowMissingColumns=True
-    )
+    # What an import row does not carry stays as it was.
+    rest = [c for c in catalog.columns if c not in changed.columns]
+    new_catalog = untouched.unionByName(changed.join(catalog.select("id", *rest), "id", "left").select(*catalog.columns))
     return outcomes, new_catalog
 
 

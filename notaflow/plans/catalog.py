@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from notaflow.functions.text import trim_all
 from notaflow.operators import catalog as cat
+from notaflow.session import materialize, new_work_dir
 from notaflow.sources.tables import read_table
 
 # Time stamped on products changed by a job run.
@@ -52,12 +53,17 @@ def sku_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_bulk_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.import_outcomes(_products(spark, data_dir), _batch(spark, data_dir))
+    """Outcome of every import row; the new catalog is written beside the outcomes."""
+    out = new_work_dir(spark, "importacao")
+    write_catalog_import(spark, data_dir, out)
+    return spark.read.parquet(f"{out}/resultados")
 
 
 def catalog_upsert_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
-    products, _ = cat.upsert_by_sku(_products(spark, data_dir), _batch(spark, data_dir))
-    return products
+    """The product table after the upsert, as written; the counts are written too."""
+    products, counts = cat.upsert_by_sku(_products(spark, data_dir), _batch(spark, data_dir))
+    materialize(counts, "contagem")
+    return materialize(products, "produtos")
 
 
 # Category whose products are switched together.
@@ -65,12 +71,14 @@ TOGGLE_CATEGORY = "Brinquedos"
 
 
 def catalog_bulk_toggle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that were switched; the changed catalog is written too."""
+    write_toggle(spark, data_dir, new_work_dir(spark, "catalogo"))
     return cat.majority_toggle(_products(spark, data_dir), trim_all("categoria") == TOGGLE_CATEGORY, RUN_TIMESTAMP)
 
 
 def product_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    report, _, _ = cat.delete_inactive(_products(spark, data_dir), read_table(spark, data_dir, "movimentos"))
-    return report
+    """Deletion report; the remaining products and movements are written too."""
+    return write_delete_cascade(spark, data_dir, new_work_dir(spark, "exclusao"))
 
 
 # Saved searches of the product search screen.
