@@ -20,6 +20,7 @@ Each ``start_*`` function returns the running query; ``run_*`` runs one
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -145,7 +146,10 @@ def current_header_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Newest receipt per id over every batch partition written so far."""
     try:
         batches = spark.read.parquet(f"{out_dir.rstrip('/')}/cabecalhos")
-    except Exception:
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # No batch has been written yet.
         batches = spark.createDataFrame([], HEADER_SCHEMA)
     return merge_headers(None, batches)
 
