@@ -11,6 +11,7 @@ from notaflow.functions.text import is_blank, trim_all
 from notaflow.operators import invoices as inv
 from notaflow.operators import tax_rules
 from notaflow.operators.ordering import top_rows
+from notaflow.session import materialize
 from notaflow.sources.tables import read_table
 
 # Run date of the rule import: rules without a start date start on it.
@@ -73,15 +74,18 @@ def interstate_rate_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tax_rule_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rules(spark, data_dir)
+    """The typed rule table, as written."""
+    return materialize(_rules(spark, data_dir), "regras")
 
 
 def state_rate_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rates(spark, data_dir)
+    """The complete table of state rates, as written."""
+    return materialize(_rates(spark, data_dir), "aliquotas")
 
 
 def municipality_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tax_rules.import_municipalities(read_table(spark, data_dir, "municipios"))
+    """The cleaned municipality table, as written."""
+    return materialize(tax_rules.import_municipalities(read_table(spark, data_dir, "municipios")), "municipios")
 
 
 def tax_rule_expansion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notaflow.operators import movements as mv
 from notaflow.operators import tax_rules
+from notaflow.session import new_work_dir
 from notaflow.sources.tables import read_table
 
 
@@ -41,12 +42,16 @@ def movement_city_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movement_ledger_posting(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mv.post_movements(_movements(spark, data_dir), _products(spark, data_dir))
+    """Outcome of every movement; ledger, final stock and fiscal report are written beside the outcomes."""
+    out = new_work_dir(spark, "lancamentos")
+    write_posting(spark, data_dir, out)
+    return spark.read.parquet(f"{out}/lancamentos")
 
 
 def fiscal_dimension_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    movements, products = _movements(spark, data_dir), _products(spark, data_dir)
-    return mv.fiscal_dimension_report(mv.post_movements(movements, products), movements, products)
+    """Exit movements by fiscal dimension; the report is also written as a semicolon CSV, to two places."""
+    posted = movement_ledger_posting(spark, data_dir)
+    return mv.fiscal_dimension_report(posted, _movements(spark, data_dir), _products(spark, data_dir))
 
 
 def top_fiscal_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notaflow.operators import quality as q
 from notaflow.plans.sales import cleaned_sales
+from notaflow.session import materialize, new_work_dir
 from notaflow.sources.sales_export import read_sales_parquet
 from notaflow.sources.tables import read_table
 
@@ -15,11 +16,17 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.sales_alerts(cleaned_sales(spark, data_dir))
+    """One row per alert; the counts per type are written too."""
+    alerts = materialize(q.sales_alerts(cleaned_sales(spark, data_dir)), "alertas")
+    materialize(q.alert_counts(alerts), "alertas-por-tipo")
+    return alerts
 
 
 def duplicate_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return q.duplicate_lines(cleaned_sales(spark, data_dir))
+    """Every line whose product and day repeat; the numbers of lines and keys are written too."""
+    marked = materialize(q.duplicate_lines(cleaned_sales(spark, data_dir)), "repetidas")
+    materialize(q.duplicate_summary(marked), "repetidas-resumo")
+    return marked
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +41,8 @@ def invoice_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections of state codes; the corrected people table is written too."""
+    write_state_audit(spark, data_dir, new_work_dir(spark, "pessoas"))
     return q.audit_states(read_table(spark, data_dir, "pessoas"))
 
 

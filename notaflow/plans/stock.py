@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notaflow.operators import stock
 from notaflow.operators.invoices import current_headers
+from notaflow.session import new_work_dir
 from notaflow.sources.tables import read_table
 
 
@@ -18,8 +19,10 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 
 def invoice_action_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    actions, headers, items, opening = _inputs(spark, data_dir)
-    return stock.replay_invoice_actions(actions, headers, items, opening).drop("sinal")
+    """Outcome of every action; final stock and statuses are written beside the outcomes."""
+    out = new_work_dir(spark, "acoes")
+    write_action_replay(spark, data_dir, out)
+    return spark.read.parquet(f"{out}/acoes").drop("sinal")
 
 
 def stock_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
