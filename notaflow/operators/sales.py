@@ -95,6 +95,25 @@ def line_margin(sales: DataFrame) -> DataFrame:
     return sales.select("linha", custo.alias("custo_total"), lucro.alias("lucro"), margem.alias("margem"))
 
 
+def filter_selection(
+    sales: DataFrame,
+    choices: dict[str, list[str]] | None = None,
+    ranges: dict[str, tuple[object, object]] | None = None,
+) -> DataFrame:
+    """Lines that pass every filter: values to choose from per column, and ranges with both ends included.
+
+    No choice, or ``Todos`` among them, is no filter. A range on ``data`` is in
+    whole days. NULL passes no filter.
+    """
+    for column, values in (choices or {}).items():
+        if values and "Todos" not in values:
+            sales = sales.filter(F.col(column).isin(values))
+    for column, (low, high) in (ranges or {}).items():
+        value = F.col(column).cast("date") if column == "data" else F.col(column)
+        sales = sales.filter(value.between(low, high))
+    return sales
+
+
 def text_search(sales: DataFrame, term: str, columns: tuple[str, ...] = ("produto", "categoria", "marca", "cliente", "pedido")) -> DataFrame:
     """Lines where ``term`` is a literal, case-insensitive substring of any column."""
     hit = F.lit(False)

@@ -247,6 +247,25 @@ def customer_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 NESTED_LINE_FIELDS = ["item", "produto_id", "sku", "qtd", "v_unit"]
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by the month of their first purchase: how many buy again in each later month, and for how much."""
+    lines = _priced_with_header(spark, data_dir, ["data_emissao", "status", "tipo_operacao", "destinatario_id"]).filter(
+        (F.col("tipo_operacao") == "SAIDA")
+        & ~F.coalesce(F.col("status") == "CANCELADA", F.lit(False))
+        & F.col("data_emissao").isNotNull()
+        & F.col("destinatario_id").isNotNull()
+    )
+    month = F.trunc("data_emissao", "month").alias("mes")
+    bought = lines.groupBy("destinatario_id", month).agg(F.sum("v_total").alias("valor"))
+    first = F.min("mes").over(Window.partitionBy("destinatario_id"))
+    followed = bought.withColumn("coorte", first).withColumn("meses", F.months_between("mes", "coorte").cast("int"))
+    cohorts = followed.groupBy("coorte", "meses").agg(
+        F.count(F.lit(1)).alias("clientes"), F.coalesce(F.sum("valor"), F.lit(0)).cast(SUM20).alias("receita")
+    )
+    customers = F.max(F.when(F.col("meses") == 0, F.col("clientes"))).over(Window.partitionBy("coorte"))
+    return cohorts.withColumn("retencao", F.col("clientes") / customers)
+
+
 def invoice_nesting(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = inv.distinct_lines(_items(spark, data_dir))
     return inv.nest_invoices(_headers(spark, data_dir), lines, NESTED_LINE_FIELDS)

@@ -8,6 +8,7 @@ Cleaning is map-only, so every job is one scan plus its own aggregation.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -200,3 +201,20 @@ def write_report_bundle(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
 
 def sales_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_report_bundle(spark, data_dir, new_work_dir(spark, "relatorios"))
+
+
+#: Filter choices saved on the dashboard: values per column, and ranges.
+SELECTIONS = (
+    ({"canal": ["Marketplace", "App"], "uf": ["SP", "RJ", "MG"], "categoria": ["Todos"]}, {}),
+    ({"canal": []}, {"data": (dt.date(2024, 7, 1), dt.date(2025, 6, 30)), "valor_total": (100, 500)}),
+    ({"categoria": ["Todos"], "canal": []}, {}),
+)
+
+
+def sales_filter_selections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale lines of each saved selection."""
+    lines = [
+        ops.filter_selection(cleaned_sales(spark, data_dir), choices, ranges).select(F.lit(number).alias("selecao"), "linha")
+        for number, (choices, ranges) in enumerate(SELECTIONS, start=1)
+    ]
+    return reduce(DataFrame.union, lines)

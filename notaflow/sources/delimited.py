@@ -8,6 +8,8 @@ codes keep their leading zeros.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +18,14 @@ SAMPLE_LINES = 50
 
 
 def detect_separator(spark: SparkSession, paths: str | list[str]) -> str:
-    """The candidate separator with the most occurrences in the first sample lines."""
-    lines = spark.read.text(paths).limit(SAMPLE_LINES)
-    counts = lines.agg(*[
-        F.sum(F.size(F.split(F.col("value"), "\\" + sep if sep in "|" else sep)) - 1).alias(f"c{i}")
-        for i, sep in enumerate(CANDIDATE_SEPARATORS)
-    ]).collect()[0]
-    best = max(range(len(CANDIDATE_SEPARATORS)), key=lambda i: (counts[f"c{i}"] or 0, -i))
-    return CANDIDATE_SEPARATORS[best]
+    """The candidate that cuts every sampled line into the same number of fields, quotes respected.
+
+    Of several, the one with the most fields; of none, the one with the most
+    fields in the first line. Decimal commas therefore do not outvote semicolons.
+    """
+    lines = [r["value"].lstrip("\ufeff") for r in spark.read.text(paths).limit(SAMPLE_LINES).collect() if r["value"].strip()]
+    fields = {sep: [len(next(csv.reader([line], delimiter=sep))) for line in lines] or [1] for sep in CANDIDATE_SEPARATORS}
+    return max(CANDIDATE_SEPARATORS, key=lambda sep: (len(set(fields[sep])) == 1 and fields[sep][0] > 1, fields[sep][0]))
 
 
 def read_delimited(
