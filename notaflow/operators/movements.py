@@ -61,8 +61,11 @@ def fold_movement_type(c: Column) -> Column:
 
 
 def distinct_movements(movements: DataFrame) -> DataFrame:
-    """One row per id: rows equal in id are copies, so exact repeats are dropped (a hash aggregate)."""
-    return movements.distinct()
+    """One row per id: rows equal in id are copies, so exact repeats are dropped (a hash aggregate).
+
+    The long free-text ``notes`` are left out before the shuffle.
+    """
+    return movements.drop("notes").distinct()
 
 
 def with_products(movements: DataFrame, products: DataFrame) -> DataFrame:

@@ -286,7 +286,7 @@ QUANTILES = (0.25, 0.50, 0.75, 0.95)
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and 95th percentile of unit prices from mergeable quantile sketches."""
-    lines = inv.distinct_lines(_items(spark, data_dir)).filter(F.col("v_unit").isNotNull())
+    lines = inv.distinct_lines(_items(spark, data_dir).select("nf_id", "item", "v_unit")).filter(F.col("v_unit").isNotNull())
     q = lines.agg(F.percentile_approx("v_unit", list(QUANTILES), 10000).alias("q"))
     return q.select(F.explode(F.arrays_zip(F.array(*[F.lit(p) for p in QUANTILES]).alias("p"), F.col("q").alias("valor"))).alias("z")).select(
         F.col("z.p").alias("p"), F.col("z.valor").cast("decimal(18,2)").alias("valor")
@@ -300,7 +300,7 @@ def heavy_hitter_products(spark: SparkSession, data_dir: str, share: float = 0.0
     never concentrates rows in one task; the threshold needs the line total,
     a single number.
     """
-    lines = inv.distinct_lines(_items(spark, data_dir)).filter(F.col("produto_id").isNotNull())
+    lines = inv.distinct_lines(_items(spark, data_dir).select("nf_id", "item", "produto_id")).filter(F.col("produto_id").isNotNull())
     per = lines.groupBy("produto_id").agg(F.count(F.lit(1)).alias("linhas"))
     total = per.agg(F.sum("linhas").alias("n")).collect()[0]["n"] or 0
     return per.filter(F.col("linhas") >= F.lit(share * total))

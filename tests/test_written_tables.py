@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from notaflow.operators.sales import filter_selection
-from notaflow.plans import catalog, invoices, payroll, sales
+from notaflow.plans import catalog, invoices, movements, payroll, sales
 from notaflow.sources.delimited import detect_separator
 from notaflow.sources.sales_export import read_sales_parquet, write_clean_sales
 
@@ -35,6 +35,12 @@ def test_sales_jobs_read_only_the_columns_they_use(spark, sf_small):
         assert "produto" not in scan and "cliente" not in scan
 
 
+def test_distinct_lines_and_movements_shuffle_only_what_is_used(spark, sf_small):
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "descricao" not in plan(invoices.heavy_hitter_products(spark, sf_small))
+    assert "notes" not in plan(movements.reform_tax_calculation(spark, sf_small))
+
+
 def test_decimal_commas_are_no_separator(spark, tmp_path):
     for name, text, separator in [
         ("pt", "a;b;c\n1,5;2,5;3,5\n", ";"), ("iso", 'a,b\n"1;2;3",4\n', ","), ("tab", "a\tb\n1,5\t2\n", "\t"), ("empty", "", ";"),
