@@ -10,11 +10,15 @@ the groups' token totals, so groups are packed at the same time.
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,31 +27,60 @@ from notaflow.session import materialize
 SEQUENCE_TOKENS = 4096
 #: Tokens that are packed together in one task, on average.
 GROUP_TOKENS = 2_000_000
-#: Words whose tokens a task remembers; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 400_000
+#: How the tokenizer file splits texts into words.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Characters that all libraries class alike, whichever version of Unicode they follow.
+SETTLED = (
+    r"\x00-\x1b\x20-\u0557\u0590-\u088e\u0900-\u0c5b\u0d00-\u1c88\u1d00-\u208e"
+    r"\u20a0-\ua7ca\uac00-\uffff\U0001f000-\U0001faff\U00020000-\U0002b738"
+)
+#: Byte-level vocabularies write printable Latin-1 bytes as themselves and the others as letters from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {chr(byte): byte for byte in _PRINTABLE} | {
+    chr(256 + place): byte for place, byte in enumerate(sorted(set(range(256)).difference(_PRINTABLE)))
+}
 
 
 class WordTokenizer:
-    """Token ids of texts for a tokenizer that never joins words across white space.
+    """Token ids of texts for a byte-pair tokenizer file that marks word ends.
 
-    Words repeat, so each is encoded once and remembered.
+    ``tiktoken`` applies the file's merges, with the same ids as ``tokenizers``
+    in less than half the time: a space after each word stands for its end.
+    Texts with special tokens or with characters outside ``SETTLED`` go through
+    ``tokenizers`` itself, and so does everything if the file splits texts otherwise.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._ids: dict[str, bytes] = {}
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        self._merges = None
+        if json.dumps(WORD_PATTERN) in json.dumps(content["pre_tokenizer"]):
+            ranks = {token_bytes(token): rank for token, rank in content["model"]["vocab"].items()}
+            self._merges = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self._special = [token["content"] for token in content["added_tokens"]]
+        # Letters stay together by themselves; everything else is set apart.
+        self._apart = regex.compile(WORD_PATTERN.replace(r"[\p{L}]+|", ""))
+        self._unsettled = regex.compile(f"[^{SETTLED}]")
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        words = text.split()
-        if len(self._ids) > REMEMBERED_WORDS:
-            self._ids.clear()
-        new = list(set(words).difference(self._ids))
-        for word, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._ids[word] = np.array(encoded.ids, dtype="<u4").tobytes()
-        return b"".join([self._ids[word] for word in words])
+        if self._merges is None or self._unsettled.search(text) or any(token in text for token in self._special):
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            # A sigma at a word's end has a lower case of its own, which the tokenizer doesn't use.
+            lower = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+            words = self._apart.sub(r" \g<0> ", lower).split()
+            ids = self._merges.encode_ordinary(" ".join([*words, ""]))
+        return np.array(ids, dtype="<u4").tobytes()
+
+
+def token_bytes(token: str) -> bytes:
+    """The bytes that a vocabulary entry stands for, its word end as a space."""
+    word = token.removesuffix("</w>")
+    return bytes(BYTE_LETTERS[letter] for letter in word) + b" " * (word != token)
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:

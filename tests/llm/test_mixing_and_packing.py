@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from notaflow.llm.mixing import mix_sources, mixed_documents, permuted, shard_counts, source_targets
-from notaflow.llm.packing import pack, sequence_ends
+from notaflow.llm.packing import SETTLED, WordTokenizer, pack, sequence_ends
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -85,6 +86,20 @@ def test_packing_is_a_round_trip(docs, group_tokens):
         assert ends[-1] == 4096 or ends[-1] & (ends[-1] - 1) == 0
 
 
+def test_ids_equal_those_of_the_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    words, tokenizer = WordTokenizer(path), Tokenizer.from_file(path)
+    settled = [c for c in map(chr, [*range(0xD800), *range(0xE000, 0x10000)]) if re.match(f"[{SETTLED}]", c)]
+    mixed = random.Random(5)
+    texts = [
+        "", " \n", "It's he'll DON'T 'tis", "ΟΔΟΣ ΣΑΣ.", "<|endoftext|> as text", "split\x1cby\x1fcontrols", "x" * 50_000,
+        *[f"a{c}b {c} 1{c}'s" for c in settled[::7]],
+        *["".join(mixed.choices("aesrtvmld'' 12.!?\n\tΣİßÅ\u0301\u0327\u3000漢か", k=40)) for _ in range(2_000)],
+    ]
+    wrong = [t for t in texts if np.frombuffer(words.encode(t), "<u4").tolist() != tokenizer.encode(t, add_special_tokens=False).ids]
+    assert wrong == []
+
+
 def test_rest_is_cut_into_powers_of_two():
     assert sequence_ends(4096 + 5, 4096).tolist() == [4096, 4100, 4101]
     assert sequence_ends(0, 4096).tolist() == []
