@@ -465,6 +465,68 @@ def search_products(products: DataFrame, searches: list[dict], k: int = 20) -> D
     return ranked.select("busca", "posicao", "id", F.col("score").cast("int"))
 
 
+# Points of a code search: the whole code, its start, a part of it.
+CODE_POINTS = {"id": (100, 60, 40), "cfop": (100, 60, 40), "ncm": (90, 60, 40), "ean": (90, 60, 40), "sku": (80, 55, 35)}
+FREE_CODE_POINTS = 25
+#: Product ids that are ranked together.
+IDS_PER_RANGE = 100_000
+
+
+def search_codes(products: DataFrame, searches: list[dict[str, str]]) -> DataFrame:
+    """All products that match structured code searches, ranked by score, then id.
+
+    A search names codes by field (``codigo``: anywhere in the digits of the
+    text fields strung together); all of them must match. Fields compare
+    digits only, SKUs trimmed and lower-cased. Positions are counted per
+    search, score and range of ids, so no search is ranked in one task.
+    """
+    def text(field: str) -> Column:
+        return F.coalesce(F.col(field).cast("string"), F.lit(""))
+
+    def points(field: str, code: str) -> Column:
+        if field == "codigo":
+            return F.when(F.contains(digits_only(F.concat(*map(text, SEARCH_TEXT_FIELDS))), F.lit(code)), FREE_CODE_POINTS)
+        whole, start, part = CODE_POINTS[field]
+        value = F.lower(trim_all(text(field))) if field == "sku" else digits_only(text(field))
+        return F.when(value == code, whole).when(value.startswith(code), start).when(value.contains(code), part)
+
+    # A sum with a NULL is NULL: one code that doesn't match rules the product out.
+    scores = [sum((points(f, c) for f, c in search.items()), F.lit(0)) for search in searches]
+    hits = products.select("id", F.posexplode(F.array(*scores)).alias("busca", "score")).filter("score IS NOT NULL")
+    hits = hits.withColumn("faixa", F.floor(F.col("id") / IDS_PER_RANGE))
+    group = ["busca", "score", "faixa"]
+    earlier = Window.partitionBy("busca").orderBy(F.desc("score"), "faixa").rowsBetween(Window.unboundedPreceding, -1)
+    before = hits.groupBy(*group).count().select(*group, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("antes"))
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("id"))
+    return hits.join(before, group).select(
+        (F.col("busca") + 1).alias("busca"), (F.col("antes") + place).alias("posicao"), "id", "score"
+    )
+
+
+def registration_errors(people: DataFrame, products: DataFrame) -> DataFrame:
+    """The first registration rule that each supplier and each product breaks; NULL if none."""
+    def value(field: str) -> Column:
+        return F.coalesce(trim_all(field), F.lit(""))
+
+    def bad_digits(field: str, *lengths: int) -> Column:
+        return (value(field) != "") & ~(value(field).rlike("^[0-9]+$") & F.length(value(field)).isin(*lengths))
+
+    name, goods, service = value("nome") == "", value("tipo") == "Bem", value("tipo") == "Serviço"
+    suppliers = people.filter(F.upper(value("tipo")) == "F").select(
+        F.lit("fornecedor").alias("cadastro"), "id", F.when(name, "nome").when(bad_digits("documento", 14), "cnpj").alias("erro")
+    )
+    wrong_check = (F.length(value("ean")) == 13) & ~gtin_valid(value("ean"))
+    error = (
+        F.when(value("descricao") == "", "descricao")
+        .when(value("categoria") == "", "categoria")
+        .when(~(goods | service), "tipo")
+        .when((goods & (value("ncm") == "")) | bad_digits("ncm", 8), "ncm")
+        .when((service & (value("nbs") == "")) | bad_digits("nbs", 9), "nbs")
+        .when(bad_digits("ean", 8, 12, 13, 14) | wrong_check, "ean")
+    )
+    return suppliers.unionByName(products.select(F.lit("produto").alias("cadastro"), "id", error.alias("erro")))
+
+
 def facet_search(products: DataFrame, text: str, active: bool | None = True, kind: str | None = "Bem") -> DataFrame:
     """Facet filters plus free text over fields joined by single spaces (spans fields)."""
     fields = ("sku", "descricao", "categoria", "marca", "ncm", "ean", "fornecedor")

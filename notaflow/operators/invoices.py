@@ -370,3 +370,22 @@ def nest_invoices(headers: DataFrame, lines: DataFrame, fields: list[str]) -> Da
 def flatten_invoices(nested: DataFrame) -> DataFrame:
     """Inverse of :func:`nest_invoices`: one row per line (invoices without lines vanish)."""
     return nested.select(F.col("id").alias("nf_id"), F.explode("itens").alias("l")).select("nf_id", "l.*")
+
+
+def product_pairs(sold: DataFrame) -> DataFrame:
+    """Support and lift of every two products that share an invoice.
+
+    ``sold`` has one row per invoice (``nf_id``) and product (``produto_id``).
+    Pairs are counted before the products' own counts are joined to them.
+    """
+    invoices = sold.agg(F.count_distinct("nf_id")).first()[0]
+    first, second = (sold.select("nf_id", F.col("produto_id").alias(name)) for name in ("produto_a", "produto_b"))
+    pairs = first.join(second, "nf_id").filter("produto_a < produto_b").groupBy("produto_a", "produto_b")
+    counted = pairs.agg(F.count(F.lit(1)).alias("notas"))
+    for name in ("produto_a", "produto_b"):
+        counted = counted.join(sold.groupBy(F.col("produto_id").alias(name)).agg(F.count(F.lit(1)).alias(f"notas_{name}")), name)
+    together = F.col("notas").cast("double")
+    return counted.select(
+        "produto_a", "produto_b", "notas", (together / F.lit(invoices)).alias("suporte"),
+        (together * F.lit(invoices) / (F.col("notas_produto_a").cast("double") * F.col("notas_produto_b"))).alias("lift"),
+    )

@@ -93,6 +93,20 @@ def product_search_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.search_products(_products(spark, data_dir), SEARCHES, k=20)
 
 
+# Saved code searches: an id, a SKU, a barcode start with a CFOP, any code, a chapter of the NCM.
+CODE_SEARCHES = [{"id": "12"}, {"sku": "eletrn-000001"}, {"ean": "7891", "cfop": "5102"}, {"codigo": "000001"}, {"ncm": "84"}]
+
+
+def catalog_code_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products found by whole or partial codes, best first."""
+    return cat.search_codes(_products(spark, data_dir), CODE_SEARCHES)
+
+
+def registration_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppliers and products with the first registration rule that each breaks."""
+    return cat.registration_errors(read_table(spark, data_dir, "pessoas"), _products(spark, data_dir))
+
+
 def catalog_facet_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.facet_search(_products(spark, data_dir), "usb", active=True, kind="Bem")
 

@@ -286,3 +286,51 @@ keys AS (SELECT uf, nome_chave, min(ibge) AS ibge FROM munis GROUP BY 1, 2)
 SELECT m.id, coalesce(k.ibge, m.dest_city_ibge) AS dest_city_ibge, k.ibge IS NOT NULL AS resolvido
 FROM mov m LEFT JOIN keys k ON k.uf = upper(trim(m.dest_uf)) AND k.nome_chave = lower(trim(m.dest_city))
 """
+
+
+def _digits(text: str) -> str:
+    return f"regexp_replace(concat({text}), '[^0-9]', '', 'g')"
+
+
+def _points(value: str, code: str, whole: int, start: int, part: int) -> str:
+    return f"CASE WHEN {value} = '{code}' THEN {whole} WHEN {value} LIKE '{code}%' THEN {start} WHEN {value} LIKE '%{code}%' THEN {part} END"
+
+
+CATALOG_CODE_SEARCH_SQL = f"""
+WITH hits AS (
+  SELECT 1 AS busca, id, {_points(_digits('id'), '12', 100, 60, 40)} AS score FROM produtos
+  UNION ALL SELECT 2, id, {_points("lower(trim(coalesce(sku, '')))", 'eletrn-000001', 80, 55, 35)} FROM produtos
+  UNION ALL SELECT 3, id, {_points(_digits('ean'), '7891', 90, 60, 40)} + {_points(_digits('cfop'), '5102', 100, 60, 40)} FROM produtos
+  UNION ALL SELECT 4, id, CASE WHEN {_digits('id, sku, descricao, ncm, ean, marca, categoria')} LIKE '%000001%' THEN 25 END FROM produtos
+  UNION ALL SELECT 5, id, {_points(_digits('ncm'), '84', 90, 60, 40)} FROM produtos
+)
+SELECT busca, row_number() OVER (PARTITION BY busca ORDER BY score DESC, id) AS posicao, id, score
+FROM hits WHERE score IS NOT NULL
+"""
+
+REGISTRATION_VALIDATION_SQL = f"""
+SELECT 'fornecedor' AS cadastro, id,
+       CASE WHEN {_blank('nome')} THEN 'nome'
+            WHEN NOT {_blank('documento')} AND NOT regexp_full_match(trim(documento), '[0-9]{{14}}') THEN 'cnpj' END AS erro
+FROM pessoas WHERE upper(trim(tipo)) = 'F'
+UNION ALL
+SELECT 'produto', id,
+       CASE WHEN {_blank('descricao')} THEN 'descricao'
+            WHEN {_blank('categoria')} THEN 'categoria'
+            WHEN coalesce(trim(tipo), '') NOT IN ('Bem', 'Serviço') THEN 'tipo'
+            WHEN {_blank('ncm')} THEN CASE WHEN trim(tipo) = 'Bem' THEN 'ncm' END
+            WHEN NOT regexp_full_match(trim(ncm), '[0-9]{{8}}') THEN 'ncm' END AS erro
+FROM produtos
+WHERE {_blank('descricao')} OR {_blank('categoria')} OR coalesce(trim(tipo), '') NOT IN ('Bem', 'Serviço')
+   OR ({_blank('ncm')} AND trim(tipo) = 'Bem') OR (NOT {_blank('ncm')} AND NOT regexp_full_match(trim(ncm), '[0-9]{{8}}'))
+UNION ALL
+SELECT 'produto', id,
+       CASE WHEN {_blank('nbs')} AND trim(tipo) = 'Serviço' THEN 'nbs'
+            WHEN NOT {_blank('nbs')} AND NOT regexp_full_match(trim(nbs), '[0-9]{{9}}') THEN 'nbs'
+            WHEN {_blank('ean')} THEN NULL
+            WHEN NOT regexp_full_match(trim(ean), '[0-9]{{8}}|[0-9]{{12,14}}') THEN 'ean'
+            WHEN length(trim(ean)) = 13 AND NOT {_gtin_ok('trim(ean)')} THEN 'ean' END
+FROM produtos
+WHERE NOT {_blank('descricao')} AND NOT {_blank('categoria')} AND trim(tipo) IN ('Bem', 'Serviço')
+  AND CASE WHEN {_blank('ncm')} THEN trim(tipo) <> 'Bem' ELSE regexp_full_match(trim(ncm), '[0-9]{{8}}') END
+"""

@@ -394,3 +394,17 @@ SELECT base_id, uf_origem, uf_destino, criado,
             + sum(CASE WHEN criado THEN 1 ELSE 0 END) OVER (ORDER BY base_id, uf_origem, uf_destino ROWS UNBOUNDED PRECEDING) END AS novo_id
 FROM flagged
 """
+
+PRODUCT_AFFINITY_PAIRS_SQL = BASE_CTE + """, sold AS (
+  SELECT DISTINCT nf_id, produto_id FROM lines JOIN headers h ON h.id = nf_id
+  WHERE tipo_operacao = 'SAIDA' AND h.status IS DISTINCT FROM 'CANCELADA' AND produto_id IS NOT NULL
+),
+per AS (SELECT produto_id, count(*) AS n FROM sold GROUP BY ALL),
+pairs AS (
+  SELECT a.produto_id AS produto_a, b.produto_id AS produto_b, count(*) AS notas
+  FROM sold a JOIN sold b ON a.nf_id = b.nf_id AND a.produto_id < b.produto_id GROUP BY ALL
+)
+SELECT produto_a, produto_b, notas, notas / t.n AS suporte, notas::DOUBLE * t.n / (x.n::DOUBLE * y.n) AS lift
+FROM pairs JOIN per x ON x.produto_id = produto_a JOIN per y ON y.produto_id = produto_b,
+     (SELECT count(DISTINCT nf_id)::DOUBLE AS n FROM sold) t
+"""

@@ -244,6 +244,17 @@ def customer_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_rows(per, order, 20).select("posicao", "destinatario_id", "nome", "receita", "notas")
 
 
+def product_affinity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products sold on the same invoices, with the pair's support and lift."""
+    lines = inv.lines_with_headers(_items(spark, data_dir), _headers(spark, data_dir), ["status", "tipo_operacao"])
+    sold = lines.filter(
+        (F.col("tipo_operacao") == "SAIDA")
+        & ~F.coalesce(F.col("status") == "CANCELADA", F.lit(False))
+        & F.col("produto_id").isNotNull()
+    )
+    return inv.product_pairs(materialize(sold.select("nf_id", "produto_id").distinct(), "vendidos"))
+
+
 NESTED_LINE_FIELDS = ["item", "produto_id", "sku", "qtd", "v_unit"]
 
 

@@ -1,0 +1,21 @@
+"""Jobs over JSON exports of product, stock and rate stores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from notaflow.sources.json_store import read_entities, read_rate_maps, read_stock_maps
+from notaflow.sources.tables import read_table
+
+
+def json_store_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported products with defaults for missing fields and their stock over all exported branches."""
+    docs = read_table(spark, data_dir, "exportacoes_json")
+    stock = read_stock_maps(docs).groupBy(F.col("produto_id").alias("id")).agg(F.sum("qtd").alias("estoque_total"))
+    return read_entities(docs, "produtos").join(stock, "id", "left")
+
+
+def json_rate_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State tax rates of every exported rate map."""
+    return read_rate_maps(read_table(spark, data_dir, "exportacoes_json"))

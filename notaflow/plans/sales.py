@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from notaflow.operators import sales as ops
 from notaflow.session import new_work_dir
+from notaflow.sources.delimited import BRAZILIAN, ISO, read_exchange, write_exchange
 from notaflow.sources.sales_export import CLEAN_COLUMNS, clean_sales, read_sales_parquet, write_clean_sales
 
 
@@ -30,6 +31,22 @@ def sales_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).where("cast(aceita as boolean)").select(*CLEAN_COLUMNS)
 
 
+EXCHANGED_COLUMNS = (
+    "linha", "data", "pedido", "cliente", "produto", "categoria", "ean", "status", "quantidade", "valor_total", "void",
+)
+
+
+def delimited_sales_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned sales written as Brazilian and as ISO delimited text, and read back from both."""
+    sales = cleaned_sales(spark, data_dir).select(*EXCHANGED_COLUMNS)
+    out = new_work_dir(spark, "intercambio")
+    formats = []
+    for name, dialect in (("pt", BRAZILIAN), ("iso", ISO)):
+        write_exchange(sales, f"{out}/{name}", dialect)
+        formats.append(read_exchange(spark, f"{out}/{name}", sales.schema, dialect).select(F.lit(name).alias("formato"), "*"))
+    return formats[0].unionByName(formats[1])
+
+
 def sales_dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_kpis(cleaned_sales(spark, data_dir))
 

@@ -9,9 +9,11 @@ codes keep their leading zeros.
 from __future__ import annotations
 
 import csv
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CANDIDATE_SEPARATORS = (";", ",", "\t", "|")
 SAMPLE_LINES = 50
@@ -55,3 +57,66 @@ def read_delimited(
 def write_delimited(df: DataFrame, path: str, sep: str = ";", mode: str = "overwrite") -> None:
     """Write ``df`` as delimited text with a header, in parallel part files."""
     df.write.mode(mode).option("header", True).option("sep", sep).option("escape", '"').csv(path)
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How an exchange file writes fields, decimals and dates (a pattern and its replacement, both ways)."""
+
+    separator: str
+    decimal_mark: str
+    date_parts: tuple[str, str] = ("", "")
+    date_order: tuple[str, str] = ("", "")
+
+
+ISO = Dialect(",", ".")
+BRAZILIAN = Dialect(
+    ";", ",", (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})", "$3/$2/$1"), (r"^([0-9]{2})/([0-9]{2})/([0-9]{4})", "$3-$2-$1")
+)
+
+#: What stands for a backslash and for line breaks in exchanged text.
+ESCAPES = (("\\", "\\-"), ("\n", "\\n"), ("\r", "\\r"))
+NULL_MARK = "\\N"
+_EXACT = {"escape": '"', "encoding": "UTF-8", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": ""}
+
+
+def write_exchange(df: DataFrame, path: str, dialect: Dialect) -> None:
+    """Write ``df`` so that ``read_exchange`` gives every value back unchanged.
+
+    All fields are quoted. Line breaks are written as escapes, so that large
+    files can still be split at lines.
+    """
+    def text(field: T.StructField) -> Column:
+        value = F.col(field.name).cast("string")
+        if isinstance(field.dataType, T.StringType):
+            for plain, escaped in ESCAPES:
+                value = F.replace(value, F.lit(plain), F.lit(escaped))
+        elif isinstance(field.dataType, T.DecimalType):
+            value = F.replace(value, F.lit("."), F.lit(dialect.decimal_mark))
+        elif isinstance(field.dataType, T.TimestampNTZType) and dialect.date_parts[0]:
+            value = F.regexp_replace(value, *dialect.date_parts)
+        return F.coalesce(value, F.lit(NULL_MARK)).alias(field.name)
+
+    written = df.select(*map(text, df.schema.fields))
+    written.write.options(header=True, sep=dialect.separator, quoteAll=True, **_EXACT).csv(path)
+
+
+def read_exchange(spark: SparkSession, path: str, schema: T.StructType, dialect: Dialect) -> DataFrame:
+    """Typed rows of files that ``write_exchange`` wrote; the separator is found from their text."""
+    texts = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
+    read = spark.read.schema(texts).options(header=True, sep=detect_separator(spark, path), **_EXACT).csv(path)
+
+    def value(field: T.StructField) -> Column:
+        # Empty fields are read as NULL, but NULL was written as its mark.
+        text = F.nullif(F.coalesce(F.col(field.name), F.lit("")), F.lit(NULL_MARK))
+        if isinstance(field.dataType, T.StringType):
+            for plain, escaped in reversed(ESCAPES):
+                text = F.replace(text, F.lit(escaped), F.lit(plain))
+        elif isinstance(field.dataType, T.DecimalType):
+            text = F.replace(text, F.lit(dialect.decimal_mark), F.lit("."))
+        elif isinstance(field.dataType, T.TimestampNTZType) and dialect.date_order[0]:
+            text = F.regexp_replace(text, *dialect.date_order)
+        return text.cast(field.dataType).alias(field.name)
+
+    return read.select(*map(value, schema.fields))
+

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from notaflow.functions.text import trim_all
+
 # Record schemas and defaults of the entity kinds a store holds.
 ENTITY_SCHEMAS: dict[str, T.StructType] = {
     "produtos": T.StructType([
@@ -41,42 +43,50 @@ ENTITY_DEFAULTS: dict[str, dict[str, object]] = {
 }
 
 
-def _documents(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("wholetext", True).text(path).select(
-        F.input_file_name().alias("source_file"), F.col("value").alias("doc")
-    )
+def json_documents(spark: SparkSession, path: str) -> DataFrame:
+    """``arquivo`` and ``texto`` of every JSON file under ``path``."""
+    files = spark.read.option("wholetext", True).text(path)
+    return files.select(F.input_file_name().alias("arquivo"), F.col("value").alias("texto"))
 
 
-def read_entities(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Records of store exports (envelope or bare array) with defaults for missing fields."""
-    record = ENTITY_SCHEMAS[kind]
-    envelope = T.StructType([T.StructField("seq", T.LongType()), T.StructField("items", T.ArrayType(record))])
-    docs = _documents(spark, path)
-    items = F.coalesce(
-        F.from_json("doc", envelope)["items"],
-        F.from_json("doc", T.ArrayType(record)),
-    )
-    rows = docs.select("source_file", F.explode(items).alias("r")).select("source_file", "r.*")
-    for column, default in ENTITY_DEFAULTS[kind].items():
-        rows = rows.withColumn(column, F.coalesce(F.col(column), F.lit(default)))
+def _whole(docs: DataFrame) -> DataFrame:
+    """Documents that are valid JSON; a truncated one would give part of its records."""
+    return docs.filter(F.try_parse_json("texto").isNotNull())
+
+
+def read_entities(docs: DataFrame, kind: str) -> DataFrame:
+    """Records of store exports (envelope or bare array) with defaults for missing fields.
+
+    ``docs`` has ``arquivo`` and ``texto``; documents of another kind give no
+    rows. Flags may be written as 0 and 1 or as false and true.
+    """
+    fields = ENTITY_SCHEMAS[kind].fields
+    flags = [f.name for f in fields if isinstance(f.dataType, T.BooleanType)]
+    record = T.StructType([T.StructField(f.name, T.StringType() if f.name in flags else f.dataType) for f in fields])
+    envelope = T.StructType([T.StructField("items", T.ArrayType(record))])
+    bare = trim_all("texto").startswith("[")
+    items = F.when(bare, F.from_json("texto", T.ArrayType(record))).otherwise(F.from_json("texto", envelope)["items"])
+    rows = _whole(docs).select("arquivo", F.explode(items).alias("r")).select("arquivo", "r.*")
+    rows = rows.withColumns({flag: F.lower(flag).isin("1", "true") for flag in flags})
+    defaults = ENTITY_DEFAULTS[kind]
+    rows = rows.withColumns({column: F.coalesce(F.col(column), F.lit(default)) for column, default in defaults.items()})
     if kind == "movimentos":
         rows = rows.withColumn("natureza", F.coalesce(F.col("natureza"), F.col("op_nature"))).drop("op_nature")
     return rows
 
 
-def read_stock_maps(spark: SparkSession, path: str) -> DataFrame:
-    """``{branch: {product: quantity}}`` documents to (filial_id, produto_id, qtd) rows."""
-    schema = T.MapType(T.StringType(), T.MapType(T.StringType(), T.DecimalType(14, 4)))
-    docs = _documents(spark, path).select(F.explode(F.from_json("doc", schema)).alias("filial", "produtos"))
-    return docs.select(
-        F.col("filial").try_cast("bigint").alias("filial_id"), F.explode("produtos").alias("produto", "qtd")
-    ).select("filial_id", F.col("produto").try_cast("bigint").alias("produto_id"), "qtd")
+def read_stock_maps(docs: DataFrame) -> DataFrame:
+    """``{"by_filial": {branch: {product: quantity}}}`` documents to one row per branch and product."""
+    schema = "by_filial map<string, map<string, decimal(14,4)>>"
+    branches = _whole(docs).select("arquivo", F.explode(F.from_json("texto", schema)["by_filial"]).alias("filial", "produtos"))
+    return branches.select("arquivo", "filial", F.explode("produtos").alias("produto", "qtd")).select(
+        "arquivo", F.col("filial").try_cast("bigint").alias("filial_id"), F.col("produto").try_cast("bigint").alias("produto_id"), "qtd"
+    )
 
 
-def read_rate_maps(spark: SparkSession, path: str) -> DataFrame:
-    """``{uf: {aliq_icms_interna, aliq_fcp}}`` documents to one row per state."""
-    rates = T.StructType([
-        T.StructField("aliq_icms_interna", T.DecimalType(7, 4)), T.StructField("aliq_fcp", T.DecimalType(7, 4)),
-    ])
-    docs = _documents(spark, path).select(F.explode(F.from_json("doc", T.MapType(T.StringType(), rates))).alias("uf", "r"))
-    return docs.select(F.upper(F.trim("uf")).alias("uf"), "r.aliq_icms_interna", "r.aliq_fcp")
+def read_rate_maps(docs: DataFrame) -> DataFrame:
+    """``{"ufs": {state: {aliq_icms_interna, aliq_fcp}}}`` documents to one row per state; a missing rate is 0."""
+    schema = "ufs map<string, struct<aliq_icms_interna: decimal(7,4), aliq_fcp: decimal(7,4)>>"
+    states = _whole(docs).select("arquivo", F.explode(F.from_json("texto", schema)["ufs"]).alias("uf", "r"))
+    rates = [F.coalesce(F.col(f"r.{c}"), F.lit(0).cast("decimal(7,4)")).alias(c) for c in ("aliq_icms_interna", "aliq_fcp")]
+    return states.select("arquivo", F.upper(F.trim("uf")).alias("uf"), *rates)

@@ -1,35 +1,28 @@
 """Workbook (.xlsx) files to one table tagged with the source file.
 
-Files are listed with Spark's ``binaryFile`` source, so each file is read by
-one task on an executor; the sheet XML is parsed there with the standard
-library (no spreadsheet package is needed). Every cell comes back as text,
-like the CSV readers, so codes keep their leading zeros; the first row is
-the header.
+Each file is read whole by one task on an executor; the sheet XML is parsed
+there with the standard library (no spreadsheet package is needed). Every cell
+comes back as text, like the CSV readers, so codes keep their leading zeros;
+the first row is the header.
 """
 
 from __future__ import annotations
 
 import io
 import re
+import unicodedata
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
-CELL_SCHEMA = T.StructType([
-    T.StructField("source_file", T.StringType()),
-    T.StructField("linha_planilha", T.LongType()),
-    T.StructField("coluna_planilha", T.IntegerType()),
-    T.StructField("valor_planilha", T.StringType()),
-])
-
 
 def _column_index(ref: str) -> int:
     letters = re.match(r"[A-Z]+", ref).group(0)
@@ -74,39 +67,53 @@ def workbook_cells(content: bytes, sheet: int | str = 0) -> Iterator[tuple[int,
                 yield r, _column_index(cell.get("r")), text
 
 
-def _cells_of_files(sheet: int | str):
+def header_name(text: str) -> str:
+    """A header without accents, case and punctuation: ``Data/Emissão`` becomes ``data_emissao``."""
+    plain = "".join(c for c in unicodedata.normalize("NFD", text) if not unicodedata.combining(c)).lower()
+    return "_".join(re.findall(r"[^\W_]+", plain))
+
+
+def _rows_of_files(aliases: dict[str, tuple[str, ...]], sheet: int | str):
+    def rows_of(name: str, content: bytes) -> pd.DataFrame:
+        rows: dict[int, dict[int, str]] = {}
+        for row, column, text in workbook_cells(content, sheet):
+            rows.setdefault(row, {})[column] = text
+        headers: dict[str, int] = {}
+        for column, text in sorted(rows.pop(0, {}).items()):
+            headers.setdefault(header_name(text), column)
+        places = {field: next((headers[n] for n in names if n in headers), None) for field, names in aliases.items()}
+        table = pd.DataFrame({"arquivo": name, "linha": pd.Series(sorted(rows), dtype="int64")})
+        present = [field for field, place in places.items() if place is not None]
+        table["colunas"] = pd.Series([present] * len(table), dtype=object)
+        for field, place in places.items():
+            table[field] = pd.Series([rows[row].get(place) for row in table["linha"]], dtype=object)
+        return table.assign(erro=None)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                cells = list(workbook_cells(bytes(content), sheet))
-                yield pd.DataFrame({
-                    "source_file": [path] * len(cells),
-                    "linha_planilha": [c[0] for c in cells],
-                    "coluna_planilha": pd.array([c[1] for c in cells], dtype="int32"),
-                    "valor_planilha": [c[2] for c in cells],
-                })
+        for batch in batches:
+            for name, content in zip(batch["arquivo"], batch["conteudo"]):
+                try:
+                    yield rows_of(name, bytes(content))
+                except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ElementTree.ParseError) as error:
+                    empty = dict.fromkeys(["linha", "colunas", *aliases])
+                    yield pd.DataFrame([{"arquivo": name, **empty, "erro": f"{type(error).__name__}: {error}"}])
     return run
 
 
-def read_workbook_cells(spark: SparkSession, path: str, sheet: int | str = 0) -> DataFrame:
-    """Long table of cells (source_file, linha_planilha, coluna_planilha, valor_planilha); one file per task."""
+def workbook_files(spark: SparkSession, path: str) -> DataFrame:
+    """``arquivo`` and ``conteudo`` of every workbook in a folder."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
-    return files.select("path", "content").mapInPandas(_cells_of_files(sheet), CELL_SCHEMA)
+    return files.select(F.col("path").alias("arquivo"), F.col("content").alias("conteudo"))
 
 
-def read_workbooks(spark: SparkSession, path: str, columns: list[str], sheet: int | str = 0) -> DataFrame:
-    """Rows of the first (or named) sheet of every workbook, as text, with ``source_file``.
+def read_workbooks(files: DataFrame, aliases: dict[str, tuple[str, ...]], sheet: int | str = 0) -> DataFrame:
+    """Rows of one sheet of every workbook in ``files`` (``arquivo``, ``conteudo``), as text.
 
-    ``columns`` are the expected header names; each file's header row maps
-    them to column positions, so files may order their columns differently.
-    Missing columns are NULL.
+    ``aliases`` gives the header names of each column, the preferred one
+    first; see ``header_name``. ``linha`` is 1 for the row below the header,
+    rows without cells count but are left out, and ``colunas`` lists the columns that the file has. A file that cannot be
+    read gives a single row with its ``erro``.
     """
-    cells = read_workbook_cells(spark, path, sheet)
-    header = cells.filter(F.col("linha_planilha") == 0).select(
-        "source_file", "coluna_planilha", F.trim("valor_planilha").alias("__nome")
-    )
-    body = cells.filter(F.col("linha_planilha") > 0).join(header, ["source_file", "coluna_planilha"])
-    wide = body.groupBy("source_file", "linha_planilha").agg(
-        *[F.max(F.when(F.col("__nome") == c, F.col("valor_planilha"))).alias(c) for c in columns]
-    )
-    return wide.select("source_file", "linha_planilha", *columns)
+    texts = ", ".join(f"{field} string" for field in aliases)
+    schema = f"arquivo string, linha bigint, colunas array<string>, {texts}, erro string"
+    return files.select("arquivo", "conteudo").mapInPandas(_rows_of_files(aliases, sheet), schema)

@@ -76,6 +76,9 @@ CASES = [
     (invoice_sql.DRAFT_LINE_RENUMBERING_SQL, invoices.draft_line_renumbering),
     (invoice_sql.INVOICE_CONSTRAINT_CHECK_SQL, quality.invoice_constraint_check),
     (invoice_sql.STATE_RATES_SQL, invoices.state_rate_import),
+    (invoice_sql.PRODUCT_AFFINITY_PAIRS_SQL, invoices.product_affinity_pairs),
+    (catalog_sql.CATALOG_CODE_SEARCH_SQL, catalog.catalog_code_search),
+    (catalog_sql.REGISTRATION_VALIDATION_SQL, catalog.registration_validation),
     (catalog_sql.INVENTORY_VALUE_SQL, catalog.inventory_value),
     (catalog_sql.CATALOG_VALIDATION_SQL, catalog.catalog_validation),
     (catalog_sql.CATALOG_ISSUE_COUNTS_SQL, catalog.catalog_issue_counts),

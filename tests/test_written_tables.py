@@ -2,12 +2,15 @@
 
 import datetime as dt
 import re
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
+from notaflow.operators.catalog import search_codes
 from notaflow.operators.sales import filter_selection
 from notaflow.plans import catalog, invoices, movements, payroll, sales
-from notaflow.sources.delimited import detect_separator
+from notaflow.sources.delimited import BRAZILIAN, ISO, detect_separator, read_exchange, write_exchange
 from notaflow.sources.sales_export import read_sales_parquet, write_clean_sales
 
 
@@ -73,3 +76,24 @@ def test_payroll_pays_each_entry_once_by_the_first_salary(spark, sf_small):
     assert paid.count() == paid.select("competencia", "funcionario_id").distinct().count() > 0
     net = F.col("salario_bruto") + F.col("bonus") - F.col("descontos")
     assert paid.where(F.col("salario_liquido") != net).isEmpty()
+
+
+@pytest.mark.parametrize("dialect", [BRAZILIAN, ISO])
+def test_exchanged_text_comes_back_unchanged(spark, tmp_path, dialect):
+    # Made-up texts with everything that delimited files trip over.
+    texts = [None, "", " ", "a;b,c|d\te", 'say "hi"', '"', "two\nlines\r\n", "\\N", "\\n\\-\\", " outer blanks\t", "Ação", "1,5", "#x"]
+    days = [None, dt.datetime(2025, 1, 31, 23, 59, 58)]
+    rows = [(i, t, days[i % 2], Decimal("-1234.5600") if i % 3 else None, bool(i % 2)) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "linha long, texto string, data timestamp_ntz, valor decimal(14,4), void boolean")
+    write_exchange(df, f"{tmp_path}/out", dialect)
+    assert sorted(read_exchange(spark, f"{tmp_path}/out", df.schema, dialect).collect()) == sorted(df.collect())
+
+
+def test_code_search_ranks_across_id_ranges(spark):
+    fields = "sku string, descricao string, ncm string, ean string, marca string, categoria string, cfop string"
+    ids = [12, 120, 112, 1_200_000, 5_120_000, 7]
+    products = spark.createDataFrame([(i, *[None] * 7) for i in ids], f"id long, {fields}")
+    found = sorted(search_codes(products, [{"id": "12"}]).collect())
+    assert [(r["posicao"], r["id"], r["score"]) for r in found] == [
+        (1, 12, 100), (2, 120, 60), (3, 1_200_000, 60), (4, 112, 40), (5, 5_120_000, 40)
+    ]
