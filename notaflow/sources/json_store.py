@@ -51,7 +51,7 @@ def json_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def _whole(docs: DataFrame) -> DataFrame:
     """Documents that are valid JSON; a truncated one would give part of its records."""
-    return docs.filter(F.try_parse_json("texto").isNotNull())
+    return docs.filter(F.get_json_object("texto", "$").isNotNull())
 
 
 def read_entities(docs: DataFrame, kind: str) -> DataFrame:
