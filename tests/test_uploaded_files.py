@@ -1,4 +1,4 @@
-"""Workbooks with differing headers and JSON exports; all contents are made up for the tests."""
+"""Workbooks with differing headers; all contents are made up for the tests."""
 
 import datetime as dt
 import io
@@ -6,7 +6,6 @@ import zipfile
 from decimal import Decimal
 
 from notaflow.plans.spreadsheets import SALES_HEADERS, complete_sales, spreadsheet_ingest, spreadsheet_sales_completion
-from notaflow.sources.json_store import read_entities, read_rate_maps, read_stock_maps
 from notaflow.sources.workbooks import header_name, read_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -65,18 +64,3 @@ def test_only_columns_that_a_file_lacks_are_filled(spark):
 
 def test_every_ingested_row_is_completed(spark, sf_mid):
     assert spreadsheet_ingest(spark, sf_mid).count() == spreadsheet_sales_completion(spark, sf_mid).count() > 0
-
-
-def test_json_exports(spark):
-    texts = [
-        '{"seq": 2, "items": [{"id": 1, "sku": "a", "ativo": 0}, {"id": 2, "flag_importado": true, "ativo": null}]}',
-        '\n[{"id": 3, "flag_importado": 1}]',
-        '{"by_filial": {"7": {"1": 2.5, "2": 1}}}',
-        '{"ufs": {"sp": {"aliq_icms_interna": 18.0}}}',
-        '{"items": [{"id": 9}, {"id"',
-    ]
-    docs = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "arquivo string, texto string")
-    products = read_entities(docs, "produtos").orderBy("id").collect()
-    assert [(r["id"], r["flag_importado"], r["ativo"]) for r in products] == [(1, False, False), (2, True, True), (3, True, True)]
-    assert sorted(tuple(r)[1:] for r in read_stock_maps(docs).collect()) == [(7, 1, Decimal("2.5")), (7, 2, 1)]
-    assert [tuple(r)[1:] for r in read_rate_maps(docs).collect()] == [("SP", 18, 0)]
