@@ -1,18 +1,20 @@
 """JSON store exports and keyed maps to typed tables with field defaults.
 
-Store files are single JSON documents: an envelope ``{"seq": n, "items": [...]}``
-or a bare array of records. Keyed documents map a branch to products to
-quantities, or a state to its rates. Each file is read whole by one task
-(``wholetext``) and parsed with ``from_json`` against a fixed schema; the
-records are then exploded, so the table is distributed from there on.
+A store export is an envelope ``{"seq": n, "items": [...]}`` or a bare array of
+records. Keyed documents map branches to products to quantities
+(``by_filial``), or states to their rates (``ufs``). ``parse_documents`` parses
+each text once; the readers turn the parts into tables. Scalars are parsed as
+text and cast one by one, so a value of another type costs only itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from notaflow.functions.text import trim_all
+
 # Record schemas and defaults of the entity kinds a store holds.
 ENTITY_SCHEMAS: dict[str, T.StructType] = {
     "produtos": T.StructType([
@@ -41,42 +43,59 @@ ENTITY_DEFAULTS: dict[str, dict[str, object]] = {
 }
 
 
-def _documents(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("wholetext", True).text(path).select(
-        F.input_file_name().alias("source_file"), F.col("value").alias("doc")
-    )
+RATE = "decimal(7,4)"
+
 
+def parse_documents(docs: DataFrame, kind: str) -> DataFrame:
+    """Parse ``docs`` (``arquivo``, ``texto``) into ``items`` (records of ``kind``), ``by_filial`` and ``ufs``.
 
-def read_entities(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Records of store exports (envelope or bare array) with defaults for missing fields."""
-    record = ENTITY_SCHEMAS[kind]
-    envelope = T.StructType([T.StructField("seq", T.LongType()), T.StructField("items", T.ArrayType(record))])
-    docs = _documents(spark, path)
-    items = F.coalesce(
-        F.from_json("doc", envelope)["items"],
-        F.from_json("doc", T.ArrayType(record)),
+    ``legivel`` is false where the text is no whole JSON document, such as a
+    truncated one; nothing of it is taken over.
+    """
+    text = T.StringType()
+    record = T.StructType([T.StructField(f.name, text) for f in ENTITY_SCHEMAS[kind].fields])
+    rates = T.StructType([T.StructField("aliq_icms_interna", text), T.StructField("aliq_fcp", text)])
+    document = T.StructType([
+        T.StructField("items", T.ArrayType(record)),
+        T.StructField("by_filial", T.MapType(text, T.MapType(text, text))),
+        T.StructField("ufs", T.MapType(text, rates)),
+        T.StructField("corrupt", text),
+    ])
+    bare = trim_all("texto").startswith("[")
+    enveloped = F.when(bare, F.concat(F.lit('{"items":'), "texto", F.lit("}"))).otherwise(F.col("texto"))
+    parsed = docs.select("arquivo", F.from_json(enveloped, document, {"columnNameOfCorruptRecord": "corrupt"}).alias("d"))
+    whole = F.col("d").isNotNull() & F.col("d.corrupt").isNull()
+    return parsed.select(
+        "arquivo", whole.alias("legivel"), *[F.when(whole, F.col(f"d.{part}")).alias(part) for part in ("items", "by_filial", "ufs")]
     )
-    rows = docs.select("source_file", F.explode(items).alias("r")).select("source_file", "r.*")
-    for column, default in ENTITY_DEFAULTS[kind].items():
-        rows = rows.withColumn(column, F.coalesce(F.col(column), F.lit(default)))
+
+
+def read_entities(parsed: DataFrame, kind: str) -> DataFrame:
+    """Records of store exports with defaults for missing fields; flags may be written as 0 and 1."""
+    rows = parsed.select("arquivo", F.explode("items").alias("r"))
+    defaults = ENTITY_DEFAULTS[kind]
+    fields = {f.name: F.col(f"r.{f.name}").try_cast(f.dataType) for f in ENTITY_SCHEMAS[kind].fields}
+    rows = rows.select("arquivo", *[
+        (F.coalesce(value, F.lit(defaults[name])) if name in defaults else value).alias(name) for name, value in fields.items()
+    ])
     if kind == "movimentos":
         rows = rows.withColumn("natureza", F.coalesce(F.col("natureza"), F.col("op_nature"))).drop("op_nature")
     return rows
 
 
-def read_stock_maps(spark: SparkSession, path: str) -> DataFrame:
-    """``{branch: {product: quantity}}`` documents to (filial_id, produto_id, qtd) rows."""
-    schema = T.MapType(T.StringType(), T.MapType(T.StringType(), T.DecimalType(14, 4)))
-    docs = _documents(spark, path).select(F.explode(F.from_json("doc", schema)).alias("filial", "produtos"))
-    return docs.select(
-        F.col("filial").try_cast("bigint").alias("filial_id"), F.explode("produtos").alias("produto", "qtd")
-    ).select("filial_id", F.col("produto").try_cast("bigint").alias("produto_id"), "qtd")
+def read_stock_maps(parsed: DataFrame) -> DataFrame:
+    """Stock maps to one row per branch and product: ``filial_id``, ``produto_id``, ``qtd``."""
+    branches = parsed.select("arquivo", F.explode("by_filial").alias("filial", "produtos"))
+    return branches.select("arquivo", "filial", F.explode("produtos").alias("produto", "qtd")).select(
+        "arquivo",
+        F.col("filial").try_cast("bigint").alias("filial_id"),
+        F.col("produto").try_cast("bigint").alias("produto_id"),
+        F.col("qtd").try_cast("decimal(14,4)").alias("qtd"),
+    )
 
 
-def read_rate_maps(spark: SparkSession, path: str) -> DataFrame:
-    """``{uf: {aliq_icms_interna, aliq_fcp}}`` documents to one row per state."""
-    rates = T.StructType([
-        T.StructField("aliq_icms_interna", T.DecimalType(7, 4)), T.StructField("aliq_fcp", T.DecimalType(7, 4)),
-    ])
-    docs = _documents(spark, path).select(F.explode(F.from_json("doc", T.MapType(T.StringType(), rates))).alias("uf", "r"))
-    return docs.select(F.upper(F.trim("uf")).alias("uf"), "r.aliq_icms_interna", "r.aliq_fcp")
+def read_rate_maps(parsed: DataFrame) -> DataFrame:
+    """Rate maps to one row per state; a missing rate is 0."""
+    states = parsed.select("arquivo", F.explode("ufs").alias("uf", "r"))
+    rates = [F.coalesce(F.col(f"r.{c}").try_cast(RATE), F.lit(0).cast(RATE)).alias(c) for c in ("aliq_icms_interna", "aliq_fcp")]
+    return states.select("arquivo", F.upper(F.trim("uf")).alias("uf"), *rates)
