@@ -11,7 +11,7 @@ from notaflow.functions.text import is_blank, trim_all
 from notaflow.operators import invoices as inv
 from notaflow.operators import tax_rules
 from notaflow.operators.ordering import top_rows
-from notaflow.session import materialize
+from notaflow.session import materialize, new_work_dir
 from notaflow.sources.tables import read_table
 
 # Run date of the rule import: rules without a start date start on it.
@@ -100,7 +100,18 @@ def tax_rule_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_item_taxes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _taxed(spark, data_dir).select(*inv.TAX_COLUMNS)
+    """Taxes of every line, as written; the invoice totals are written beside them."""
+    out = new_work_dir(spark, "impostos")
+    write_invoice_taxes(spark, data_dir, out)
+    return spark.read.parquet(f"{out}/itens")
+
+
+def write_invoice_taxes(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Write the taxes of every line (``itens``) and the totals of every invoice (``totais``) under ``out``."""
+    charges = ["desconto", "frete", "seguro", "outras"]
+    taxed = materialize(_taxed(spark, data_dir).select(*inv.TAX_COLUMNS, *charges), "itens")
+    taxed.drop(*charges).write.parquet(f"{out}/itens")
+    inv.invoice_totals(taxed, _headers(spark, data_dir)).write.parquet(f"{out}/totais")
 
 
 def st_calculation(spark: SparkSession, data_dir: str) -> DataFrame:

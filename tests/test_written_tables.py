@@ -32,6 +32,15 @@ def test_cleaned_export_and_quarantine_add_up(spark, sf_small, tmp_path):
     assert counts["quarentena"] == sales.sales_quarantine(spark, sf_small).count() > 0
 
 
+def test_item_taxes_and_invoice_totals_are_written(spark, sf_small, tmp_path, monkeypatch):
+    monkeypatch.setattr(invoices, "new_work_dir", lambda *_: str(tmp_path / "taxes"))
+    items = invoices.invoice_item_taxes(spark, sf_small)
+    written = spark.read.parquet(f"{tmp_path}/taxes/itens")
+    assert items.columns == written.columns and items.count() == written.count() > 0
+    totals, expected = spark.read.parquet(f"{tmp_path}/taxes/totais"), invoices.invoice_totals(spark, sf_small)
+    assert totals.columns == expected.columns and sorted(totals.collect()) == sorted(expected.collect())
+
+
 def test_sales_jobs_read_only_the_columns_they_use(spark, sf_small):
     plan = sales.revenue_share_by_channel(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     for scan in re.findall(r"ReadSchema: struct<([^>]*)", plan):
