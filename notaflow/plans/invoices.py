@@ -48,7 +48,25 @@ def _priced_with_header(spark: SparkSession, data_dir: str, header_columns: list
 
 
 def invoice_header_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _headers(spark, data_dir)
+    """The current header table, as written.
+
+    Every invoice enters the table with its first receipt; all received headers
+    are then merged into the stored table.
+    """
+    out = new_work_dir(spark, "cabecalhos")
+    received = read_table(spark, data_dir, "nf_cabecalho")
+    entered = write_header_upsert(inv.first_receipt_headers(received), f"{out}/entrada")
+    return write_header_upsert(received, f"{out}/atual", entered)
+
+
+def write_header_upsert(received: DataFrame, out: str, current: DataFrame | None = None) -> DataFrame:
+    """Merge ``received`` headers into the ``current`` table, write the result to ``out`` and read it back.
+
+    Without ``current`` the table starts empty. The next run passes the table
+    that the last one returned; headers that it has already change nothing.
+    """
+    inv.merge_headers(current, received).write.parquet(out)
+    return received.sparkSession.read.parquet(out)
 
 
 def header_first_receipt(spark: SparkSession, data_dir: str) -> DataFrame:

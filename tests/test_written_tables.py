@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from notaflow.operators import invoices as inv
 from notaflow.operators.catalog import search_codes
 from notaflow.operators.sales import filter_selection
 from notaflow.plans import catalog, invoices, movements, payroll, sales
@@ -41,6 +42,19 @@ def test_item_taxes_and_invoice_totals_are_written(spark, sf_small, tmp_path, mo
     assert totals.columns == expected.columns and sorted(totals.collect()) == sorted(expected.collect())
 
 
+def test_received_headers_are_merged_into_the_stored_table(spark, sf_small, tmp_path):
+    received = spark.read.parquet(f"{sf_small}/nf_cabecalho.parquet")
+    newest = invoices.invoice_header_upsert(spark, sf_small)
+    even = invoices.write_header_upsert(received.where("id % 2 = 0"), f"{tmp_path}/1")
+    both = invoices.write_header_upsert(received.where("id % 2 = 1"), f"{tmp_path}/2", even)
+    older = invoices.write_header_upsert(inv.first_receipt_headers(received), f"{tmp_path}/3", both)
+    again = invoices.write_header_upsert(received, f"{tmp_path}/4", older)
+    assert 0 < even.count() < both.count()
+    assert sorted(map(str, both.collect())) == sorted(map(str, older.collect())) == sorted(map(str, again.collect()))
+    assert sorted(map(str, again.collect())) == sorted(map(str, newest.collect()))
+    assert not any("nf_cabecalho" in file for file in newest.inputFiles()), "the table is read back as written"
+
+
 def test_sales_jobs_read_only_the_columns_they_use(spark, sf_small):
     plan = sales.revenue_share_by_channel(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     for scan in re.findall(r"ReadSchema: struct<([^>]*)", plan):
