@@ -1,12 +1,13 @@
-"""Removal of passages that repeat across documents, by content-defined chunks of lines.
-
-Lines are hashed, and only lines that occur more than once, byte for byte, can
-be part of a repeated passage. Runs of such lines are cut into chunks where
-the content says so: where the set of documents that share the lines changes,
-and where a rolling hash over the last line hashes hits a fixed pattern. The
-same passage is therefore cut alike in every document, whatever stands before
-it. The first occurrence of a chunk stays; later ones are removed when enough
-words in a row are repeated.
+"""Removal of passages that repeat across documents, by windows of lines.
+
+From every line, the shortest run of lines with enough words is looked up, once
+forwards and once backwards. Where such a window ends follows from its own
+lines, so a passage has the same windows in every document, whatever stands
+around it or was changed in it elsewhere. Two documents share a passage that is
+long enough exactly where they share windows. Only lines that occur more than
+once, byte for byte, are looked at; windows are compared by a 128-bit
+fingerprint. The first occurrence of a window stays, and the lines of later
+ones are removed.
 """
 
 from __future__ import annotations
@@ -17,9 +18,6 @@ from pyspark.sql import functions as F
 from notaflow.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Line hashes under the rolling hash, and the bits of it that must be zero at a cut (one cut in 16 lines).
-ROLLING_LINES = 3
-CUT_BITS = 15
 
 
 def _row_key() -> Column:
@@ -38,57 +36,73 @@ def _lines(docs: DataFrame) -> DataFrame:
     return spread.select("doc_id", "row", "place", "l.line", "l.words", F.xxhash64("l.bytes").alias("hash"), "l.bytes")
 
 
-def _rotated(value: Column, by: int) -> Column:
-    return F.shiftleft(value, by).bitwiseOR(F.shiftrightunsigned(value, 64 - by))
+def _rotated(value: Column, by: Column) -> Column:
+    """``value`` with its bits turned left; shifts look at the last six bits of ``by`` only."""
+    return F.call_function("shiftleft", value, by).bitwiseOR(F.call_function("shiftrightunsigned", value, -by))
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Chunks of repeated lines: ``doc_id``, ``row``, first and last ``place`` and ``line``, ``words``, line ``hashes``."""
+def repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
+    """Shortest runs of repeated lines with ``min_words`` words, from every line forwards and backwards.
+
+    Returns ``doc_id``, ``row``, a fingerprint of the lines (``low``, ``high``),
+    ``first_line``, ``last_line``, and ``begin`` and ``end`` in words.
+    """
     lines = _lines(docs)
-    where = F.pmod(F.xxhash64("row"), F.lit(1 << 31))
     # Equal smallest and largest bytes mean that every line with this hash is the same.
-    shared = lines.groupBy("hash").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(where).alias("documents"), F.min("bytes").alias("low"), F.max("bytes").alias("high")
-    )
+    shared = lines.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("bytes").alias("low"), F.max("bytes").alias("high"))
     # Stored, so that the join deals both sides anew and can split a line that very many documents have.
-    shared = materialize(shared.where("n > 1 and low = high").select("hash", F.xxhash64("n", "documents").alias("sharers")), "lines")
+    shared = materialize(shared.where("n > 1 and low = high").select("hash"), "lines")
     repeated = lines.drop("bytes").join(shared, "hash")
-    in_order = Window.partitionBy("doc_id", "row").orderBy("place")
+    document = Window.partitionBy("doc_id", "row")
+    in_order = document.orderBy("place")
     # An exactly repeated row brings each line twice.
-    once = repeated.withColumn("again", F.lag("place").over(in_order) == F.col("place")).where("again is null or not again")
-    starts = (F.lag("place").over(in_order) == F.col("place") - 1) & (F.lag("sharers").over(in_order) == F.col("sharers"))
-    runs = once.withColumn("new_run", F.when(starts, 0).otherwise(1)).withColumn("run", F.sum("new_run").over(in_order))
-    rolling = F.col("hash")
-    for back in range(1, ROLLING_LINES):
-        earlier = F.when(F.lag("run", back).over(in_order) == F.col("run"), F.lag("hash", back).over(in_order))
-        rolling = rolling.bitwiseXOR(_rotated(F.coalesce(earlier, F.lit(0).cast("long")), back))
-    cut = runs.withColumn("cut", (rolling.bitwiseAND(CUT_BITS) == 0).cast("int"))
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    chunked = cut.withColumn("chunk", F.col("run") + F.coalesce(F.sum("cut").over(before), F.lit(0)))
-    return chunked.groupBy("doc_id", "row", "chunk").agg(
-        F.min("place").alias("first_place"),
-        F.max("place").alias("last_place"),
-        F.min("line").alias("first_line"),
-        F.max("line").alias("last_line"),
-        F.sum("words").alias("words"),
-        F.transform(F.array_sort(F.collect_list(F.struct("place", "hash"))), lambda x: x.hash).alias("hashes"),
+    once = repeated.withColumn("earlier", F.lag("place").over(in_order)).where("earlier is null or earlier < place")
+    # Where other lines lie between, the word count jumps so far that no window reaches across.
+    step = F.col("words") + F.when(F.col("earlier") == F.col("place") - 1, 0).otherwise(min_words)
+    counted = once.withColumn("end", F.sum(step).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    counted = counted.withColumns({
+        "begin": F.col("end") - F.col("words"),
+        "low": _rotated(F.col("hash"), F.col("place")),
+        "high": _rotated(F.xxhash64("hash"), F.col("place")),
+    })
+
+    def window(lines_in_it: Window) -> Column:
+        """The lines' hashes, each turned by its place in the window, and where the window lies."""
+        over = {c: how(c).over(lines_in_it) for c, how in {"low": F.bit_xor, "high": F.bit_xor, "begin": F.min, "end": F.max}.items()}
+        first, last = F.min("line").over(lines_in_it), F.max("line").over(lines_in_it)
+        return F.struct(
+            *[c.alias(name) for name, c in over.items()], F.min("place").over(lines_in_it).alias("place"),
+            first.alias("first_line"), last.alias("last_line"),
+        )
+
+    found = counted.select(
+        "doc_id", "row", F.col("begin").alias("last_begin"),
+        window(document.orderBy("begin").rangeBetween(0, min_words - 1)).alias("forwards"),
+        window(document.orderBy("end").rangeBetween(1 - min_words, 0)).alias("backwards"),
     )
+    # A window that is long enough without its last line is no forward one.
+    long_enough = F.col("forwards.end") - F.col("forwards.begin") >= min_words
+    other = F.col("last_begin") - F.col("backwards.begin") >= min_words
+    both = F.array_compact(F.array(F.when(long_enough, F.col("forwards")), F.when(other, F.col("backwards"))))
+    spread = found.select("doc_id", "row", F.explode(both).alias("w"))
+    prints = [_rotated(F.col(f"w.{c}"), -F.col("w.place")).alias(c) for c in ("low", "high")]
+    return spread.select("doc_id", "row", *prints, "w.first_line", "w.last_line", "w.begin", "w.end")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Line ranges to remove: ``doc_id``, ``row`` and ``cuts`` (sorted ``first_line``, ``last_line``), with their ``words``."""
-    chunks = materialize(repeated_chunks(docs), "chunks")
-    place = F.struct("doc_id", "row", "first_place")
-    first = materialize(chunks.groupBy("hashes").agg(F.min(place).alias("kept")), "first-chunks")
-    later = chunks.join(first, "hashes").where(place != F.col("kept")).drop("hashes", "kept")
-    in_order = Window.partitionBy("doc_id", "row").orderBy("first_place")
-    apart = F.when(F.lag("last_place").over(in_order) == F.col("first_place") - 1, 0).otherwise(1)
+    windows = materialize(repeated_windows(docs, min_words), "windows")
+    place = F.struct("doc_id", "row", "begin")
+    first = windows.groupBy("low", "high").agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    first = materialize(first.drop("n"), "first-windows")
+    later = windows.join(first, ["low", "high"]).where(place != F.col("kept")).drop("low", "high", "kept")
+    in_order = Window.partitionBy("doc_id", "row").orderBy("begin", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     passages = (
-        later.withColumn("apart", apart)
+        later.withColumn("apart", F.when(F.col("begin") <= reached, 0).otherwise(1))
         .withColumn("passage", F.sum("apart").over(in_order))
         .groupBy("doc_id", "row", "passage")
-        .agg(F.min("first_line").alias("first_line"), F.max("last_line").alias("last_line"), F.sum("words").alias("words"))
-        .where(F.col("words") >= min_words)
+        .agg(F.min("first_line").alias("first_line"), F.max("last_line").alias("last_line"), (F.max("end") - F.min("begin")).alias("words"))
     )
     return passages.groupBy("doc_id", "row").agg(
         F.array_sort(F.collect_list(F.struct("first_line", "last_line"))).alias("cuts"), F.sum("words").alias("removed_words")
@@ -112,8 +126,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Return ``docs`` with repeated passages of at least ``min_words`` words cut from ``text``.
 
     Adds ``removed_words`` and ``removed_lines`` (the ranges of line numbers,
-    from 0). Of each repeated chunk the occurrence in the smallest ``doc_id``
-    stays. No row is dropped: a whole copy is left with an empty text. Null and
+    from 0). Of each repeated window the occurrence in the smallest ``doc_id``
+    stays, and so does the first occurrence of every line. No row is dropped: a whole copy is left with an empty text. Null and
     empty texts and rows without ``doc_id`` come back as they are, and exactly
     repeated rows are cut alike. Lines without words end no passage and go
     with the lines around them. Other columns pass through; columns of ``docs``

@@ -92,6 +92,32 @@ def test_repeated_passage_stays_once_wherever_it_stands(spark):
     assert all(found[i]["text"] == texts[i] for i in range(40, 80)), "a short common line is no passage"
 
 
+def test_exactly_the_lines_of_repeated_passages_are_cut(spark):
+    """Against all pairs of places, on texts of few different lines, copied with lines inserted and left out."""
+    rng = random.Random(4)
+    common = [words(rng, n) for n in (1, 2, 3, 8, 12, 20, 55)]
+    lines = [[rng.choice(common) for _ in range(rng.randint(3, 12))] for _ in range(12)]
+    passage = [words(rng, 12) for _ in range(12)]
+    lines += [passage, [*passage[:6], words(rng, 5), *passage[6:]], [*passage[:4], *passage[5:]], [words(rng, 60), "tail"]]
+    lines += [[*lines[-1], "other end"], [line for pair in zip(passage, common) for line in pair]]
+    found = remove_repeated_passages(spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(lines)], "doc_id long, text string"))
+    places = [(d, i) for d, text in enumerate(lines) for i in range(len(text))]
+    cut = set()
+    for d, i in places:
+        for e, k in (p for p in places if p < (d, i)):
+            n = 0
+            while i + n < len(lines[d]) and k + n < len(lines[e]) and lines[d][i + n] == lines[e][k + n]:
+                n += 1
+            if sum(len(line.split()) for line in lines[d][i : i + n]) >= 50:
+                cut |= {(d, i + m) for m in range(n)}
+    rows = found.collect()
+    assert {(r["doc_id"], i) for r in rows for c in r["removed_lines"] for i in range(c["first_line"], c["last_line"] + 1)} == cut
+    assert {r["doc_id"]: r["removed_words"] for r in rows} == {
+        d: sum(len(line.split()) for i, line in enumerate(text) if (d, i) in cut) for d, text in enumerate(lines)
+    }
+    assert all((13, i) in cut for i in range(13) if i != 6) and (13, 6) not in cut
+
+
 def test_passages_of_odd_rows(docs, spark):
     found = remove_repeated_passages(docs)
     assert found.count() == docs.count()
