@@ -118,6 +118,14 @@ def test_exactly_the_lines_of_repeated_passages_are_cut(spark):
     assert all((13, i) in cut for i in range(13) if i != 6) and (13, 6) not in cut
 
 
+def test_common_lines_in_an_order_of_their_own_stay(spark):
+    rng = random.Random(6)
+    common = [words(rng, 15) for _ in range(6)]
+    texts = [*[f"{line}\n{words(rng, 9)}" for line in common], "\n".join(common)]
+    found = remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == dict(enumerate(texts))
+
+
 def test_passages_of_odd_rows(docs, spark):
     found = remove_repeated_passages(docs)
     assert found.count() == docs.count()
