@@ -1,7 +1,8 @@
 """Secrets in documents: a wide search, and a random forest that removes false positives.
 
-Every long run of key-like characters with a digit in it is a candidate. Most
-are harmless: checksums, versions, account numbers, paths. A forest trained on
+Candidates are all long runs of key-like characters, and whatever is assigned
+to a name such as ``password`` or ``api_key``, however short it is. Most are
+harmless: checksums, versions, account numbers, paths, placeholders. A forest trained on
 findings that people have labelled tells them apart by length, by how the
 characters change, by how much of the run is made of ordinary words, and by the
 document's path and the words next to it.
@@ -19,10 +20,18 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.\-]{16,}")
+LONG_RUN = re.compile(r"[A-Za-z0-9+/_.\-]{16,}={0,2}")
+#: A key-like name, an equals sign or colon, and the value: in quotes, or up to white space or the next ``&name=``.
+ASSIGNED = re.compile(
+    r"""(?:passw|passphrase|pwd|secret|token|key|credential|auth)[\w.\-]{0,64}["'`\]]{0,2}[ \t]{0,8}(?::=|=>|=|:)[ \t]{0,8}"""
+    r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|["'`]?((?:(?!&[\w.\-]{1,64}=)[^\s"'`])(?:(?!&[\w.\-]{1,64}=)\S)*))""",
+    re.IGNORECASE,
+)
+#: What ends a statement or bracket after a value without quotes.
+CLOSING = ";,)]}\"'`"
 WORDS_IN_RUN = re.compile(r"[a-z]{4,}")
 #: Parts of a path that speak for harmless findings.
 HARMLESS_PATHS = ("test", "example", "sample", "fixture", "doc", "lock", "vendor")
@@ -33,8 +42,32 @@ NEIGHBOURHOOD = 40
 
 
 def candidates(text: str | None) -> list[tuple[int, int]]:
-    """Start and length of every run that could be a secret, in code points."""
-    return [(m.start(), len(m[0])) for m in CANDIDATE.finditer(text or "") if any(c.isdigit() for c in m[0])]
+    """Start and length of everything that could be a secret, in code points and in order.
+
+    A long run inside an assigned value is part of that candidate.
+    """
+    found = []
+    for m in ASSIGNED.finditer(text or ""):
+        value = m[m.lastindex]
+        found.append((m.start(m.lastindex), len(value.rstrip(CLOSING) or value) if m.lastindex == 3 else len(value)))
+    assigned = iter([*found, (len(text or ""), 0)])
+    start, length = next(assigned)
+    for m in LONG_RUN.finditer(text or ""):
+        while start + length <= m.start() and length:
+            start, length = next(assigned)
+        if not (start <= m.start() and m.end() <= start + length) and any(c.isalnum() for c in m[0]):
+            found.append((m.start(), len(m[0])))
+    return sorted(found)
+
+
+def candidates_of(text: str) -> Column:
+    """``candidates`` of a text column: an array of ``start`` and ``length``."""
+
+    @F.pandas_udf("array<struct<start:long,length:long>>")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([[{"start": a, "length": n} for a, n in candidates(t)] for t in texts], dtype=object)
+
+    return found(text)
 
 
 def _kind(character: str) -> str:

@@ -8,7 +8,7 @@ import pytest
 from notaflow.llm.language import codewords, decode, identify_languages, train_languages
 from notaflow.llm.quality import fit_quality, score_quality
 from notaflow.llm.quality_rules import apply_rules, text_statistics
-from notaflow.llm.secret_scan import scan, train_filter
+from notaflow.llm.secret_scan import candidates, scan, train_filter
 from notaflow.llm.toxicity import fit_severity, grade_toxicity
 
 ENDINGS = {"aa": "ing ed tion ness", "bb": "ou eau eux ment", "cc": "ung keit lich sch"}
@@ -99,6 +99,17 @@ def test_rules_mark_poor_documents_and_leave_good_ones(spark):
     assert unlabelled.where("not base_failed and not kept").isEmpty()
 
 
+def test_every_assigned_value_and_long_run_is_a_candidate():
+    # All values are made up for the test.
+    for text, expected in [
+        ("password: hunter2", ["hunter2"]), ('"db_password": "a b!@#:c"', ["a b!@#:c"]), ("secret=Abc!def:ghi@jkl#mno;", ["Abc!def:ghi@jkl#mno"]),
+        ("x?api_key=short&token=other1", ["short", "other1"]), ("secret=" + "0a" * 20, ["0a" * 20]), ("see AbCdEfGhIjKlMnOpQrSt.", ["AbCdEfGhIjKlMnOpQrSt."]),
+        ("token = 'open", ["open"]), ("-" * 40, []), ("key: \n", []), (None, []), ("", []),
+        ("PWD=a1 " + "b2" * 10 + " key=c3", ["a1", "b2" * 10, "c3"]),
+    ]:
+        assert [text[a : a + n] for a, n in candidates(text)] == expected
+
+
 def test_secrets_are_told_from_lookalikes(spark):
     """All keys and checksums here are random and made up for the test."""
     rng = random.Random(6)
