@@ -18,6 +18,7 @@ from notaflow.functions.codes import gtin_valid, normalize_code, strip_float_suf
 from notaflow.functions.numbers import MONEY, number_text_missing, parse_stripped_number, strip_number_text
 from notaflow.functions.text import digits_only, is_blank, trim_all
 from notaflow.operators.ordering import range_bounds, range_index, ranked_running_total
+from notaflow.session import materialize
 
 # Words read as true in an import's active column (any case).
 TRUE_WORDS = ("1", "true", "t", "sim", "s", "yes", "y")
@@ -283,7 +284,8 @@ def _decide_import(catalog: DataFrame, batch: DataFrame) -> tuple[DataFrame, Dat
     outcome = F.when(F.col("__key").isNull(), F.lit("invalid")).when(
         F.col("__c").isNull() & (F.col("linha") == F.col("__first")), F.lit("inserted")
     ).otherwise(F.lit("updated"))
-    decided = with_cat.withColumn("outcome", outcome)
+    # Outcomes, the new catalog and its ids all follow from these rows.
+    decided = materialize(with_cat.withColumn("outcome", outcome), "decididas")
     outcomes = rows.select("linha").join(decided.select("linha", "outcome", F.when(F.col("outcome") != "invalid", F.col("__key")).alias("sku")), "linha", "left").select(
         "linha", F.coalesce(F.col("outcome"), F.lit("invalid")).alias("outcome"), "sku"
     )
@@ -477,8 +479,7 @@ def search_codes(products: DataFrame, searches: list[dict[str, str]]) -> DataFra
 
     A search names codes by field (``codigo``: anywhere in the digits of the
     text fields strung together); all of them must match. Fields compare
-    digits only, SKUs trimmed and lower-cased. Positions are counted per
-    search, score and range of ids, so no search is ranked in one task.
+    digits only, SKUs trimmed and lower-cased.
     """
     def text(field: str) -> Column:
         return F.coalesce(F.col(field).cast("string"), F.lit(""))
@@ -493,14 +494,21 @@ def search_codes(products: DataFrame, searches: list[dict[str, str]]) -> DataFra
     # A sum with a NULL is NULL: one code that doesn't match rules the product out.
     scores = [sum((points(f, c) for f, c in search.items()), F.lit(0)) for search in searches]
     hits = products.select("id", F.posexplode(F.array(*scores)).alias("busca", "score")).filter("score IS NOT NULL")
+    ranked = ranked_hits(hits, "busca")
+    return ranked.select((F.col("busca") + 1).alias("busca"), "posicao", "id", "score")
+
+
+def ranked_hits(hits: DataFrame, search: str) -> DataFrame:
+    """Add ``posicao``, by score and then id, to the products (``id``, ``score``) that each ``search`` has found.
+
+    Positions are counted per search, score and range of ids, so no search is ranked in one task.
+    """
     hits = hits.withColumn("faixa", F.floor(F.col("id") / IDS_PER_RANGE))
-    group = ["busca", "score", "faixa"]
-    earlier = Window.partitionBy("busca").orderBy(F.desc("score"), "faixa").rowsBetween(Window.unboundedPreceding, -1)
+    group = [search, "score", "faixa"]
+    earlier = Window.partitionBy(search).orderBy(F.desc("score"), "faixa").rowsBetween(Window.unboundedPreceding, -1)
     before = hits.groupBy(*group).count().select(*group, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("antes"))
     place = F.row_number().over(Window.partitionBy(*group).orderBy("id"))
-    return hits.join(before, group).select(
-        (F.col("busca") + 1).alias("busca"), (F.col("antes") + place).alias("posicao"), "id", "score"
-    )
+    return hits.join(before, group).withColumn("posicao", F.col("antes") + place).drop("faixa", "antes")
 
 
 def registration_errors(people: DataFrame, products: DataFrame) -> DataFrame:

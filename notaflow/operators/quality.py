@@ -185,10 +185,13 @@ def apply_state_corrections(people: DataFrame, audit: DataFrame) -> DataFrame:
     return people.join(c, "id", "left").withColumn("uf", F.coalesce(F.col("__uf"), F.col("uf"))).drop("__uf")
 
 
-def audit_counts(people: DataFrame, audit: DataFrame) -> dict[str, int]:
-    checked = people.filter(F.coalesce(F.col("ativo"), F.lit(False))).count()
-    fixed = audit.filter("corrigido").count()
-    return {"verificados": checked, "corrigidos": fixed}
+def audit_counts(people: DataFrame, audit: DataFrame) -> DataFrame:
+    """One row: active people whose state was checked (``verificados``), and those corrected (``corrigidos``)."""
+    checked = people.where("ativo").select(F.lit(1).alias("v"), F.lit(0).alias("c"))
+    fixed = audit.where("corrigido").select(F.lit(0), F.lit(1))
+    return checked.union(fixed).agg(
+        F.coalesce(F.sum("v"), F.lit(0)).alias("verificados"), F.coalesce(F.sum("c"), F.lit(0)).alias("corrigidos")
+    )
 
 
 def clean_person_domains(people: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from notaflow.functions.text import trim_all
 from notaflow.operators import catalog as cat
+from notaflow.operators.catalog_search import search_for_batch
 from notaflow.session import materialize, new_work_dir
 from notaflow.sources.tables import read_table
 
@@ -53,7 +54,7 @@ def sku_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_bulk_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcome of every import row; the new catalog is written beside the outcomes."""
+    """Outcome of every import row; the new catalog and the counts are written beside the outcomes."""
     out = new_work_dir(spark, "importacao")
     write_catalog_import(spark, data_dir, out)
     return spark.read.parquet(f"{out}/resultados")
@@ -102,6 +103,11 @@ def catalog_code_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.search_codes(_products(spark, data_dir), CODE_SEARCHES)
 
 
+def catalog_batch_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that each row of the import batch may duplicate or replace, best first."""
+    return search_for_batch(_products(spark, data_dir), _batch(spark, data_dir))
+
+
 def registration_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppliers and products with the first registration rule that each breaks."""
     return cat.registration_errors(read_table(spark, data_dir, "pessoas"), _products(spark, data_dir))
@@ -121,7 +127,8 @@ def write_catalog_import(spark: SparkSession, data_dir: str, out_dir: str) -> di
     outcomes, new_catalog = cat.import_catalog(_products(spark, data_dir), _batch(spark, data_dir), RUN_TIMESTAMP)
     outcomes.write.mode("overwrite").parquet(f"{out}/resultados")
     new_catalog.write.mode("overwrite").parquet(f"{out}/catalogo")
-    counts = cat.import_counts(spark.read.parquet(f"{out}/resultados")).collect()[0].asDict()
+    cat.import_counts(spark.read.parquet(f"{out}/resultados")).write.mode("overwrite").parquet(f"{out}/contagem")
+    counts = spark.read.parquet(f"{out}/contagem").first().asDict()
     if counts["inserted"] + counts["updated"] + counts["invalid"] != counts["rows"]:
         raise RuntimeError(f"import outcomes do not add up: {counts}")
     return counts
@@ -142,6 +149,3 @@ def write_delete_cascade(spark: SparkSession, data_dir: str, out_dir: str) -> Da
     products.write.mode("overwrite").parquet(f"{out}/produtos")
     movements.write.mode("overwrite").parquet(f"{out}/movimentos")
     return report
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("dt", "F", "DataFrame", "SparkSession", "cat", "read_table", "trim_all")]

@@ -334,3 +334,30 @@ FROM produtos
 WHERE NOT {_blank('descricao')} AND NOT {_blank('categoria')} AND trim(tipo) IN ('Bem', 'Serviço')
   AND CASE WHEN {_blank('ncm')} THEN trim(tipo) <> 'Bem' ELSE regexp_full_match(trim(ncm), '[0-9]{{8}}') END
 """
+
+CATALOG_BATCH_SEARCH_SQL = rf"""
+WITH lote AS (
+  SELECT linha, nullif(lower(trim(sku)), '') AS sku, nullif(lower(trim(marca)), '') AS marca,
+         list_filter(string_split_regex(lower(trim(coalesce(descricao, ''))), '\s+'), lambda w: w <> '') AS termos
+  FROM produtos_lote
+), buscas AS (
+  SELECT linha, 'sku' AS busca, sku, NULL AS marca, CAST([] AS VARCHAR[]) AS termos FROM lote WHERE sku IS NOT NULL
+  UNION ALL SELECT linha, 'texto', NULL, NULL, termos FROM lote WHERE len(termos) > 0
+  UNION ALL SELECT linha, 'marca', NULL, marca, termos[1:1] FROM lote WHERE marca IS NOT NULL AND len(termos) > 0
+), p AS (
+  SELECT id, lower(trim(sku)) AS p_sku, lower(trim(marca)) AS p_marca, {_TERM_TEXT} AS texto,
+         regexp_replace({_TERM_TEXT}, '[^0-9]', '', 'g') AS digitos
+  FROM produtos
+), pontos AS (
+  SELECT linha, busca, id,
+    CASE WHEN sku IS NULL THEN 0 WHEN p_sku = sku THEN 80 WHEN starts_with(p_sku, sku) THEN 55 WHEN contains(p_sku, sku) THEN 35 END
+    + CASE WHEN marca IS NULL THEN 0 WHEN p_marca = marca THEN 60 WHEN starts_with(p_marca, marca) THEN 55 WHEN contains(p_marca, marca) THEN 35 END
+    + coalesce(list_sum(list_transform(termos, lambda t: CASE
+        WHEN length(regexp_replace(t, '[^0-9]', '', 'g')) >= 6
+        THEN CASE WHEN contains(digitos, regexp_replace(t, '[^0-9]', '', 'g')) THEN 25 ELSE -100000 END
+        WHEN contains(texto, t) THEN 12 ELSE -100000 END)), 0) AS score
+  FROM buscas, p
+)
+SELECT linha, busca, id, row_number() OVER (PARTITION BY linha, busca ORDER BY score DESC, id) AS posicao, CAST(score AS INTEGER) AS score
+FROM pontos WHERE score > 0
+"""

@@ -41,9 +41,10 @@ def invoice_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Corrections of state codes; the corrected people table is written too."""
-    write_state_audit(spark, data_dir, new_work_dir(spark, "pessoas"))
-    return q.audit_states(read_table(spark, data_dir, "pessoas"))
+    """Corrections of state codes, as written; the corrected people table and the counts are written too."""
+    out = new_work_dir(spark, "pessoas")
+    write_state_audit(spark, data_dir, out)
+    return spark.read.parquet(f"{out}/correcoes")
 
 
 def person_domain_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +56,10 @@ def date_column_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_state_audit(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
-    """Write the corrected people table and return the checked and fixed counts."""
-    people = read_table(spark, data_dir, "pessoas")
-    audit = q.audit_states(people)
-    q.apply_state_corrections(people, audit).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/pessoas")
-    return q.audit_counts(people, audit)
+    """Write the corrections, the corrected people and the checked and fixed counts; return the counts."""
+    out, people = out_dir.rstrip("/"), read_table(spark, data_dir, "pessoas")
+    q.audit_states(people).write.mode("overwrite").parquet(f"{out}/correcoes")
+    audit = spark.read.parquet(f"{out}/correcoes")
+    q.apply_state_corrections(people, audit).write.mode("overwrite").parquet(f"{out}/pessoas")
+    q.audit_counts(people, audit).write.mode("overwrite").parquet(f"{out}/contagem")
+    return spark.read.parquet(f"{out}/contagem").first().asDict()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from notaflow.operators import sales as ops
 from notaflow.session import new_work_dir
 from notaflow.sources.delimited import BRAZILIAN, ISO, read_exchange, write_exchange
-from notaflow.sources.sales_export import CLEAN_COLUMNS, clean_sales, read_sales_parquet, write_clean_sales
+from notaflow.sources.sales_export import clean_sales, read_sales_parquet, write_clean_sales, written_sales
 
 
 def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def sales_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned sales table, as written; rejected rows are written beside it."""
     out = new_work_dir(spark, "vendas")
     write_clean_sales(read_sales_parquet(spark, f"{data_dir.rstrip('/')}/vendas_planas.parquet"), out)
-    return spark.read.parquet(out).where("cast(aceita as boolean)").select(*CLEAN_COLUMNS)
+    return written_sales(spark, out)
 
 
 EXCHANGED_COLUMNS = (

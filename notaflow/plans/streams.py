@@ -13,15 +13,23 @@ from notaflow.session import new_work_dir
 from notaflow.streaming import jobs
 
 
+def _only(data_dir: str, table: str) -> str:
+    """A pattern that only the table's own path matches, be it one file or a folder of part files.
+
+    Streams read folders and patterns, but no path of a single file.
+    """
+    return f"{data_dir.rstrip('/')}/{{{table}.parquet}}"
+
+
 def sales_stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "vendas-diarias")
-    jobs.start_sales_daily_revenue(spark, data_dir, out, pattern="vendas_planas.parquet").awaitTermination()
+    jobs.start_sales_daily_revenue(spark, _only(data_dir, "vendas_planas"), out).awaitTermination()
     return jobs.sales_daily_revenue(spark, out)
 
 
 def invoice_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "cabecalhos")
-    jobs.start_header_upsert(spark, data_dir, out, pattern="nf_cabecalho.parquet").awaitTermination()
+    jobs.start_header_upsert(spark, _only(data_dir, "nf_cabecalho"), out).awaitTermination()
     return jobs.current_header_table(spark, out).select(
         "id", "status", "tipo_operacao", "uf_origem", "uf_destino", "recebido_em"
     )
@@ -29,5 +37,5 @@ def invoice_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movement_stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "movimentos-diarios")
-    jobs.start_movement_volume(spark, data_dir, out, pattern="movimentos.parquet").awaitTermination()
+    jobs.start_movement_volume(spark, _only(data_dir, "movimentos"), out).awaitTermination()
     return jobs.movement_volume(spark, out)

@@ -142,6 +142,17 @@ def quarantined_sales(raw: DataFrame) -> DataFrame:
     return _parsed_once(raw).filter(F.col("motivo").isNotNull()).select("linha", "motivo")
 
 
+def _written(spark: SparkSession, out_dir: str, parsed: DataFrame) -> DataFrame:
+    """The rows in ``out_dir``; a table without rows has no files to take the columns from."""
+    return spark.read.schema(parsed.schema).parquet(out_dir)
+
+
+def written_sales(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The cleaned table that ``write_clean_sales`` wrote to ``out_dir``."""
+    parsed = parse_sales(spark.createDataFrame([], RAW_SCHEMA)).withColumn("aceita", F.lit(True))
+    return _written(spark, out_dir, parsed).where("aceita").select(*CLEAN_COLUMNS)
+
+
 def write_clean_sales(raw: DataFrame, out_dir: str, mode: str = "overwrite") -> dict[str, int]:
     """Write the cleaned table and the quarantine; return the row counts.
 
@@ -152,8 +163,8 @@ def write_clean_sales(raw: DataFrame, out_dir: str, mode: str = "overwrite") ->
     """
     parsed = parse_sales(raw).withColumn("aceita", F.col("motivo").isNull())
     parsed.write.mode(mode).partitionBy("aceita").parquet(out_dir)
-    counts = raw.sparkSession.read.parquet(out_dir).groupBy(F.col("aceita").cast("boolean").alias("aceita")).count().collect()
-    by_outcome = {bool(r["aceita"]): int(r["count"]) for r in counts}
+    counts = _written(raw.sparkSession, out_dir, parsed).groupBy("aceita").count().collect()
+    by_outcome = {r["aceita"]: r["count"] for r in counts}
     result = {"aceitas": by_outcome.get(True, 0), "quarentena": by_outcome.get(False, 0)}
     result["entrada"] = raw.count()
     if result["aceitas"] + result["quarentena"] != result["entrada"]:

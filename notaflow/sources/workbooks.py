@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
+#: What broken, encrypted or unusual files raise; each costs only itself.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, LookupError, ValueError, RuntimeError, ElementTree.ParseError)
+
 
 def _column_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
     n = 0
-    for ch in letters:
+    for ch in ref.rstrip("0123456789"):
         n = n * 26 + (ord(ch) - 64)
     return n - 1
 
@@ -35,8 +37,8 @@ def _column_index(ref: str) -> int:
 def _sheet_path(book: zipfile.ZipFile, sheet: int | str) -> str:
     workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
     sheets = workbook.findall("m:sheets/m:sheet", _NS)
-    chosen = sheets[sheet] if isinstance(sheet, int) else next(s for s in sheets if s.get("name") == sheet)
-    rel_id = chosen.get(_REL_NS)
+    chosen = sheets[sheet : sheet + 1] if isinstance(sheet, int) else [s for s in sheets if s.get("name") == sheet]
+    rel_id = chosen[0].get(_REL_NS) if chosen else None
     rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
     for rel in rels:
         if rel.get("Id") == rel_id:
@@ -46,17 +48,22 @@ def _sheet_path(book: zipfile.ZipFile, sheet: int | str) -> str:
 
 
 def workbook_cells(content: bytes, sheet: int | str = 0) -> Iterator[tuple[int, int, str]]:
-    """(row, column, text) of every non-empty cell of one sheet (0-based row and column)."""
+    """(row, column, text) of every non-empty cell of one sheet (0-based row and column).
+
+    Rows and cells may leave out their references; they then follow the one before.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in book.namelist():
             root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
             shared = ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
         root = ElementTree.fromstring(book.read(_sheet_path(book, sheet)))
-        for r_index, row in enumerate(root.iter(f"{{{_NS['m']}}}row")):
-            r = int(row.get("r", r_index + 1)) - 1
+        r = -1
+        for row in root.iter(f"{{{_NS['m']}}}row"):
+            r, column = int(row.get("r", r + 2)) - 1, -1
             for cell in row.findall("m:c", _NS):
                 kind = cell.get("t")
+                column = _column_index(cell.get("r")) if cell.get("r") else column + 1
                 if kind == "inlineStr":
                     text = "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
                 else:
@@ -64,7 +71,7 @@ def workbook_cells(content: bytes, sheet: int | str = 0) -> Iterator[tuple[int,
                     if v is None or v.text is None:
                         continue
                     text = shared[int(v.text)] if kind == "s" else v.text
-                yield r, _column_index(cell.get("r")), text
+                yield r, column, text
 
 
 def header_name(text: str) -> str:
@@ -94,7 +101,7 @@ def _rows_of_files(aliases: dict[str, tuple[str, ...]], sheet: int | str):
             for name, content in zip(batch["arquivo"], batch["conteudo"]):
                 try:
                     yield rows_of(name, bytes(content))
-                except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ElementTree.ParseError) as error:
+                except UNREADABLE as error:
                     empty = dict.fromkeys(["linha", "colunas", *aliases])
                     yield pd.DataFrame([{"arquivo": name, **empty, "erro": f"{type(error).__name__}: {error}"}])
     return run

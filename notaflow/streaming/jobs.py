@@ -35,13 +35,11 @@ SUM20 = "decimal(18,2)"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None, max_files: int | None) -> DataFrame:
+def _file_stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(source)
 
 
 def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -54,6 +52,16 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def _batches(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """What all batches have written to ``path`` so far, which may be nothing."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _use_rocksdb(spark: SparkSession) -> None:
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
@@ -61,13 +69,15 @@ def _use_rocksdb(spark: SparkSession) -> None:
 
 # --- sales export: running daily revenue ---------------------------------------------------
 
+REVENUE_SCHEMA = "dia date, bruta decimal(28,2), liquida decimal(28,2), linhas bigint"
+
 def start_sales_daily_revenue(
-    spark: SparkSession, source: str, out_dir: str, pattern: str | None = None, max_files: int | None = None,
+    spark: SparkSession, source: str, out_dir: str, max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Parse each batch of the export; write quarantined rows and per-day partial sums."""
     out = out_dir.rstrip("/")
-    raw = _file_stream(spark, source, RAW_SCHEMA, pattern, max_files)
+    raw = _file_stream(spark, source, RAW_SCHEMA, max_files)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_sales(batch).persist()
@@ -89,7 +99,7 @@ def start_sales_daily_revenue(
 
 def sales_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current result: the per-batch partial sums added up per day."""
-    partials = spark.read.parquet(f"{out_dir.rstrip('/')}/parciais")
+    partials = _batches(spark, f"{out_dir.rstrip('/')}/parciais", REVENUE_SCHEMA)
     return partials.groupBy("dia").agg(
         F.sum("bruta").cast(SUM20).alias("receita_bruta"),
         F.sum("liquida").cast(SUM20).alias("receita_liquida"),
@@ -120,7 +130,7 @@ HEADER_SCHEMA = T.StructType([
 
 
 def start_header_upsert(
-    spark: SparkSession, source: str, out_dir: str, pattern: str | None = None, max_files: int | None = None,
+    spark: SparkSession, source: str, out_dir: str, max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Write each batch's newest receipt per id into the batch's own partition.
@@ -132,7 +142,7 @@ def start_header_upsert(
     were cut into batches.
     """
     table = f"{out_dir.rstrip('/')}/cabecalhos"
-    raw = _file_stream(spark, source, HEADER_SCHEMA, pattern, max_files)
+    raw = _file_stream(spark, source, HEADER_SCHEMA, max_files)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         _write_batch_partition(current_headers(batch.select(*HEADER_COLUMNS)), table, batch_id)
@@ -144,14 +154,7 @@ def start_header_upsert(
 
 def current_header_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Newest receipt per id over every batch partition written so far."""
-    try:
-        batches = spark.read.parquet(f"{out_dir.rstrip('/')}/cabecalhos")
-    except AnalysisException as problem:
-        if problem.getCondition() != "PATH_NOT_FOUND":
-            raise
-        # No batch has been written yet.
-        batches = spark.createDataFrame([], HEADER_SCHEMA)
-    return merge_headers(None, batches)
+    return merge_headers(None, _batches(spark, f"{out_dir.rstrip('/')}/cabecalhos", HEADER_SCHEMA))
 
 
 # --- movements: daily volume per product ---------------------------------------------------
@@ -163,14 +166,17 @@ MOVEMENT_SCHEMA = T.StructType([
 ])
 
 
+VOLUME_SCHEMA = "product_id bigint, dia date, mov_type string, movimentos bigint, qty bigint"
+
+
 def start_movement_volume(
-    spark: SparkSession, source: str, out_dir: str, pattern: str | None = None, max_files: int | None = None,
+    spark: SparkSession, source: str, out_dir: str, max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Drop ids seen in any earlier batch, then write per-batch partial counts and sums."""
     _use_rocksdb(spark)
     out = out_dir.rstrip("/")
-    rows = _file_stream(spark, source, MOVEMENT_SCHEMA, pattern, max_files)
+    rows = _file_stream(spark, source, MOVEMENT_SCHEMA, max_files)
     unique = rows.dropDuplicates(["id"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -186,7 +192,7 @@ def start_movement_volume(
 
 
 def movement_volume(spark: SparkSession, out_dir: str) -> DataFrame:
-    partials = spark.read.parquet(f"{out_dir.rstrip('/')}/parciais")
+    partials = _batches(spark, f"{out_dir.rstrip('/')}/parciais", VOLUME_SCHEMA)
     return partials.groupBy("product_id", "dia", "mov_type").agg(
         F.sum("movimentos").cast("bigint").alias("movimentos"), F.sum("qty").cast("bigint").alias("qty")
     )
