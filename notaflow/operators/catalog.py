@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from notaflow.functions.codes import gtin_valid, normalize_code, strip_float_suffix
 from notaflow.functions.numbers import MONEY, number_text_missing, parse_stripped_number, strip_number_text
 from notaflow.functions.text import digits_only, is_blank, trim_all
-from notaflow.operators.ordering import range_bounds, range_index, ranked_running_total
+from notaflow.operators.ordering import range_bounds, range_index, ranked_by_value_and_id, ranked_running_total
 from notaflow.session import materialize
 
 # Words read as true in an import's active column (any case).
@@ -115,7 +115,7 @@ def null_profile(df: DataFrame) -> DataFrame:
 def low_stock(products: DataFrame, threshold: int = 5) -> DataFrame:
     """Active products with stock at or below ``threshold``, lowest first."""
     low = products.filter(F.coalesce(F.col("ativo"), F.lit(False)) & (F.col("estoque") <= threshold)).select("id", "sku", "estoque")
-    ranked = ranked_running_total(low, "estoque", False, [F.col("id").asc()])
+    ranked = ranked_by_value_and_id(low, "estoque", descending=False)
     return ranked.select(F.col("posicao").cast("bigint"), "id", "sku", "estoque")
 
 
@@ -470,8 +470,6 @@ def search_products(products: DataFrame, searches: list[dict], k: int = 20) -> D
 # Points of a code search: the whole code, its start, a part of it.
 CODE_POINTS = {"id": (100, 60, 40), "cfop": (100, 60, 40), "ncm": (90, 60, 40), "ean": (90, 60, 40), "sku": (80, 55, 35)}
 FREE_CODE_POINTS = 25
-#: Product ids that are ranked together.
-IDS_PER_RANGE = 100_000
 
 
 def search_codes(products: DataFrame, searches: list[dict[str, str]]) -> DataFrame:
@@ -494,23 +492,10 @@ def search_codes(products: DataFrame, searches: list[dict[str, str]]) -> DataFra
     # A sum with a NULL is NULL: one code that doesn't match rules the product out.
     scores = [sum((points(f, c) for f, c in search.items()), F.lit(0)) for search in searches]
     hits = products.select("id", F.posexplode(F.array(*scores)).alias("busca", "score")).filter("score IS NOT NULL")
-    ranked = ranked_hits(hits, "busca")
+    ranked = ranked_by_value_and_id(hits, "score", descending=True, within=["busca"])
     return ranked.select((F.col("busca") + 1).alias("busca"), "posicao", "id", "score")
 
 
-def ranked_hits(hits: DataFrame, search: str) -> DataFrame:
-    """Add ``posicao``, by score and then id, to the products (``id``, ``score``) that each ``search`` has found.
-
-    Positions are counted per search, score and range of ids, so no search is ranked in one task.
-    """
-    hits = hits.withColumn("faixa", F.floor(F.col("id") / IDS_PER_RANGE))
-    group = [search, "score", "faixa"]
-    earlier = Window.partitionBy(search).orderBy(F.desc("score"), "faixa").rowsBetween(Window.unboundedPreceding, -1)
-    before = hits.groupBy(*group).count().select(*group, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("antes"))
-    place = F.row_number().over(Window.partitionBy(*group).orderBy("id"))
-    return hits.join(before, group).withColumn("posicao", F.col("antes") + place).drop("faixa", "antes")
-
-
 def registration_errors(people: DataFrame, products: DataFrame) -> DataFrame:
     """The first registration rule that each supplier and each product breaks; NULL if none."""
     def value(field: str) -> Column:

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notaflow.functions.text import WHITE_SPACE, blank_to_null, digits_only, trim_all
-from notaflow.operators.catalog import SEARCH_TEXT_FIELDS, ranked_hits
+from notaflow.operators.catalog import SEARCH_TEXT_FIELDS
+from notaflow.operators.ordering import ranked_by_value_and_id
 from notaflow.session import materialize
 
 RUN = 3
@@ -84,7 +85,7 @@ def search_catalog(products: DataFrame, searches: DataFrame) -> DataFrame:
     candidates = listed.join(materialize(rarest, "trechos"), "trecho").select("busca", "id")
     compared = candidates.join(searches.alias("s"), "busca").join(texts.alias("p"), "id")
     hits = materialize(compared.select("busca", "id", _score().alias("score")).where("score IS NOT NULL"), "achados")
-    return ranked_hits(hits, "busca").select("busca", "id", "posicao", "score")
+    return ranked_by_value_and_id(hits, "score", descending=True, within=["busca"]).select("busca", "id", "posicao", "score")
 
 
 def search_for_batch(products: DataFrame, batch: DataFrame) -> DataFrame:

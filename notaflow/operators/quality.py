@@ -13,22 +13,23 @@ from pyspark.sql import functions as F
 from notaflow.functions.codes import STATES, state_or_null
 from notaflow.functions.dates import parse_timestamp
 from notaflow.functions.text import digits_only, is_blank, trim_all
+from notaflow.operators.ordering import exact_percentiles
 from notaflow.session import materialize
 
 
 def upper_fence(df: DataFrame, col: str) -> float | None:
     """Q3 + 1.5 x IQR of the non-NULL values, quartiles by linear interpolation (exact)."""
-    row = df.filter(F.col(col).isNotNull()).agg(
-        F.percentile(F.col(col).cast("double"), [0.25, 0.75]).alias("q")
-    ).collect()[0]
-    if row["q"] is None:
+    quartiles = exact_percentiles(df.select(col), [0.25, 0.75])
+    if quartiles is None:
         return None
-    q1, q3 = row["q"]
+    q1, q3 = quartiles
     return q3 + 1.5 * (q3 - q1)
 
 
 def price_outliers(sales: DataFrame) -> DataFrame:
     """Lines whose unit price is above the upper interquartile fence (upper side only)."""
+    # Looking for the quartiles reads the prices several times.
+    sales = materialize(sales.select("linha", "preco_unitario"), "precos")
     fence = upper_fence(sales, "preco_unitario")
     if fence is None:
         return sales.limit(0).select("linha", "preco_unitario", F.lit(None).cast("double").alias("limite"))

@@ -49,9 +49,10 @@ def movement_ledger_posting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fiscal_dimension_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exit movements by fiscal dimension; the report is also written as a semicolon CSV, to two places."""
-    posted = movement_ledger_posting(spark, data_dir)
-    return mv.fiscal_dimension_report(posted, _movements(spark, data_dir), _products(spark, data_dir))
+    """Exit movements by fiscal dimension, as written by the posting, which also writes it as a semicolon CSV, to two places."""
+    out = new_work_dir(spark, "lancamentos")
+    write_posting(spark, data_dir, out)
+    return spark.read.parquet(f"{out}/fiscal")
 
 
 def top_fiscal_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def top_fiscal_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_posting(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
-    """Write the ledger of accepted rows, the final stock and the fiscal report (semicolon CSV).
+    """Write the ledger of accepted rows, the final stock and the fiscal report (also as semicolon CSV).
 
     The posting is written once and re-read by the other outputs, so they
     share one computation and survive the loss of executors mid-job.
@@ -74,7 +75,8 @@ def write_posting(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str,
     posted = spark.read.parquet(f"{out}/lancamentos")
     posted.filter(F.col("status") == "accepted").write.mode("overwrite").parquet(f"{out}/razao")
     mv.final_stock(posted, products).write.mode("overwrite").parquet(f"{out}/estoque")
-    report = mv.fiscal_dimension_report(posted, movements, products)
+    mv.fiscal_dimension_report(posted, movements, products).write.mode("overwrite").parquet(f"{out}/fiscal")
+    report = spark.read.parquet(f"{out}/fiscal")
     amounts = ["base_value", "cbs_value", "ibs_value", "iss_value", "total_value"]
     rounded = report.select("dimensao", "chave", "movimentos", "qty", *[F.round(c, 2).cast("decimal(38,2)").alias(c) for c in amounts])
     write_delimited(rounded, f"{out}/relatorio_fiscal", sep=";")
