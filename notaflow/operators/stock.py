@@ -6,11 +6,16 @@ one branch depend on each other in request order. Branches are independent:
 an invoice belongs to one branch and stock is kept per branch. The replay
 therefore hash-partitions actions by branch, sorts each partition by request
 order and folds it in a ``mapInPandas`` task that streams Arrow batches. The
-task keeps only the balances it has touched and the state of invoices that
+task keeps only what its actions have moved and the state of invoices that
 still have actions ahead; each action row carries the invoice's lines (one
 entry per product, quantities summed) and their opening balances, so nothing
 is looked up or collected per group. Final stock and statuses are rebuilt in
 Spark from the accepted outcomes.
+
+Where a branch has too many actions for one task, most of them are decided
+beforehand, in rounds over all tasks: whatever the undecided actions before it
+turn out to be, a balance stays within bounds, and these often settle an
+action. Only what is still open after the last round is folded.
 """
 
 from __future__ import annotations
@@ -24,9 +29,14 @@ from pyspark.sql import types as T
 
 from notaflow.functions.text import trim_all
 from notaflow.operators.invoices import distinct_lines
+from notaflow.session import materialize
 
 QTY_SCALE = 10_000  # quantities have 4 decimals; the fold works on exact integers
 
+#: Actions of one branch that a task folds; with more, rounds come first.
+MOST_FOLDED = 2_000_000
+ROUNDS = 4
+
 REPLAY_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("nf_id", T.LongType()),
@@ -40,19 +50,17 @@ REPLAY_SCHEMA = T.StructType([
 def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Fold actions sorted by (branch, seq); state is carried across batches."""
     branch = object()
-    balances: dict[int, int] = {}
+    moved: dict[int, int] = {}
     invoices: dict[int, tuple[str, bool]] = {}
     for pdf in batches:
         out_status, out_ok, out_sign = [], [], []
         for row in pdf.itertuples(index=False):
             if row.filial_id != branch:
-                branch, balances, invoices = row.filial_id, {}, {}
+                branch, moved, invoices = row.filial_id, {}, {}
             status, posted = invoices.get(row.nf_id, (row.status0, bool(row.posted0)))
             products = list(row.produtos) if row.produtos is not None else []
             qtys = list(row.qtds) if row.qtds is not None else []
             openings = list(row.aberturas) if row.aberturas is not None else []
-            for p, o in zip(products, openings):
-                balances.setdefault(p, int(o))
             direction = 1 if row.tipo == "ENTRADA" else -1 if row.tipo == "SAIDA" else 0
             sign, ok = 0, False
             if row.acao == "issue" and status == "RASCUNHO" and products:
@@ -62,9 +70,9 @@ def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             else:
                 sign = None
             if sign is not None:
-                after = {p: balances[p] + sign * int(q) for p, q in zip(products, qtys)} if sign else {}
-                if all(v >= 0 for v in after.values()):
-                    balances.update(after)
+                after = {p: moved.get(p, 0) + sign * int(q) for p, q in zip(products, qtys)} if sign else {}
+                if all(after[p] + int(o) >= 0 for p, o in zip(products, openings) if sign):
+                    moved.update(after)
                     ok = True
                     if row.acao == "issue":
                         status, posted = "EMITIDA", True
@@ -113,13 +121,13 @@ def replay_invoice_actions(actions: DataFrame, headers: DataFrame, items: DataFr
     per_product = invoice_lines_by_product(items).join(h.select("nf_id", "filial_id"), "nf_id")
     open_q = opening_stock(opening).select("filial_id", "produto_id", (F.col("qtd") * QTY_SCALE).cast("bigint").alias("o"))
     per_product = per_product.join(open_q, ["filial_id", "produto_id"], "left")
-    # Lines per invoice are few, so the per-invoice arrays stay small.
-    packed = per_product.groupBy("nf_id").agg(
-        F.sort_array(F.collect_list(F.struct("produto_id", "q", F.coalesce("o", F.lit(0)).alias("o")))).alias("l")
-    ).select(
-        "nf_id", F.col("l.produto_id").alias("produtos"), F.col("l.q").alias("qtds"), F.col("l.o").alias("aberturas"),
-    )
-    known = acts.join(h, "nf_id").join(packed, "nf_id", "left")
+    per_product = per_product.withColumn("o", F.coalesce("o", F.lit(0)))
+    known, decided = acts.join(h, "nf_id"), None
+    if actions.count() > MOST_FOLDED and (known.groupBy("filial_id").count().agg(F.max("count")).first()[0] or 0) > MOST_FOLDED:
+        known, per_action, decided = _decide_in_rounds(known, per_product)
+        known = known.join(_packed(per_action, "seq"), "seq", "left")
+    else:
+        known = known.join(_packed(per_product, "nf_id"), "nf_id", "left")
     # An explicit partition count keeps adaptive execution from merging
     # branches into one task: each branch's fold is sequential, branches are not.
     cores = actions.sparkSession.sparkContext.defaultParallelism
@@ -133,7 +141,73 @@ def replay_invoice_actions(actions: DataFrame, headers: DataFrame, items: DataFr
         "seq", "nf_id", "acao", F.lit(False).alias("accepted"), F.lit(None).cast("string").alias("status_after"),
         F.lit(0).alias("sinal"),
     )
-    return folded.unionByName(unknown)
+    return folded.unionByName(unknown) if decided is None else folded.unionByName(unknown).unionByName(decided)
+
+
+def _packed(lines: DataFrame, key: str) -> DataFrame:
+    """Products, quantities and balances of each ``key`` as arrays; an invoice has few products, so they stay small."""
+    packed = lines.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("produto_id", "q", "o"))).alias("l"))
+    return packed.select(key, F.col("l.produto_id").alias("produtos"), F.col("l.q").alias("qtds"), F.col("l.o").alias("aberturas"))
+
+
+def _decide_in_rounds(known: DataFrame, per_product: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Decide what can be decided without folding: (open actions, their products, outcomes of the others).
+
+    An open action either moves the stock in the direction of its invoice or
+    does nothing. So the balances before a later action lie between two running
+    sums. If the lower one covers the action, it is accepted; if the higher one
+    doesn't, it is rejected. Each round decides at most the first open action
+    of an invoice. Open actions come back with the balances that the decided
+    ones leave them, and with their invoice's status so far.
+    """
+    issue, cancel = F.col("acao") == "issue", F.col("acao") == "cancel"
+    way = F.when(F.col("tipo") == "ENTRADA", 1).when(F.col("tipo") == "SAIDA", -1).otherwise(0)
+    state = known.join(per_product.select("nf_id").distinct().withColumn("linhas", F.lit(True)), "nf_id", "left").withColumns({
+        "linhas": F.coalesce("linhas", F.lit(False)), "sentido": F.when(issue, way).when(cancel, -way).otherwise(0),
+        "aberta": F.lit(True), "accepted": F.lit(False), "status_after": F.lit(None).cast("string"), "sinal": F.lit(0),
+    })
+    state = materialize(state, "acoes-abertas")
+    earlier = Window.partitionBy("filial_id", "produto_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    invoice = Window.partitionBy("nf_id")
+
+    def before(moved) -> F.Column:
+        return F.col("o") + F.coalesce(F.sum(moved).over(earlier), F.lit(0))
+
+    def lines() -> DataFrame:
+        return per_product.join(state.select("nf_id", "seq", "sentido", "aberta", "sinal"), "nf_id")
+
+    for _ in range(ROUNDS):
+        # Quantities can be negative.
+        own, moved = F.col("sentido") * F.col("q"), F.col("sinal") * F.col("q")
+        least, most = (F.when(F.col("aberta"), bound(own, F.lit(0))).otherwise(moved) for bound in (F.least, F.greatest))
+        bounds = lines().select("seq", "aberta", (before(least) + own).alias("low"), (before(most) + own).alias("high"))
+        bounds = bounds.where("aberta").groupBy("seq").agg(F.min("low").alias("low"), F.min("high").alias("high"))
+        allowed = (issue & (F.col("status0") == "RASCUNHO") & F.col("linhas")) | (cancel & F.col("status0").isin("RASCUNHO", "EMITIDA"))
+        moves = (F.col("sentido") != 0) & (issue | F.col("posted0"))
+        verdict = (
+            F.when(~F.coalesce(allowed, F.lit(False)), False).when(~moves | F.col("low").isNull() | (F.col("low") >= 0), True)
+            .when(F.col("high") < 0, False)
+        )
+        first = F.col("aberta") & (F.min(F.when(F.col("aberta"), F.col("seq"))).over(invoice) == F.col("seq"))
+        judged = state.join(bounds, "seq", "left").withColumn("agora", F.when(first, verdict))
+        status = F.when(~F.col("agora"), F.col("status0")).when(issue, "EMITIDA").otherwise("CANCELADA")
+        posted = F.when(~F.col("agora"), F.col("posted0")).otherwise(issue)
+        judged = judged.withColumn("novo", F.when(F.col("agora").isNotNull(), F.struct(status.alias("s"), posted.alias("p"))))
+        judged = judged.withColumn("da_nota", F.max("novo").over(invoice))
+        state = materialize(judged.select(
+            "seq", "nf_id", "acao", "ultima", "filial_id", "tipo", "linhas", "sentido",
+            F.when(F.col("da_nota").isNotNull(), F.col("da_nota.s")).otherwise(F.col("status0")).alias("status0"),
+            F.coalesce("da_nota.p", "posted0").alias("posted0"),
+            (F.col("aberta") & F.col("agora").isNull()).alias("aberta"),
+            F.coalesce("agora", "accepted").alias("accepted"),
+            F.coalesce("novo.s", "status_after").alias("status_after"),
+            F.when(F.col("agora") & moves, F.col("sentido")).otherwise(F.col("sinal")).alias("sinal"),
+        ), "acoes-abertas")
+
+    settled = before(F.when(F.col("aberta"), 0).otherwise(F.col("sinal") * F.col("q")))
+    left = lines().select("seq", "aberta", "produto_id", "q", settled.alias("o")).where("aberta").drop("aberta")
+    decided = state.where("not aberta").select(*[f.name for f in REPLAY_SCHEMA])
+    return state.where("aberta").select(*known.columns), left, decided
 
 
 def final_branch_stock(outcomes: DataFrame, headers: DataFrame, items: DataFrame, opening: DataFrame) -> DataFrame:

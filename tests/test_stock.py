@@ -6,6 +6,8 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
+
 from notaflow.operators import movements as mv
 from notaflow.operators import stock
 
@@ -143,7 +145,10 @@ def sequential_replay(actions, invoices, lines, opening):
     return out, stock_
 
 
-def test_action_replay_matches_sequential_model(spark):
+@pytest.mark.parametrize("most_folded,rounds", [(10_000, 0), (0, 0), (0, 1), (0, 6)])
+def test_action_replay_matches_sequential_model(spark, monkeypatch, most_folded, rounds):
+    monkeypatch.setattr(stock, "MOST_FOLDED", most_folded)
+    monkeypatch.setattr(stock, "ROUNDS", rounds)
     rng = random.Random(3)
     invoices, header_rows, item_rows, lines = {}, [], [], {}
     for nf in range(1, 41):
@@ -156,7 +161,7 @@ def test_action_replay_matches_sequential_model(spark):
                             dt.datetime(2024, 1, 1)))
         for item in range(1, rng.randint(0, 4) + 1):
             p = rng.randint(1, 4)
-            q = rng.choice([1, 2, 3])
+            q = rng.choice([1, 2, 3, 3, 2, -1])
             item_rows.append((nf, item, p, "S", "d", None, None, None, "00", False, Decimal(q), Decimal("1.00"),
                               None, Decimal("0"), Decimal("0"), None))
             lines.setdefault(nf, {})
