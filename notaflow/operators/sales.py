@@ -12,6 +12,7 @@ channels); anything that grows with the data goes through
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -514,3 +515,33 @@ def drilldown(sales: DataFrame, dim: str, value: str, detail_rows: int = 500, to
         F.date_format("mes", "yyyy-MM").alias("chave"), F.col("receita_liquida").cast(SUM20).alias("valor"),
     )
     return detail.unionByName(tops).unionByName(series)
+
+
+def rolling_distinct(sales: DataFrame, columns: dict[str, str], windows: tuple[int, ...]) -> DataFrame:
+    """Exact distinct values of some columns over sliding windows of calendar days.
+
+    ``columns`` maps the names of the counts to the columns counted. Returns
+    ``dia``, ``janela`` (length in days; the window ends with ``dia``) and the
+    counts, for every day with rows. NULL isn't counted.
+
+    A value counts from each of its days until the window has passed or its
+    next day comes, so it enters and leaves a running count once each time; no
+    window's values are ever gathered.
+    """
+    dated = sales.where("data IS NOT NULL").select(F.col("data").cast("date").alias("dia"), *set(columns.values()))
+    dated = materialize(dated, "dias")
+    lengths = F.explode(F.array(*[F.lit(w) for w in windows])).alias("janela")
+    parts = [dated.select("dia").distinct().select("dia", lengths, F.lit(True).alias("vendas"), *[F.lit(0).alias(name) for name in columns])]
+    for name, column in columns.items():
+        active = dated.where(F.col(column).isNotNull()).select(column, "dia").distinct()
+        following = F.lead("dia").over(Window.partitionBy(column).orderBy("dia"))
+        spans = active.withColumn("seguinte", following).select("dia", "seguinte", lengths)
+        leaves = F.least(F.date_add("dia", F.col("janela")), "seguinte")
+        steps = F.explode(F.array(F.struct(F.col("dia"), F.lit(1).alias("n")), F.struct(leaves.alias("dia"), F.lit(-1).alias("n"))))
+        steps = spans.select("janela", steps.alias("p")).groupBy("p.dia", "janela").agg(F.sum("p.n").alias("n"))
+        parts.append(steps.select("dia", "janela", F.lit(False).alias("vendas"), *[F.col("n") if c == name else F.lit(0) for c in columns]))
+    daily = reduce(DataFrame.union, parts).groupBy("dia", "janela").agg(F.max("vendas").alias("vendas"), *[F.sum(c).alias(c) for c in columns])
+    # One row per day and length.
+    running = Window.partitionBy("janela").orderBy("dia")
+    counted = daily.select("dia", "janela", "vendas", *[F.sum(c).over(running).alias(c) for c in columns])
+    return counted.where("vendas").drop("vendas")

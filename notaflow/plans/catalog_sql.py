@@ -361,3 +361,22 @@ WITH lote AS (
 SELECT linha, busca, id, row_number() OVER (PARTITION BY linha, busca ORDER BY score DESC, id) AS posicao, CAST(score AS INTEGER) AS score
 FROM pontos WHERE score > 0
 """
+
+RELATIONAL_LOAD_CHECK_SQL = """
+WITH v AS (
+  SELECT 'tbl_cliente' AS tabela, id, unnest([
+    {'c': 'nome', 'v': nome, 'n': 45, 'o': true}, {'c': 'cpf', 'v': documento, 'n': 12, 'o': true}], recursive := true)
+  FROM pessoas WHERE upper(trim(tipo)) = 'C'
+  UNION ALL
+  SELECT 'tbl_produto', id, unnest([
+    {'c': 'nome', 'v': descricao, 'n': 45, 'o': true}, {'c': 'fabricante', 'v': marca, 'n': 45, 'o': true},
+    {'c': 'codigo_ean', 'v': ean, 'n': 45, 'o': false}], recursive := true)
+  FROM produtos
+)
+SELECT tabela, c AS coluna, id, CASE WHEN v IS NULL THEN 'nulo' ELSE 'longo' END AS problema
+FROM v WHERE (v IS NULL AND o) OR length(v) > n
+UNION ALL
+SELECT tabela, 'id', id, 'faixa' FROM (
+  SELECT 'tbl_cliente' AS tabela, id FROM pessoas WHERE upper(trim(tipo)) = 'C' UNION ALL SELECT 'tbl_produto', id FROM produtos
+) WHERE id NOT BETWEEN -2147483648 AND 2147483647
+"""

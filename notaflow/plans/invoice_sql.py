@@ -408,3 +408,11 @@ SELECT produto_a, produto_b, notas, notas / t.n AS suporte, notas::DOUBLE * t.n
 FROM pairs JOIN per x ON x.produto_id = produto_a JOIN per y ON y.produto_id = produto_b,
      (SELECT count(DISTINCT nf_id)::DOUBLE AS n FROM sold) t
 """
+
+INVOICE_JSON_EXCHANGE_SQL = f"""
+SELECT h.id AS nf_id, t.item, h.status, h.recebido_em, l.sku, l.descricao, l.qtd, l.v_unit, t.v_total, t.v_icms_st, t.v_icms_ufdest, n.v_nf
+FROM ({CURRENT_HEADERS_SQL}) h
+LEFT JOIN ({INVOICE_ITEM_TAXES_SQL}) t ON t.nf_id = h.id
+LEFT JOIN (SELECT DISTINCT nf_id, item, sku, descricao, qtd, v_unit FROM nf_itens) l ON l.nf_id = t.nf_id AND l.item = t.item
+LEFT JOIN ({INVOICE_TOTALS_SQL}) n ON n.nf_id = h.id
+"""

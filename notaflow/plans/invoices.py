@@ -12,6 +12,7 @@ from notaflow.operators import invoices as inv
 from notaflow.operators import tax_rules
 from notaflow.operators.ordering import top_rows
 from notaflow.session import materialize, new_work_dir
+from notaflow.sources.invoice_json import document_lines, invoice_documents, read_invoice_documents, write_invoice_documents
 from notaflow.sources.tables import read_table
 
 # Run date of the rule import: rules without a start date start on it.
@@ -311,6 +312,24 @@ def invoice_nesting(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.nest_invoices(_headers(spark, data_dir), lines, NESTED_LINE_FIELDS)
 
 
+#: Fields of a line that an invoice document has, besides its taxes.
+DOCUMENT_LINE_FIELDS = ("produto_id", "sku", "descricao", "ncm", "cest", "cfop", "cst_icms", "importado", "qtd", "v_unit", "desconto", "frete", "seguro", "outras")
+
+
+def invoice_json_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every invoice written as a JSON document, and the lines of all documents read back."""
+    out = new_work_dir(spark, "notas")
+    headers = materialize(_headers(spark, data_dir), "cabecalhos")
+    taxed = materialize(_taxed(spark, data_dir).select(*inv.TAX_COLUMNS, *DOCUMENT_LINE_FIELDS), "itens")
+    documents = invoice_documents(headers, inv.invoice_totals(taxed, headers), taxed)
+    write_invoice_documents(documents, out)
+    lines = document_lines(read_invoice_documents(spark, out, documents.schema))
+    line = [F.col(f"linha.{c}") for c in ("sku", "descricao", "qtd", "v_unit", "v_total", "v_icms_st", "v_icms_ufdest")]
+    return lines.select(
+        F.col("cabecalho.id").alias("nf_id"), "linha.item", "cabecalho.status", "cabecalho.recebido_em", *line, "totais.v_nf"
+    )
+
+
 def draft_line_renumbering(spark: SparkSession, data_dir: str) -> DataFrame:
     drafts = _headers(spark, data_dir).filter(F.col("status") == "RASCUNHO").select(F.col("id").alias("nf_id"))
     lines = inv.distinct_lines(_items(spark, data_dir).join(drafts, "nf_id", "left_semi"))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from notaflow.functions.text import trim_all
 from notaflow.operators import quality as q
+from notaflow.operators.constraints import RULE_SCHEMA, violations
 from notaflow.plans.sales import cleaned_sales
 from notaflow.session import materialize, new_work_dir
 from notaflow.sources.sales_export import read_sales_parquet
@@ -47,6 +50,23 @@ def state_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/correcoes")
 
 
+#: What the relational schema asks of customers and products.
+LOAD_RULES = [
+    *[("tbl_cliente", c, f, "nulo", None) for c, f in (("id", "id"), ("nome", "nome"), ("cpf", "documento"))],
+    ("tbl_cliente", "id", "id", "faixa", "32"), ("tbl_cliente", "nome", "nome", "longo", "45"), ("tbl_cliente", "cpf", "documento", "longo", "12"),
+    *[("tbl_produto", c, f, "nulo", None) for c, f in (("id", "id"), ("nome", "descricao"), ("fabricante", "marca"))],
+    ("tbl_produto", "id", "id", "faixa", "32"),
+    *[("tbl_produto", c, f, "longo", "45") for c, f in (("nome", "descricao"), ("fabricante", "marca"), ("codigo_ean", "ean"))],
+]
+
+
+def relational_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of customers and products that the relational schema would refuse."""
+    customers = read_table(spark, data_dir, "pessoas").where(F.upper(trim_all("tipo")) == "C")
+    tables = {"tbl_cliente": customers, "tbl_produto": read_table(spark, data_dir, "produtos")}
+    return violations(tables, spark.createDataFrame(LOAD_RULES, RULE_SCHEMA)).select("tabela", "coluna", "id", "problema")
+
+
 def person_domain_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.clean_person_domains(read_table(spark, data_dir, "pessoas"))
 

@@ -235,3 +235,8 @@ def sales_filter_selections(spark: SparkSession, data_dir: str) -> DataFrame:
         for number, (choices, ranges) in enumerate(SELECTIONS, start=1)
     ]
     return reduce(DataFrame.union, lines)
+
+
+def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and orders of the last week, month and quarter, for every day with sales."""
+    return ops.rolling_distinct(cleaned_sales(spark, data_dir), {"clientes": "cliente", "pedidos": "pedido"}, (7, 30, 90))

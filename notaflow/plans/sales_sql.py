@@ -430,3 +430,10 @@ FROM best
 UNION ALL SELECT 'margem', NULL, margem, margem < 0.10 OR margem > 0.30 FROM k
 UNION ALL SELECT 'impacto', NULL, impacto, impacto > 0 FROM k
 """
+
+ROLLING_ACTIVE_CUSTOMERS_SQL = CLEAN_SALES_CTE + """
+, dias AS (SELECT DISTINCT CAST(data AS DATE) AS dia FROM clean WHERE data IS NOT NULL)
+SELECT dia, janela, count(DISTINCT cliente) AS clientes, count(DISTINCT pedido) AS pedidos
+FROM dias, (SELECT unnest([7, 30, 90]) AS janela) w, clean
+WHERE CAST(data AS DATE) BETWEEN dia - CAST(janela - 1 AS INTEGER) AND dia GROUP BY dia, janela
+"""

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import csv
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,35 @@ def detect_separator(spark: SparkSession, paths: str | list[str]) -> str:
     return max(CANDIDATE_SEPARATORS, key=lambda sep: (len(set(fields[sep])) == 1 and fields[sep][0] > 1, fields[sep][0]))
 
 
+def lines_of_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``value`` and ``file`` of every line that isn't blank, without byte-order marks."""
+    lines = spark.read.text(paths).select(F.ltrim("value", F.lit("\ufeff")).alias("value"), F.col("_metadata.file_path").alias("file"))
+    return lines.where(F.trim("value") != "")
+
+
+def quoted_cells(line: str, separator: str) -> Column:
+    """The cells of a line as an array; a quoted cell may hold separators."""
+    cells = F.split(line, rf'[{separator}](?=(?:[^"]*"[^"]*")*[^"]*\z)', -1)
+    return F.transform(cells, lambda c: F.replace(F.regexp_replace(c, r'^\s*"(.*)"\s*\z', "$1"), F.lit('""'), F.lit('"')))
+
+
+def files_by_separator(spark: SparkSession, paths: str | list[str]) -> dict[str, list[str]]:
+    """Files grouped by the separator that cuts each of their lines into the same number of cells.
+
+    Of several such separators the one with the most cells counts; of none, the
+    one with the most cells in some line. One row for each file reaches the driver.
+    """
+    outside_quotes = F.regexp_replace("value", '"[^"]*"', "")
+    cells = [F.length(outside_quotes) - F.length(F.replace(outside_quotes, F.lit(s), F.lit(""))) for s in CANDIDATE_SEPARATORS]
+    found = lines_of_files(spark, paths).groupBy("file").agg(*[f(c) for c in cells for f in (F.min, F.max)])
+    grouped: dict[str, list[str]] = {}
+    for file, *counts in sorted(found.collect()):
+        ranges = zip(CANDIDATE_SEPARATORS, counts[::2], counts[1::2])
+        best = max(ranges, key=lambda r: (r[1] == r[2] > 0, r[2]))
+        grouped.setdefault(best[0], []).append(unquote(file))
+    return grouped
+
+
 def read_delimited(
     spark: SparkSession,
     paths: str | list[str],
@@ -40,12 +71,19 @@ def read_delimited(
     """All-text table from delimited files with a header row.
 
     A leading byte-order mark is removed from the first header; ``required``
-    columns must be present (``exact``: and nothing else). A ``source_file``
-    column records where each row came from.
+    columns must be present (``exact``: and nothing else). Without ``sep``,
+    files may differ in their separator; columns are matched by name, and what
+    a kind of file lacks is NULL. A ``source_file`` column records where each
+    row came from.
     """
-    separator = sep or detect_separator(spark, paths)
-    df = spark.read.csv(paths, header=True, sep=separator, inferSchema=False, escape='"', encoding="UTF-8")
-    df = df.toDF(*[c.lstrip("﻿").strip() for c in df.columns])
+    groups = {sep: paths} if sep else files_by_separator(spark, paths)
+    parts = []
+    for separator, files in groups.items():
+        part = spark.read.csv(files, header=True, sep=separator, inferSchema=False, escape='"', encoding="UTF-8")
+        parts.append(part.toDF(*[c.lstrip("\ufeff").strip() for c in part.columns]))
+    if not parts:
+        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in (*required, "source_file")))
+    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     missing = [c for c in required if c not in df.columns]
     if missing:
         raise ValueError(f"missing columns: {missing}")
@@ -101,8 +139,15 @@ def write_exchange(df: DataFrame, path: str, dialect: Dialect) -> None:
     written.write.options(header=True, sep=dialect.separator, quoteAll=True, **_EXACT).csv(path)
 
 
-def read_exchange(spark: SparkSession, path: str, schema: T.StructType, dialect: Dialect) -> DataFrame:
-    """Typed rows of files that ``write_exchange`` wrote; the separator is found from their text."""
+def read_mixed_exchange(spark: SparkSession, path: str, schema: T.StructType, dialects: tuple[Dialect, ...]) -> DataFrame:
+    """Typed rows of a folder whose files were written in any of ``dialects``, told apart by their separators."""
+    files = files_by_separator(spark, path)
+    parts = [read_exchange(spark, files[d.separator], schema, d) for d in dialects if d.separator in files]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+
+
+def read_exchange(spark: SparkSession, path: str | list[str], schema: T.StructType, dialect: Dialect) -> DataFrame:
+    """Typed rows of files that ``write_exchange`` wrote in ``dialect``; the separator is found from their text."""
     texts = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
     read = spark.read.schema(texts).options(header=True, sep=detect_separator(spark, path), **_EXACT).csv(path)
 

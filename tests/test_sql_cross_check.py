@@ -98,6 +98,10 @@ CASES = [
     (catalog_sql.MOVEMENT_PRODUCT_LABELS_SQL, movements.movement_product_labels),
     (catalog_sql.MUNICIPALITY_IMPORT_SQL, invoices.municipality_import),
     (catalog_sql.MOVEMENT_CITY_CODES_SQL, movements.movement_city_codes),
+    (catalog_sql.CATALOG_BATCH_SEARCH_SQL, catalog.catalog_batch_search),
+    (catalog_sql.RELATIONAL_LOAD_CHECK_SQL, quality.relational_load_check),
+    (sales_sql.ROLLING_ACTIVE_CUSTOMERS_SQL, sales.rolling_active_customers),
+    (invoice_sql.INVOICE_JSON_EXCHANGE_SQL, invoices.invoice_json_exchange),
 ]
 
 

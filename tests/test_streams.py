@@ -18,7 +18,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from notaflow.plans import catalog_sql, invoice_sql, sales_sql
+from notaflow.plans import catalog_sql, invoice_sql, sales, sales_sql, streams
 from notaflow.streaming import jobs
 
 
@@ -99,3 +99,27 @@ def test_movement_volume_survives_restarts(spark, folder, tmp_path):
         FROM mov WHERE tipo IS NOT NULL GROUP BY 1, 2, 3""").fetchall())
     assert got == expected
     assert spark.read.parquet(str(tmp_path / "out" / "parciais")).filter(F.col("movimentos") < 0).count() == 0
+
+
+STREAMED = {
+    "vendas_planas": streams.sales_stream_daily_revenue,
+    "nf_cabecalho": streams.invoice_stream_upsert,
+    "movimentos": streams.movement_stream_daily_volume,
+}
+
+
+@pytest.mark.parametrize("table", STREAMED)
+def test_tables_stored_as_folders_and_empty_tables_are_streamed(spark, data_root, tmp_path, table):
+    source, job = f"{data_root.rstrip('/')}/odd/{table}.parquet", STREAMED[table]
+    rows = spark.read.parquet(source)
+    rows.repartition(3).write.parquet(f"{tmp_path}/parts/{table}.parquet")
+    rows.limit(0).write.parquet(f"{tmp_path}/empty/{table}.parquet")
+    expected = _rows(job(spark, f"{data_root.rstrip('/')}/odd").collect())
+    assert expected and _rows(job(spark, f"{tmp_path}/parts").collect()) == expected
+    assert job(spark, f"{tmp_path}/empty").columns == job(spark, f"{tmp_path}/parts").columns
+    assert job(spark, f"{tmp_path}/empty").isEmpty()
+
+
+def test_ingest_of_an_empty_export(spark, data_root, tmp_path):
+    spark.read.parquet(f"{data_root.rstrip('/')}/odd/vendas_planas.parquet").limit(0).write.parquet(f"{tmp_path}/vendas_planas.parquet")
+    assert sales.sales_file_ingest(spark, str(tmp_path)).isEmpty()

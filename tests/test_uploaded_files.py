@@ -2,6 +2,7 @@
 
 import datetime as dt
 import io
+import re
 import zipfile
 from decimal import Decimal
 
@@ -64,3 +65,25 @@ def test_only_columns_that_a_file_lacks_are_filled(spark):
 
 def test_every_ingested_row_is_completed(spark, sf_mid):
     assert spreadsheet_ingest(spark, sf_mid).count() == spreadsheet_sales_completion(spark, sf_mid).count() > 0
+
+
+def test_cells_without_references_follow_the_one_before(spark):
+    plain = workbook([["NF", "Total"], ["x", "1"]])
+    with zipfile.ZipFile(io.BytesIO(plain)) as book:
+        parts = {name: book.read(name).decode() for name in book.namelist()}
+    sheet = parts["xl/worksheets/s.xml"]
+    changed = {
+        "none": re.sub(r' r="[A-Z]*[0-9]+"', "", sheet),
+        "some": sheet.replace(' r="B2"', "").replace('<row r="2">', "<row>"),
+        "broken": sheet.replace('r="A1"', 'r="?"').replace('<row r="1">', '<row r="one">'),
+    }
+    files = []
+    for name, text in changed.items():
+        with zipfile.ZipFile(file := io.BytesIO(), "w") as book:
+            for part, content in (parts | {"xl/worksheets/s.xml": text}).items():
+                book.writestr(part, content)
+        files.append((name, file.getvalue()))
+    rows = read_workbooks(spark.createDataFrame(files, "arquivo string, conteudo binary"), SALES_HEADERS).collect()
+    assert {(r["arquivo"], r["linha"], r["valor_total"], r["pedido"]) for r in rows} == {
+        ("none", 1, "1", "x"), ("some", 1, "1", "x"), ("broken", None, None, None)
+    }
