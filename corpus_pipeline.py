@@ -29,26 +29,29 @@ def _small_batches(spark: SparkSession) -> None:
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop toxic documents, by a severity model learned from the folder's labels."""
+    """Drop toxic documents, by a severity model learned from the folder's labels; null and empty texts stay."""
     _small_batches(spark)
     model = train_severity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return docs.where(~toxicity(spark, model, F.col("text")).toxic)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 50 words and more that an earlier document has; no document is dropped."""
+    """Cut passages of 50 words and more that an earlier document has; no document is dropped, null texts stay null."""
     cut = remove_repeated_passages(docs, min_words=50)
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group linked by fingerprints within four bits."""
+    """Keep one document of each group linked by fingerprints within four bits; texts without words are one group."""
     _small_batches(spark)
     return one_of_each_group(docs, shingle_words=4, max_bits=4)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take from each source what its weight gives it; texts hold the words that were taken."""
+    """Take from each source what its weight gives it; texts hold the words that were taken.
+
+    Documents without words go; a null source is one like any other.
+    """
     _small_batches(spark)
     return mixed_documents(docs)
 

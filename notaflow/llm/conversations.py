@@ -169,7 +169,9 @@ def repair(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     gaps = F.coalesce(F.col("last") - F.col("first") + 1 - F.col("numbers"), F.lit(0)).cast("long")
 
     kind = turns.schema["conv_id"].dataType.simpleString()
-    ordered = faults.select("conv_id", "row", "code").repartition("conv_id").sortWithinPartitions("conv_id", "row")
+    # A set number of partitions, as adaptive execution would put these small rows into one task.
+    cores = turns.sparkSession.sparkContext.defaultParallelism
+    ordered = faults.select("conv_id", "row", "code").repartition(4 * cores, "conv_id").sortWithinPartitions("conv_id", "row")
     # The first row of each conversation holds its cost and audit, the others its edits.
     edits = materialize(ordered.mapInPandas(_edits, f"conv_id {kind}, place long, row int, role string, cost long, audit string"), "edits")
     found = edits.where("place = 0").select(F.col("conv_id").alias("id"), "cost", "audit")
@@ -183,26 +185,26 @@ def repair(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     return summary, repaired.select("conv_id", "place", F.coalesce("role", "old").alias("role"), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def _conversations(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[object, pd.DataFrame | None]]:
-    """Parts of conversations as they come, with their ids; None after the last part of each."""
+def _conversations(batches: Iterator[pd.DataFrame], column: str) -> Iterator[tuple[object, list | None]]:
+    """The values of a column, conversation by conversation, in parts as they come; None after the last part of each."""
     current = None
     for batch in batches:
-        ids = batch["conv_id"].astype(object).where(batch["conv_id"].notna(), None)
-        for _, part in batch.groupby((ids != ids.shift()).cumsum().to_numpy(), sort=False):
-            conv_id = ids[part.index[0]]
-            if current is not None and current != (conv_id,):
+        ids, values = [None if pd.isna(i) else i for i in batch["conv_id"]], batch[column].tolist()
+        starts = [i for i in range(len(ids)) if i == 0 or ids[i] != ids[i - 1]]
+        for start, end in zip(starts, [*starts[1:], len(ids)]):
+            if current is not None and current != (ids[start],):
                 yield current[0], None
-            current = (conv_id,)
-            yield conv_id, part
+            current = (ids[start],)
+            yield ids[start], values[start:end]
     if current is not None:
         yield current[0], None
 
 
 def _edits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     codes, ready = bytearray(), []
-    for conv_id, part in _conversations(batches):
+    for conv_id, part in _conversations(batches, "code"):
         if part is not None:
-            codes += bytes(part["code"].tolist())
+            codes += bytes(part)
             continue
         cost, audit = cheapest_edits(bytes(codes))
         ready.append((conv_id, 0, None, None, cost, audit))
@@ -234,15 +236,19 @@ def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     kind = turns.schema["conv_id"].dataType.simpleString()
 
     def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        digest, first = hashlib.sha256(), True
-        for conv_id, part in _conversations(batches):
+        digest, first, ready = hashlib.sha256(), True, []
+        for conv_id, part in _conversations(batches, "line"):
             if part is None:
-                yield pd.DataFrame({"id": pd.Series([conv_id], dtype=object), "digest": [digest.hexdigest()]})
+                ready.append((conv_id, digest.hexdigest()))
                 digest, first = hashlib.sha256(), True
+                if len(ready) == 10_000:
+                    yield pd.DataFrame(ready, columns=["id", "digest"], dtype=object)
+                    ready = []
                 continue
-            for line in part["line"]:
+            for line in part:
                 digest.update(("" if first else "\n").encode() + line.encode("utf-8", "surrogatepass"))
                 first = False
+        yield pd.DataFrame(ready, columns=["id", "digest"], dtype=object)
 
     lines = repaired.select("conv_id", "place", F.concat_ws(":", "role", "text").alias("line"))
     hashed = lines.repartition("conv_id").sortWithinPartitions("conv_id", "place").mapInPandas(digests, f"id {kind}, digest string")

@@ -24,7 +24,6 @@ from notaflow.llm.subwords import TEXTS_AT_ONCE, WordScores, count_words, subwor
 GRAM_SIZES = (1, 4)
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -113,7 +112,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for texts in batches:
             rows = []
             for first in range(0, len(texts), TEXTS_AT_ONCE):
-                some = [t if m.languages and t and LETTER.search(t) else "" for t in texts[first : first + TEXTS_AT_ONCE]]
+                some = [t if m.languages and t and any(map(str.isalpha, t)) else "" for t in texts[first : first + TEXTS_AT_ONCE]]
                 words = [_words(t) for t in some]
                 for total, w in zip(remembered.totals(words), words):
                     rows.append(decode(m, m.bias + total / len(w)) if w else (UNDETERMINED, 0.0, True))

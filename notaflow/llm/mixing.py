@@ -194,7 +194,7 @@ def mixture_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = mixture.groupBy(F.col("doc_id").alias("id"), F.col("row").alias("key")).agg(F.sum("words").alias("taken"))
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("row") == F.col("key"))
     return sizes.join(taken, same, "left").select(
-        "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken")
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"), "source"
     )
 
 

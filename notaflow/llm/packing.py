@@ -1,11 +1,12 @@
 """Packing tokenised documents into sequences, sources mixed evenly all the way.
 
-Documents are dealt into groups of a few thousand sequences. Within a group
-every source is a queue, served by deficit round-robin: each turn credits a
-source with its share of the tokens, and its next document is placed as soon as
-the credit covers it. What a source is owed or has had in advance carries over
-from window to window, and from one group to the next, where it follows from
-the groups' token totals, so groups are packed at the same time.
+Documents are dealt into groups of a few hundred sequences. Within a group
+every source is a queue, served by deficit round-robin: each window credits a
+source with its share of the tokens, and takes as many as the credit covers,
+wherever that cuts a document; the next window goes on there. What a source is
+owed or has had in advance carries over from window to window, and from one
+group to the next, where it follows from the groups' token totals, so groups
+are packed at the same time.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ from notaflow.session import materialize
 SEQUENCE_TOKENS = 4096
 #: Tokens that are packed together in one task, on average.
 GROUP_TOKENS = 2_000_000
+#: Tokens of a source that are served together, unless it has no more.
+QUANTUM = 64
+#: Part of a window by which a group makes up for what earlier groups gave a source too much or too little.
+PAID_BACK = 0.02
 #: How the tokenizer file splits texts into words.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Characters that all libraries class alike, whichever version of Unicode they follow.
@@ -102,26 +107,31 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     return found.select("doc_id", "source", (F.octet_length("ids") / 4).cast("long").alias("tokens"), "ids")
 
 
-def serving_order(tokens: np.ndarray, source: np.ndarray, share: np.ndarray, owed: np.ndarray) -> list[int]:
-    """Deficit round-robin over the sources' queues of documents.
+def fill_windows(lengths: np.ndarray, tokens: np.ndarray, owed: np.ndarray) -> np.ndarray:
+    """Tokens that each window (line) takes from each source (column), by deficit round-robin.
 
-    ``share`` is each source's part of a turn and ``owed`` its credit at the
-    start, in tokens. Turns in which no document is covered are passed at once.
+    ``lengths`` of the windows add up to all ``tokens`` of the sources. A
+    window credits each source with its part of them. ``owed`` is the credit
+    at the start. A source is served once its credit reaches ``QUANTUM``, so
+    windows aren't filled with crumbs of very many small sources.
     """
-    queues = [np.flatnonzero(source == s).tolist()[::-1] for s in range(len(share))]
-    credit = owed.astype(float).copy()
-    order: list[int] = []
-    waiting = np.array([bool(q) for q in queues])
-    need = np.array([tokens[q[-1]] if q else 0 for q in queues], dtype=float)
-    while waiting.any():
-        turns = np.where(waiting, (need - credit) / share, np.inf)
-        following = int(turns.argmin())
-        credit += max(turns[following], 0) * share
-        order.append(queues[following].pop())
-        credit[following] -= need[following]
-        waiting[following] = bool(queues[following])
-        need[following] = tokens[queues[following][-1]] if queues[following] else 0
-    return order
+    rate, credit, left = tokens / max(tokens.sum(), 1), owed.astype(float), tokens.copy()
+    taken = np.zeros((len(lengths), len(tokens)), dtype=np.int64)
+    for window, length in zip(taken, lengths):
+        credit += rate * length
+        covered = np.minimum(np.floor(credit), left)
+        window[:] = np.where(credit >= np.minimum(QUANTUM, left), np.maximum(covered, 0), 0)
+        surplus = int(window.sum() - length)
+        while surplus:
+            # The least creditor gives back what is too much, the greatest one fills what is free.
+            rest = np.where(window > 0 if surplus > 0 else left > window, credit - window, np.inf if surplus > 0 else -np.inf)
+            source = int(rest.argmin() if surplus > 0 else rest.argmax())
+            change = min(surplus, int(window[source])) if surplus > 0 else -min(-surplus, QUANTUM, int(left[source] - window[source]))
+            window[source] -= change
+            surplus -= change
+        credit -= window
+        left -= window
+    return taken
 
 
 def sequence_ends(total: int, length: int) -> np.ndarray:
@@ -140,8 +150,8 @@ def pack(
     ``sequence_id`` and ``offset`` in the sequence. Each token is in exactly one
     piece. Null and empty texts are documents of the end id alone. Repeated
     rows are packed each; a null ``doc_id`` or ``source`` is a value like any
-    other, and other columns are ignored. Window proportions follow the
-    sources' shares of all tokens.
+    other, and other columns are ignored. Each window holds the sources in
+    about the proportions of all tokens.
     """
     tokenized = materialize(tokenize(docs, tokenizer, end_id), "tokens")
     total = tokenized.agg(F.sum("tokens")).first()[0] or 0
@@ -160,12 +170,12 @@ def pack(
         F.coalesce(F.sum(sequences).over(earlier), F.lit(0)).alias("first_sequence"),
     )
     served = Window.partitionBy("source").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
-    share = F.col("source_tokens") / F.lit(max(total, 1))
+    share = F.col("source_tokens") / F.lit(max(total, 1))  # of each source in all tokens
     plan = (
         sums.withColumn("served", F.coalesce(F.sum("tokens").over(served), F.lit(0)))
         .join(names.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
         .join(sizes, "group")
-        .select("group", "source", share.alias("share"), (share * F.col("before") - F.col("served")).alias("owed"), "first_sequence")
+        .select("group", "source", (share * F.col("before") - F.col("served")).alias("owed"), "first_sequence")
     )
 
     plan = materialize(plan, "credits")
@@ -174,25 +184,32 @@ def pack(
         rows = rows.sort_values(["doc_id", "tokens"], kind="stable").reset_index(drop=True)
         place = {name if isinstance(name, str) else None: i for i, name in enumerate(credits["source"])}
         source = np.array([place[name if isinstance(name, str) else None] for name in rows["source"]])
-        tokens = rows["tokens"].to_numpy()
-        order = np.array(serving_order(tokens, source, credits["share"].to_numpy(), credits["owed"].to_numpy()))
-        after = np.cumsum(tokens[order])
-        ends = sequence_ends(int(after[-1]), length)
-        cuts = np.union1d(after, ends)
-        begins = np.concatenate(([0], cuts[:-1]))
-        document, sequence = np.searchsorted(after, cuts), np.searchsorted(ends, cuts)
-        start = begins - (after - tokens[order])[document]
-        row = order[document]
-        ids = rows["ids"].to_numpy()
+        tokens, ids = rows["tokens"].to_numpy(), rows["ids"].to_numpy()
+        ends = sequence_ends(int(tokens.sum()), length)
+        totals = np.bincount(source, weights=tokens, minlength=len(credits)).astype(np.int64)
+        most_owed = length * PAID_BACK
+        taken = fill_windows(np.diff(ends, prepend=0), totals, credits["owed"].clip(-most_owed, most_owed).to_numpy())
+        offsets = np.cumsum(taken, axis=1) - taken
+        pieces = []
+        for number in np.flatnonzero(totals):
+            own, windows = np.flatnonzero(source == number), np.flatnonzero(taken[:, number])
+            document_ends, part_ends = np.cumsum(tokens[own]), np.cumsum(taken[windows, number])
+            cuts = np.union1d(document_ends, part_ends)
+            begins = np.concatenate(([0], cuts[:-1]))
+            row, window = own[np.searchsorted(document_ends, cuts)], windows[np.searchsorted(part_ends, cuts)]
+            start = begins - (document_ends - tokens[own])[np.searchsorted(document_ends, cuts)]
+            before = (part_ends - taken[windows, number])[np.searchsorted(part_ends, cuts)]
+            pieces.append(np.column_stack((row, start, cuts - begins, window, offsets[window, number] + begins - before)))
+        row, start, size, window, offset = np.concatenate(pieces).T
         return pd.DataFrame(
             {
                 "doc_id": rows["doc_id"].to_numpy()[row],
                 "start": start,
-                "length": cuts - begins,
-                "ids": [ids[r][4 * a : 4 * (a + n)] for r, a, n in zip(row, start, cuts - begins)],
+                "length": size,
+                "ids": [ids[r][4 * a : 4 * (a + n)] for r, a, n in zip(row, start, size)],
                 "doc_tokens": tokens[row],
-                "sequence_id": credits["first_sequence"].iloc[0] + sequence,
-                "offset": begins - np.concatenate(([0], ends))[sequence],
+                "sequence_id": credits["first_sequence"].iloc[0] + window,
+                "offset": offset,
             }
         )
 

@@ -1,7 +1,7 @@
 """Secrets in documents: a wide search, and a random forest that removes false positives.
 
-Candidates are all long runs of key-like characters, and whatever is assigned
-to a name such as ``password`` or ``api_key``, however short it is. Most are
+Candidates are all long runs of key-like characters, passwords in addresses, and
+whatever is assigned to a name such as ``password`` or ``api_key``, however short it is. Most are
 harmless: checksums, versions, account numbers, paths, placeholders. A forest trained on
 findings that people have labelled tells them apart by length, by how the
 characters change, by how much of the run is made of ordinary words, and by the
@@ -23,11 +23,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from notaflow.session import materialize
+
 LONG_RUN = re.compile(r"[A-Za-z0-9+/_.\-]{16,}={0,2}")
-#: A key-like name, an equals sign or colon, and the value: in quotes, or up to white space or the next ``&name=``.
+#: The password in an address such as ``db://user:password@host``.
+IN_ADDRESS = re.compile(r"://[^\s/:@]{0,64}:([^\s/@]{1,256})@")
+#: A key-like name, an equals sign or colon, and the value: in quotes, or up to white space or the next ``&name=``,
+#: after the word that names a way of authorisation.
 ASSIGNED = re.compile(
     r"""(?:passw|passphrase|pwd|secret|token|key|credential|auth)[\w.\-]{0,64}["'`\]]{0,2}[ \t]{0,8}(?::=|=>|=|:)[ \t]{0,8}"""
-    r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|["'`]?((?:(?!&[\w.\-]{1,64}=)[^\s"'`])(?:(?!&[\w.\-]{1,64}=)\S)*))""",
+    r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|["'`]?(?:(?:bearer|basic)[ \t]{1,8}(?=\S))?((?:(?!&[\w.\-]{1,64}=)[^\s"'`])(?:(?!&[\w.\-]{1,64}=)\S)*))""",
     re.IGNORECASE,
 )
 #: What ends a statement or bracket after a value without quotes.
@@ -50,6 +55,10 @@ def candidates(text: str | None) -> list[tuple[int, int]]:
     for m in ASSIGNED.finditer(text or ""):
         value = m[m.lastindex]
         found.append((m.start(m.lastindex), len(value.rstrip(CLOSING) or value) if m.lastindex == 3 else len(value)))
+    for m in IN_ADDRESS.finditer(text or ""):
+        if not any(start < m.end(1) and m.start(1) < start + length for start, length in found):
+            found.append((m.start(1), len(m[1])))
+    found.sort()
     assigned = iter([*found, (len(text or ""), 0)])
     start, length = next(assigned)
     for m in LONG_RUN.finditer(text or ""):
@@ -103,9 +112,9 @@ def features(text: str, start: int, length: int, path: str | None, dictionary: f
 
 @dataclass
 class SecretFilter:
-    """The trained forest and the dictionary that its features use."""
+    """The trained forest and the dictionary that its features use; without a forest nothing is judged."""
 
-    forest: RandomForestClassificationModel
+    forest: RandomForestClassificationModel | None
     dictionary: frozenset[str]
 
 
@@ -118,10 +127,11 @@ def common_words(texts: list[str], least_texts: int = 3, most_words: int = 20_00
 def train_filter(findings: DataFrame, dictionary_texts: int = 2000, trees: int = 40, depth: int = 8) -> SecretFilter:
     """Train on labelled findings: ``text``, ``path``, ``start``, ``length`` and ``secret`` (boolean).
 
-    Rows with a null text or label are skipped; there must be some of either
-    label. The dictionary comes from up to ``dictionary_texts`` of the texts.
+    Rows with a null text or label are skipped. Without findings of both labels
+    there is no forest. The dictionary comes from up to ``dictionary_texts`` of
+    the texts.
     """
-    known = findings.where("text is not null and secret is not null")
+    known = materialize(findings.where("text is not null and secret is not null"), "findings")
     texts = known.select("text").orderBy(F.xxhash64("text")).limit(dictionary_texts).collect()
     dictionary = common_words([r["text"] for r in texts])
 
@@ -129,6 +139,8 @@ def train_filter(findings: DataFrame, dictionary_texts: int = 2000, trees: int =
     def described(text: pd.Series, start: pd.Series, length: pd.Series, path: pd.Series) -> pd.Series:
         return pd.Series([features(*row, dictionary) for row in zip(text, start, length, path)], dtype=object)
 
+    if known.select("secret").distinct().count() < 2:
+        return SecretFilter(None, dictionary)
     rows = known.select(array_to_vector(described("text", "start", "length", "path")).alias("features"), F.col("secret").cast("double").alias("label"))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5, featureSubsetStrategy="onethird").fit(rows)
     return SecretFilter(forest, dictionary)
@@ -139,7 +151,8 @@ def scan(docs: DataFrame, model: SecretFilter, threshold: float = 0.5) -> DataFr
 
     Returns ``doc_id``, ``start`` and ``length`` in code points, ``probability``
     and ``secret``. Null and empty texts have no candidates; a null path tells
-    nothing. Repeated rows give repeated findings.
+    nothing. Repeated rows give repeated findings. Without a forest,
+    ``probability`` and ``secret`` are null.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model.dictionary)
 
@@ -154,6 +167,9 @@ def scan(docs: DataFrame, model: SecretFilter, threshold: float = 0.5) -> DataFr
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", "text", "path").mapInPandas(found, f"doc_id {kind}, start long, length long, known array<double>")
+    if model.forest is None:
+        unjudged = {"probability": F.lit(None).cast("double"), "secret": F.lit(None).cast("boolean")}
+        return rows.drop("known").withColumns(unjudged)
     judged = model.forest.transform(rows.withColumn("features", array_to_vector("known")))
     return judged.select("doc_id", "start", "length", vector_to_array("probability")[1].alias("probability")).withColumn(
         "secret", F.col("probability") >= threshold

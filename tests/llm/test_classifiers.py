@@ -105,6 +105,7 @@ def test_every_assigned_value_and_long_run_is_a_candidate():
         ("password: hunter2", ["hunter2"]), ('"db_password": "a b!@#:c"', ["a b!@#:c"]), ("secret=Abc!def:ghi@jkl#mno;", ["Abc!def:ghi@jkl#mno"]),
         ("x?api_key=short&token=other1", ["short", "other1"]), ("secret=" + "0a" * 20, ["0a" * 20]), ("see AbCdEfGhIjKlMnOpQrSt.", ["AbCdEfGhIjKlMnOpQrSt."]),
         ("token = 'open", ["open"]), ("-" * 40, []), ("key: \n", []), (None, []), ("", []),
+        ("db://admin:hunter22@host/x db://host:80/a@b", ["hunter22"]), ("Authorization: Bearer abc123", ["abc123"]), ("token=db://a:b1@h", ["db://a:b1@h"]),
         ("PWD=a1 " + "b2" * 10 + " key=c3", ["a1", "b2" * 10, "c3"]),
     ]:
         assert [text[a : a + n] for a, n in candidates(text)] == expected
@@ -125,6 +126,8 @@ def test_secrets_are_told_from_lookalikes(spark):
     unseen = spark.createDataFrame(rows[200:] + [(-1, None, None, None), (-2, "", "x", None)], "doc_id long, text string, path string, secret boolean")
     judged = {r["doc_id"]: r["secret"] for r in scan(unseen, model).collect()}
     assert judged == {r[0]: r[3] for r in rows[200:]}
+    unjudged = scan(unseen, train_filter(found.limit(0))).collect()
+    assert {r["doc_id"] for r in unjudged} == set(judged) and {(r["probability"], r["secret"]) for r in unjudged} == {(None, None)}
 
 
 @pytest.mark.parametrize("judge", [lambda d: score_quality(d, fit_quality([], [])), lambda d: grade_toxicity(d, fit_severity([], [])), text_statistics])

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from notaflow.llm.mixing import mix_sources, mixed_documents, permuted, shard_counts, source_targets
-from notaflow.llm.packing import SETTLED, WordTokenizer, pack, sequence_ends
+from notaflow.llm.packing import SETTLED, WordTokenizer, fill_windows, pack, sequence_ends
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -86,6 +86,31 @@ def test_packing_is_a_round_trip(docs, group_tokens):
         assert ends[-1] == 4096 or ends[-1] & (ends[-1] - 1) == 0
 
 
+def test_windows_hold_the_sources_in_proportion():
+    rng = np.random.default_rng(4)
+    for shares in ([0.6, 0.3, 0.1], [0.9, 0.0, 0.1], [1.0], rng.dirichlet(np.ones(200))):
+        tokens = (np.array(shares) * 900_000).astype(np.int64)
+        lengths = np.diff(sequence_ends(int(tokens.sum()), 4096), prepend=0)
+        owed = rng.uniform(-80, 80, len(tokens))
+        taken = fill_windows(lengths, tokens, owed)
+        assert (taken >= 0).all() and (taken.sum(axis=1) == lengths).all() and (taken.sum(axis=0) == tokens).all()
+        full = taken[lengths == 4096]
+        assert np.abs(full / 4096 - tokens / tokens.sum()).max() < 0.05
+
+
+def test_packed_windows_follow_the_share_of_each_source(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(["word"] * rng.randint(1, 900)), "abbcccc"[i % 7]) for i in range(600)]
+    pieces = pack(spark.createDataFrame([*rows, (999, "word " * 20_000, "c")], "doc_id long, text string, source string"), TOKENIZER).collect()
+    source, windows, total = {i: s for i, _, s in rows} | {999: "c"}, defaultdict(lambda: defaultdict(int)), defaultdict(int)
+    for p in pieces:
+        windows[p["sequence_id"]][source[p["doc_id"]]] += p["length"]
+        total[source[p["doc_id"]]] += p["length"]
+    full = [w for w in windows.values() if sum(w.values()) == 4096]
+    assert len(full) > 50
+    assert all(abs(w[s] / 4096 - n / sum(total.values())) < 0.05 for w in full for s, n in total.items())
+
+
 def test_ids_equal_those_of_the_tokenizer():
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     words, tokenizer = WordTokenizer(path), Tokenizer.from_file(path)
