@@ -41,7 +41,8 @@ def test_every_stage_takes_effect(spark, folder):
     assert len(toxic & set(kept["toxicity"])) <= 2 and {304, 305, 306, *range(61, 200)} - set(kept["toxicity"]) == set()
     assert set(kept["line dedup"]) == set(kept["toxicity"])
     assert len(kept["line dedup"][301].split()) == 90 and kept["line dedup"][300] == kept["toxicity"][300]
-    assert 101 in kept["near dedup"] and 302 not in kept["near dedup"]
+    assert kept["line dedup"][302] == "" and 101 in kept["near dedup"], "a whole copy is emptied"
+    assert {302, 304, 305} & set(kept["near dedup"]) == {302}, "texts without words are one group"
     assert set(kept["mixing"]) <= set(kept["near dedup"]) and all(t.split() for t in kept["mixing"].values())
 
 
