@@ -539,3 +539,57 @@ def reconcile_skus(catalog: DataFrame, batch: DataFrame) -> DataFrame:
     return a.join(b, "sku", "full").select(
         "sku", F.coalesce("no_catalogo", F.lit(False)).alias("no_catalogo"), F.coalesce("no_lote", F.lit(False)).alias("no_lote")
     )
+
+
+def import_new_products(catalog: DataFrame, batch: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Insert only products that the catalog doesn't have: (outcome and SKU of every row, new catalog).
+
+    Rows are decided in file order: a row without category or description is
+    ``invalid``; one whose SKU a product or an inserted row has is ``skipped``;
+    one that breaks another rule is ``invalid``; the others are ``inserted``,
+    with the next number of their category where they have no SKU.
+    """
+    cest_digits = F.length(digits_only(F.coalesce("cest", F.lit(""))))
+    named = (F.col("categoria") != "") & (F.col("descricao") != "")
+    rows = prepare_import(batch).withColumns({
+        "nomeado": F.coalesce(named, F.lit(False)), "valido": F.col("valido") & cest_digits.isin(0, 7),
+    })
+    rows = rows.join(batch.select("linha", "arquivo"), "linha")
+    generated = assign_skus(rows.where("valido").select("linha", "sku", "categoria"), catalog)
+    keyed = rows.join(generated.withColumnRenamed("sku", "__gen"), "linha", "left").withColumn("__key", F.coalesce(sku_key("sku"), F.col("__gen")))
+    keyed = materialize(keyed, "novos")
+    # The first valid row of each SKU; copies of a hot SKU meet as partial minima.
+    first = keyed.where("valido AND __key IS NOT NULL").groupBy("__key").agg(F.min("linha").alias("__first"))
+    existing = catalog.select(sku_key("sku").alias("__key")).where("__key IS NOT NULL").distinct().withColumn("__there", F.lit(True))
+    decided = keyed.join(first, "__key", "left").join(existing, "__key", "left")
+    outcome = (
+        F.when(~F.col("nomeado"), "invalid").when(F.col("__there") | (F.col("__first") < F.col("linha")), "skipped")
+        .when(~F.col("valido"), "invalid").otherwise("inserted")
+    )
+    decided = materialize(decided.withColumn("outcome", outcome), "decididas")
+    max_id = catalog.agg(F.max("id")).first()[0] or 0
+    ranked = ranked_running_total(decided.where("outcome = 'inserted'"), "linha", False, [], rank_name="__n")
+    now = F.lit(as_of).cast("timestamp_ntz")
+    values = {"id": F.col("__n") + F.lit(max_id), "sku": F.coalesce("__key", F.lit("")), "created_at": now, "updated_at": now}
+    new = ranked.select(*[
+        (values[f.name] if f.name in values else F.col(f.name) if f.name in ranked.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in catalog.schema.fields
+    ])
+    return decided.select("linha", "arquivo", "outcome", F.when(F.col("outcome") != "invalid", F.col("__key")).alias("sku")), catalog.unionByName(new)
+
+
+def delete_inactive_suppliers(people: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Delete inactive suppliers: (their products, people without them, products with new links).
+
+    A product belongs to the suppliers of its trimmed supplier name, and keeps
+    the name while one of them stays. The report has ``id``, ``fornecedor``
+    and ``restantes`` (suppliers of that name that stay).
+    """
+    supplier = F.coalesce(F.upper(trim_all("tipo")) == "F", F.lit(False))
+    gone = supplier & ~F.coalesce("ativo", F.lit(True))
+    named = people.where(supplier).select(trim_all("nome").alias("__nome"), gone.alias("sai")).where("__nome <> ''")
+    names = named.groupBy("__nome").agg(F.count_if(~F.col("sai")).alias("restantes"), F.count_if("sai").alias("saem")).where("saem > 0")
+    linked = products.join(names, trim_all("fornecedor") == F.col("__nome"), "left")
+    link = F.when(F.coalesce(F.col("restantes") > 0, F.lit(True)), F.col("fornecedor"))
+    linked = linked.withColumn("fornecedor", link)
+    return linked.where("saem > 0").select("id", "fornecedor", "restantes"), people.where(~gone), linked.select(*products.columns)

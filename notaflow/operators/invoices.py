@@ -17,13 +17,15 @@ product and two small reference tables. The plan:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notaflow.functions.codes import normalize_code, region_of, state_or_null
+from notaflow.functions.dates import month_start
 from notaflow.functions.numbers import MONEY, r2
 from notaflow.functions.text import fold_key
 from notaflow.operators.joins import bounded_broadcast
+from notaflow.session import materialize
 
 HEADER_COLUMNS = (
     "id", "filial_id", "emitente_id", "destinatario_id", "numero", "serie", "modelo", "tipo_operacao",
@@ -389,3 +391,69 @@ def product_pairs(sold: DataFrame) -> DataFrame:
         "produto_a", "produto_b", "notas", (together / F.lit(invoices)).alias("suporte"),
         (together * F.lit(invoices) / (F.col("notas_produto_a").cast("double") * F.col("notas_produto_b"))).alias("lift"),
     )
+
+
+def status_history(received: DataFrame) -> DataFrame:
+    """Periods in which each invoice kept its status: ``id``, ``desde``, ``ate`` (NULL: still), ``status``, ``versoes``.
+
+    All received versions count, in the order of their receipt and whatever
+    order they come in; exact repeats count once.
+    """
+    versions = received.select("id", "recebido_em", fold_key("status").alias("status")).distinct()
+    invoice = Window.partitionBy("id").orderBy("recebido_em")
+    # Versions of one invoice are few.
+    changed = (F.row_number().over(invoice) == 1) | ~F.col("status").eqNullSafe(F.lag("status").over(invoice))
+    periods = versions.withColumn("muda", changed.cast("int")).withColumn("periodo", F.sum("muda").over(invoice))
+    found = periods.groupBy("id", "periodo").agg(
+        F.min("recebido_em").alias("desde"), F.first("status").alias("status"), F.count(F.lit(1)).alias("versoes")
+    )
+    until = F.lead("desde").over(Window.partitionBy("id").orderBy("periodo"))
+    return found.select("id", "desde", until.alias("ate"), "status", "versoes")
+
+
+def close_icms_periods(estimates: DataFrame, headers: DataFrame) -> DataFrame:
+    """ICMS account of every branch and month of issue: debits, credits, what is due and the credit carried on.
+
+    ``estimates`` are the lines of ``estimate_line_taxes``, ``headers`` current
+    headers. The credit left after a month is the running total of credits
+    less debits, measured from its lowest level so far (or zero), so no month
+    waits for the one before.
+    """
+    amount = "decimal(20,2)"
+    issued = headers.where("status = 'EMITIDA' AND tipo_operacao IN ('SAIDA', 'ENTRADA') AND data_emissao IS NOT NULL")
+    taxes = estimates.groupBy("nf_id").agg(F.sum("v_icms").alias("icms"))
+    sides = [F.sum(F.when(F.col("tipo_operacao") == way, F.coalesce("icms", _zero())).otherwise(_zero())).cast(amount) for way in ("SAIDA", "ENTRADA")]
+    monthly = issued.join(taxes, F.col("id") == F.col("nf_id"), "left").groupBy("filial_id", month_start(F.col("data_emissao")).alias("mes")).agg(
+        sides[0].alias("debito"), sides[1].alias("credito")
+    )
+    # One row per month.
+    branch = Window.partitionBy("filial_id").orderBy("mes")
+    level = monthly.withColumn("nivel", F.sum(F.col("credito") - F.col("debito")).over(branch))
+    left = F.col("nivel") - F.least(F.min("nivel").over(branch), _zero())
+    closed = level.withColumn("credito_final", left.cast(amount))
+    closed = closed.withColumn("credito_anterior", F.coalesce(F.lag("credito_final").over(branch), _zero()).cast(amount))
+    due = F.greatest(F.col("debito") - F.col("credito") - F.col("credito_anterior"), _zero())
+    return closed.select("filial_id", "mes", "debito", "credito", "credito_anterior", due.cast(amount).alias("a_recolher"), "credito_final")
+
+
+def rebill_cancelled_sales(headers: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """All lines of the drafts that take over lines of cancelled sales, numbered anew.
+
+    A recipient's cancelled sales go to their newest draft. Lines of unknown
+    products or without a positive quantity stay behind. Returns the columns of
+    ``items`` with ``origem_nf_id`` (NULL: the draft's own line) and ``item_novo``.
+    """
+    sales = headers.where("tipo_operacao = 'SAIDA' AND destinatario_id IS NOT NULL")
+    drafts = sales.where("status = 'RASCUNHO'").groupBy("destinatario_id").agg(F.max_by(F.struct("id", "uf_origem", "uf_destino"), "id").alias("r"))
+    cancelled = sales.where("status = 'CANCELADA'").select(F.col("id").alias("nf_id"), "destinatario_id").join(drafts, "destinatario_id")
+    known = products.select(F.col("id").alias("produto_id"), *[F.col(c).alias(f"p_{c}") for c in ("sku", "descricao", "ncm", "cest")])
+    sold = price_lines(distinct_lines(items.where("qtd > 0")).join(cancelled, "nf_id"), products).join(known, "produto_id")
+    same = F.coalesce(F.col("r.uf_origem") == F.col("r.uf_destino"), F.lit(False))
+    values = {c: F.col(f"p_{c}") for c in ("sku", "descricao", "ncm", "cest")} | {
+        "v_unit": F.col("v_unit_efetivo"), "cfop": F.when(same, "5102").otherwise("6102"), "nf_id": F.col("r.id"), "origem_nf_id": F.col("nf_id"),
+    }
+    added = materialize(sold.select(*[values.get(c, F.col(c)).alias(c) for c in (*items.columns, "origem_nf_id")]), "refaturadas")
+    own = distinct_lines(items.join(added.select("nf_id").distinct(), "nf_id")).select(*items.columns)
+    every = own.withColumn("origem_nf_id", F.lit(None).cast("bigint")).unionByName(added)
+    order = Window.partitionBy("nf_id").orderBy(F.col("origem_nf_id").asc_nulls_first(), "item")
+    return every.withColumn("item_novo", F.row_number().over(order).cast("int"))

@@ -60,6 +60,23 @@ def catalog_bulk_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/resultados")
 
 
+def catalog_new_products_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inserted, skipped and invalid rows of every import file; the new catalog and each row's outcome are written."""
+    outcomes, catalog = cat.import_new_products(_products(spark, data_dir), _batch(spark, data_dir), RUN_TIMESTAMP)
+    outcomes = materialize(outcomes, "resultados")
+    materialize(catalog, "catalogo")
+    counts = [F.count_if(F.col("outcome") == o).alias(o) for o in ("inserted", "skipped", "invalid")]
+    return outcomes.groupBy("arquivo").agg(F.count(F.lit(1)).alias("linhas"), *counts)
+
+
+def supplier_delete_unlink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products of deleted suppliers with their new link; the remaining people and all products are written."""
+    report, people, products = cat.delete_inactive_suppliers(read_table(spark, data_dir, "pessoas"), _products(spark, data_dir))
+    materialize(people, "pessoas")
+    materialize(products, "produtos")
+    return report
+
+
 def catalog_upsert_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table after the upsert, as written; the counts are written too."""
     products, counts = cat.upsert_by_sku(_products(spark, data_dir), _batch(spark, data_dir))

@@ -380,3 +380,12 @@ SELECT tabela, 'id', id, 'faixa' FROM (
   SELECT 'tbl_cliente' AS tabela, id FROM pessoas WHERE upper(trim(tipo)) = 'C' UNION ALL SELECT 'tbl_produto', id FROM produtos
 ) WHERE id NOT BETWEEN -2147483648 AND 2147483647
 """
+
+SUPPLIER_DELETE_UNLINK_SQL = """
+WITH f AS (
+  SELECT trim(nome) AS nome, count(*) FILTER (WHERE ativo IS DISTINCT FROM false) AS restantes, count(*) FILTER (WHERE ativo = false) AS saem
+  FROM pessoas WHERE upper(trim(tipo)) = 'F' AND trim(nome) <> '' GROUP BY 1
+)
+SELECT id, CASE WHEN restantes > 0 THEN fornecedor END AS fornecedor, restantes
+FROM produtos JOIN f ON trim(fornecedor) = nome WHERE saem > 0
+"""

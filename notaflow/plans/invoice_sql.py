@@ -416,3 +416,49 @@ LEFT JOIN ({INVOICE_ITEM_TAXES_SQL}) t ON t.nf_id = h.id
 LEFT JOIN (SELECT DISTINCT nf_id, item, sku, descricao, qtd, v_unit FROM nf_itens) l ON l.nf_id = t.nf_id AND l.item = t.item
 LEFT JOIN ({INVOICE_TOTALS_SQL}) n ON n.nf_id = h.id
 """
+
+INVOICE_STATUS_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT id, recebido_em, upper(strip_accents(trim(status))) AS status FROM nf_cabecalho),
+c AS (SELECT *, status IS DISTINCT FROM lag(status) OVER w OR row_number() OVER w = 1 AS muda FROM v WINDOW w AS (PARTITION BY id ORDER BY recebido_em)),
+p AS (SELECT *, count(*) FILTER (WHERE muda) OVER (PARTITION BY id ORDER BY recebido_em) AS n FROM c),
+g AS (SELECT id, n, min(recebido_em) AS desde, any_value(status) AS status, count(*) AS versoes FROM p GROUP BY id, n)
+SELECT id, desde, lead(desde) OVER (PARTITION BY id ORDER BY n) AS ate, status, versoes FROM g
+"""
+
+ICMS_PERIOD_CLOSING_SQL = f"""
+WITH RECURSIVE m AS (
+  SELECT h.filial_id, CAST(date_trunc('month', h.data_emissao) AS DATE) AS mes,
+         coalesce(sum(e.v_icms) FILTER (WHERE h.tipo_operacao = 'SAIDA'), 0)::DECIMAL(20,2) AS debito,
+         coalesce(sum(e.v_icms) FILTER (WHERE h.tipo_operacao = 'ENTRADA'), 0)::DECIMAL(20,2) AS credito
+  FROM ({CURRENT_HEADERS_SQL}) c JOIN (SELECT DISTINCT id, recebido_em, filial_id, data_emissao, upper(strip_accents(trim(tipo_operacao))) AS tipo_operacao
+        FROM nf_cabecalho) h ON h.id = c.id AND h.recebido_em = c.recebido_em
+  LEFT JOIN ({INVOICE_LINE_TAX_ESTIMATE_SQL}) e ON e.nf_id = h.id
+  WHERE c.status = 'EMITIDA' AND h.tipo_operacao IN ('SAIDA', 'ENTRADA') AND h.data_emissao IS NOT NULL GROUP BY ALL
+), o AS (SELECT *, row_number() OVER (PARTITION BY filial_id ORDER BY mes) AS n FROM m),
+r AS (
+  SELECT filial_id, n, mes, debito, credito, 0::DECIMAL(20,2) AS credito_anterior,
+         greatest(credito - debito, 0)::DECIMAL(20,2) AS credito_final FROM o WHERE n = 1
+  UNION ALL
+  SELECT o.filial_id, o.n, o.mes, o.debito, o.credito, r.credito_final, greatest(r.credito_final + o.credito - o.debito, 0)::DECIMAL(20,2)
+  FROM r JOIN o ON o.filial_id = r.filial_id AND o.n = r.n + 1
+)
+SELECT filial_id, mes, debito, credito, credito_anterior,
+       greatest(debito - credito - credito_anterior, 0)::DECIMAL(20,2) AS a_recolher, credito_final FROM r
+"""
+
+CANCELLED_SALE_REBILLING_SQL = BASE_CTE + """, vendas AS (SELECT * FROM headers WHERE tipo_operacao = 'SAIDA'),
+rascunhos AS (SELECT destinatario_id, max(id) AS id FROM vendas WHERE status = 'RASCUNHO' GROUP BY 1),
+linhas AS (SELECT DISTINCT * FROM nf_itens),
+somadas AS (
+  SELECT r.id AS nf_id, l.nf_id AS origem_nf_id, l.item, l.produto_id, p.sku, p.descricao, p.ncm, p.cest,
+         CASE WHEN d.uf_origem = d.uf_destino THEN '5102' ELSE '6102' END AS cfop, l.qtd,
+         CASE WHEN coalesce(l.v_unit, 0) = 0 THEN coalesce(p.preco_venda, 0) ELSE l.v_unit END AS v_unit
+  FROM vendas c JOIN rascunhos r USING (destinatario_id) JOIN headers d ON d.id = r.id JOIN linhas l ON l.nf_id = c.id JOIN produtos p ON p.id = l.produto_id
+  WHERE c.status = 'CANCELADA' AND l.qtd > 0
+), todas AS (
+  SELECT nf_id, NULL AS origem_nf_id, item, produto_id, sku, descricao, ncm, cest, cfop, qtd, v_unit FROM linhas WHERE nf_id IN (SELECT nf_id FROM somadas)
+  UNION ALL SELECT * FROM somadas
+)
+SELECT nf_id, row_number() OVER (PARTITION BY nf_id ORDER BY origem_nf_id NULLS FIRST, item) AS item_novo,
+       origem_nf_id, item, produto_id, sku, descricao, ncm, cest, cfop, qtd, v_unit FROM todas
+"""

@@ -340,6 +340,28 @@ def draft_line_renumbering(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("nf_id", "item", renumber.cast("int").alias("item_novo"))
 
 
+def invoice_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each invoice had each status, as written."""
+    return materialize(inv.status_history(read_table(spark, data_dir, "nf_cabecalho")), "historico")
+
+
+def icms_period_closing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ICMS account of every branch, month by month."""
+    estimates = inv.estimate_line_taxes(_priced_with_header(spark, data_dir, ["status"]))
+    return inv.close_icms_periods(estimates, _headers(spark, data_dir))
+
+
+def cancelled_sale_rebilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drafts that cancelled sales were added to; all invoice lines are written with these drafts changed."""
+    items = _items(spark, data_dir)
+    billed = materialize(inv.rebill_cancelled_sales(_headers(spark, data_dir), items, read_table(spark, data_dir, "produtos")), "rascunhos")
+    others = items.join(billed.select("nf_id").distinct(), "nf_id", "left_anti").select(*items.columns)
+    materialize(others.unionByName(billed.withColumn("item", F.col("item_novo")).select(*items.columns)), "itens")
+    return billed.select(
+        "nf_id", "item_novo", "origem_nf_id", "item", "produto_id", "sku", "descricao", "ncm", "cest", "cfop", "qtd", "v_unit"
+    )
+
+
 QUANTILES = (0.25, 0.50, 0.75, 0.95)
 
 

@@ -99,6 +99,10 @@ CASES = [
     (catalog_sql.MUNICIPALITY_IMPORT_SQL, invoices.municipality_import),
     (catalog_sql.MOVEMENT_CITY_CODES_SQL, movements.movement_city_codes),
     (catalog_sql.CATALOG_BATCH_SEARCH_SQL, catalog.catalog_batch_search),
+    (catalog_sql.SUPPLIER_DELETE_UNLINK_SQL, catalog.supplier_delete_unlink),
+    (invoice_sql.INVOICE_STATUS_HISTORY_SQL, invoices.invoice_status_history),
+    (invoice_sql.ICMS_PERIOD_CLOSING_SQL, invoices.icms_period_closing),
+    (invoice_sql.CANCELLED_SALE_REBILLING_SQL, invoices.cancelled_sale_rebilling),
     (catalog_sql.RELATIONAL_LOAD_CHECK_SQL, quality.relational_load_check),
     (sales_sql.ROLLING_ACTIVE_CUSTOMERS_SQL, sales.rolling_active_customers),
     (invoice_sql.INVOICE_JSON_EXCHANGE_SQL, invoices.invoice_json_exchange),
