@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,10 +29,13 @@ from notaflow.session import materialize
 LONG_RUN = re.compile(r"[A-Za-z0-9+/_.\-]{16,}={0,2}")
 #: The password in an address such as ``db://user:password@host``.
 IN_ADDRESS = re.compile(r"://[^\s/:@]{0,64}:([^\s/@]{1,256})@")
+#: Parts of names whose values are looked at, in any case.
+KEY_NAMES = ("passw", "passphrase", "pwd", "secret", "token", "key", "credential", "auth")
 #: A key-like name, an equals sign or colon, and the value: in quotes, or up to white space or the next ``&name=``,
 #: after the word that names a way of authorisation.
 ASSIGNED = re.compile(
-    r"""(?:passw|passphrase|pwd|secret|token|key|credential|auth)[\w.\-]{0,64}["'`\]]{0,2}[ \t]{0,8}(?::=|=>|=|:)[ \t]{0,8}"""
+    rf"""(?:{"|".join(KEY_NAMES)})"""
+    r"""[\w.\-]{0,64}["'`\]]{0,2}[ \t]{0,8}(?::=|=>|=|:)[ \t]{0,8}"""
     r"""(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|["'`]?(?:(?:bearer|basic)[ \t]{1,8}(?=\S))?((?:(?!&[\w.\-]{1,64}=)[^\s"'`])(?:(?!&[\w.\-]{1,64}=)\S)*))""",
     re.IGNORECASE,
 )
@@ -46,22 +50,44 @@ NEIGHBOUR_BUCKETS = 48
 NEIGHBOURHOOD = 40
 
 
+def _assignments(text: str) -> Iterator[re.Match[str]]:
+    """The matches of ``ASSIGNED``, tried only where one of the names stands: most texts have none."""
+    folded = text.lower()
+    if len(folded) != len(text):  # A few letters become two in lower case, which moves the places.
+        yield from ASSIGNED.finditer(text)
+        return
+    places = []
+    for name in KEY_NAMES:
+        at = folded.find(name)
+        while at >= 0:
+            places.append(at)
+            at = folded.find(name, at + 1)
+    end = 0
+    for at in sorted(places):
+        if at >= end and (m := ASSIGNED.match(text, at)):
+            end = m.end()
+            yield m
+
+
 def candidates(text: str | None) -> list[tuple[int, int]]:
     """Start and length of everything that could be a secret, in code points and in order.
 
     A long run inside an assigned value is part of that candidate.
     """
+    text = text or ""
     found = []
-    for m in ASSIGNED.finditer(text or ""):
+    for m in _assignments(text):
         value = m[m.lastindex]
         found.append((m.start(m.lastindex), len(value.rstrip(CLOSING) or value) if m.lastindex == 3 else len(value)))
-    for m in IN_ADDRESS.finditer(text or ""):
-        if not any(start < m.end(1) and m.start(1) < start + length for start, length in found):
+    starts = [start for start, _ in found]
+    for m in IN_ADDRESS.finditer(text):
+        before = bisect_left(starts, m.end(1)) - 1
+        if before < 0 or sum(found[before]) <= m.start(1):
             found.append((m.start(1), len(m[1])))
     found.sort()
-    assigned = iter([*found, (len(text or ""), 0)])
+    assigned = iter([*found, (len(text), 0)])
     start, length = next(assigned)
-    for m in LONG_RUN.finditer(text or ""):
+    for m in LONG_RUN.finditer(text):
         while start + length <= m.start() and length:
             start, length = next(assigned)
         if not (start <= m.start() and m.end() <= start + length) and any(c.isalnum() for c in m[0]):
