@@ -17,6 +17,37 @@ REGIONS: dict[str, tuple[str, ...]] = {
 }
 STATES: tuple[str, ...] = tuple(sorted(uf for ufs in REGIONS.values() for uf in ufs))
 
+# Approximate centre of each state: latitude and longitude in degrees.
+STATE_CENTRES: dict[str, tuple[float, float]] = {
+    "AC": (-9.98, -67.81),
+    "AL": (-9.62, -35.73),
+    "AM": (-3.12, -60.02),
+    "AP": (0.03, -51.07),
+    "BA": (-12.97, -38.50),
+    "CE": (-3.73, -38.52),
+    "DF": (-15.79, -47.88),
+    "ES": (-20.32, -40.33),
+    "GO": (-16.68, -49.25),
+    "MA": (-2.53, -44.30),
+    "MG": (-19.92, -43.94),
+    "MS": (-20.45, -54.62),
+    "MT": (-15.60, -56.10),
+    "PA": (-1.45, -48.50),
+    "PB": (-7.12, -34.86),
+    "PE": (-8.05, -34.88),
+    "PI": (-5.09, -42.80),
+    "PR": (-25.43, -49.27),
+    "RJ": (-22.91, -43.17),
+    "RN": (-5.79, -35.21),
+    "RO": (-8.76, -63.90),
+    "RR": (2.82, -60.67),
+    "RS": (-30.03, -51.23),
+    "SC": (-27.59, -48.55),
+    "SE": (-10.91, -37.07),
+    "SP": (-23.55, -46.63),
+    "TO": (-10.25, -48.33),
+}
+
 
 def state_or_null(c: Column | str) -> Column:
     """Trimmed, upper-cased state code; NULL unless one of the 27."""

@@ -60,13 +60,20 @@ def product_warnings(ean: Column, cfop: Column) -> Column:
     return F.array_compact(F.array(*[F.when(c, F.lit(n)) for c, n in checks]))
 
 
-def validate_catalog(products: DataFrame) -> DataFrame:
-    """Errors and warnings of every catalog product."""
+def validate_catalog(products: DataFrame, check_cest: bool = False) -> DataFrame:
+    """Errors and warnings of every catalog product.
+
+    With ``check_cest``, a CEST whose digits aren't seven is an error, and a missing one a warning.
+    """
     errors = product_errors(
         F.col("categoria"), F.col("descricao"), F.col("unidade"),
         F.coalesce(F.col("estoque") >= 0, F.lit(False)), F.col("preco_venda"), F.col("ncm"), F.col("ean"),
     )
     warnings = product_warnings(F.col("ean"), F.col("cfop"))
+    if check_cest:
+        digits = F.length(F.coalesce(digits_only("cest"), F.lit("")))
+        errors = F.concat(errors, F.when(digits.isin(0, 7), F.array().cast("array<string>")).otherwise(F.array(F.lit("cest"))))
+        warnings = F.concat(warnings, F.when(digits > 0, F.array().cast("array<string>")).otherwise(F.array(F.lit("sem_cest"))))
     return products.select("id", errors.alias("erros"), warnings.alias("avisos"), (F.size(errors) == 0).alias("valido"))
 
 
@@ -405,6 +412,24 @@ def majority_toggle(products: DataFrame, selected: Column, as_of: dt.datetime) -
     return chosen.select("id", F.lit(True).alias("ativo"), F.lit(None).cast("timestamp_ntz").alias("inativado_at"))
 
 
+def flip_flags(products: DataFrame, keys: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The products whose ``id`` is in ``keys``, each with its active flag turned round.
+
+    A NULL flag counts as inactive. ``inativado_at`` is set where the flag goes
+    off and cleared where it goes on. Repeated and unknown keys change nothing.
+    """
+    on = ~F.coalesce(F.col("ativo"), F.lit(False))
+    since = F.when(~on, F.lit(as_of).cast("timestamp_ntz"))
+    return products.join(keys.select("id"), "id", "left_semi").select("id", on.alias("ativo"), since.alias("inativado_at"))
+
+
+def flags_against_use(products: DataFrame, movements: DataFrame) -> DataFrame:
+    """Ids of active products that never moved and of inactive ones that did."""
+    moved = movements.select(F.col("product_id").alias("id"), F.lit(True).alias("__moved")).distinct()
+    active = F.coalesce(F.col("ativo"), F.lit(False))
+    return products.join(moved, "id", "left").where(active != F.coalesce("__moved", F.lit(False))).select("id")
+
+
 def apply_toggle(products: DataFrame, changes: DataFrame) -> DataFrame:
     """Catalog with the toggled flags applied."""
     c = changes.select("id", F.col("ativo").alias("__a"), F.col("inativado_at").alias("__i"), F.lit(True).alias("__hit"))
@@ -520,11 +545,20 @@ def registration_errors(people: DataFrame, products: DataFrame) -> DataFrame:
     return suppliers.unionByName(products.select(F.lit("produto").alias("cadastro"), "id", error.alias("erro")))
 
 
-def facet_search(products: DataFrame, text: str, active: bool | None = True, kind: str | None = "Bem") -> DataFrame:
-    """Facet filters plus free text over fields joined by single spaces (spans fields)."""
+#: Product columns that a search can be narrowed by.
+FACETS = ("tipo", "categoria", "marca")
+
+
+def text_matches(text: str) -> Column:
+    """Whether a product's fields, joined by single spaces, hold ``text`` in any case; a match can span fields."""
     fields = ("sku", "descricao", "categoria", "marca", "ncm", "ean", "fornecedor")
     joined = F.lower(F.concat_ws(" ", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in fields]))
-    cond = F.instr(joined, text.lower()) > 0
+    return F.instr(joined, text.lower()) > 0
+
+
+def facet_search(products: DataFrame, text: str, active: bool | None = True, kind: str | None = "Bem") -> DataFrame:
+    """Facet filters plus free text over fields joined by single spaces (spans fields)."""
+    cond = text_matches(text)
     if active is not None:
         cond = cond & F.coalesce(F.col("ativo") == F.lit(active), F.lit(False))
     if kind is not None:
@@ -532,6 +566,28 @@ def facet_search(products: DataFrame, text: str, active: bool | None = True, kin
     return products.filter(cond).select("id")
 
 
+def facet_counts(products: DataFrame, text: str, chosen: dict[str, list[str]], facets: tuple[str, ...] = FACETS) -> DataFrame:
+    """How many products each value of each facet would show, beside those chosen in the other facets.
+
+    ``chosen`` maps facets to the values ticked in them; a facet without ticks
+    lets everything pass. A facet's own ticks don't narrow its counts, so that
+    a user sees what another tick would add. Values compare trimmed; blank ones
+    are counted as ``''``. All facets are counted in one pass, with one row per
+    value leaving each task. Returns ``faceta``, ``valor``, ``produtos`` and ``escolhido``.
+    """
+    value = {f: F.coalesce(trim_all(F.col(f)), F.lit("")) for f in facets}
+    ticked = {f: value[f].isin(*chosen[f]) if chosen.get(f) else F.lit(True) for f in facets}
+    shown = []
+    for f in facets:
+        others = F.lit(True)
+        for other in facets:
+            others = others if other == f else others & ticked[other]
+        shown.append(F.when(others, F.struct(F.lit(f).alias("faceta"), value[f].alias("valor"), F.lit(bool(chosen.get(f))).alias("__any"), ticked[f].alias("__on"))))
+    found = products.where(text_matches(text)).select(F.explode(F.array_compact(F.array(*shown))).alias("s"))
+    counts = found.groupBy("s.faceta", "s.valor").agg(F.count(F.lit(1)).alias("produtos"), F.bool_and(F.col("s.__any") & F.col("s.__on")).alias("escolhido"))
+    return counts.select("faceta", "valor", "produtos", "escolhido")
+
+
 def reconcile_skus(catalog: DataFrame, batch: DataFrame) -> DataFrame:
     """Distinct SKUs of both tables with membership flags (union, intersection, differences)."""
     a = catalog.select(sku_key("sku").alias("sku")).filter(F.col("sku").isNotNull()).distinct().withColumn("no_catalogo", F.lit(True))

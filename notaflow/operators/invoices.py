@@ -319,6 +319,22 @@ def estimate_line_taxes(priced_lines: DataFrame) -> DataFrame:
     return priced_lines.withColumns(cols)
 
 
+def estimate_by_destination(priced_lines: DataFrame, rates: DataFrame) -> DataFrame:
+    """The line estimate with ICMS at the rate of the destination state, and IPI at the line's own rate.
+
+    A state that is unknown or has no rate counts with 18%. ``aliq_ipi``, in
+    percent, is an optional column of the lines; without it, or where it is
+    NULL, there is no IPI. Signs and zeroed lines are those of ``estimate_line_taxes``.
+    """
+    lines = with_state_rates(estimate_line_taxes(priced_lines), rates)
+    icms = F.when(F.col("__icms_dest") > 0, F.col("__icms_dest")).otherwise(F.lit(18).cast("decimal(7,4)"))
+    ipi = F.coalesce(F.col("aliq_ipi").cast("decimal(7,4)"), F.lit(0)) if "aliq_ipi" in lines.columns else F.lit(0)
+    # Zeroed lines have a value of 0, and so no taxes.
+    taxes = {name: (r2(F.abs("valor") * _pct(rate.cast("decimal(7,4)"))) * F.signum("valor").cast("decimal(1,0)")).cast(MONEY)
+             for name, rate in {"v_icms": icms, "v_ipi": ipi}.items()}
+    return lines.withColumns({**taxes, "aliq_icms": icms}).drop("__icms_dest", "__fcp_dest")
+
+
 def rollup_estimates(estimates: DataFrame, headers: DataFrame) -> DataFrame:
     """Totals from the line estimates for every current invoice, 0 when it has no lines."""
     def total(c: Column) -> Column:

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from notaflow.functions.codes import STATES
+from notaflow.functions.codes import STATE_CENTRES, STATES
 from notaflow.functions.dates import month_start, week_start
 from notaflow.functions.formatting import brl, integer_text, percent_text
 from notaflow.functions.numbers import r2, safe_ratio
@@ -349,6 +349,20 @@ def revenue_by_state(sales: DataFrame) -> DataFrame:
     )
 
 
+def revenue_map(sales: DataFrame) -> DataFrame:
+    """Revenue of each state with the place of its bubble on a map; unknown states drop.
+
+    ``share`` is the state's part of the revenue of all states on the map.
+    """
+    places = F.create_map(*[
+        part for uf, (lat, lon) in STATE_CENTRES.items() for part in (F.lit(uf), F.struct(F.lit(lat).alias("lat"), F.lit(lon).alias("lon")))
+    ])
+    # At most one row per state is left here, so one window over all of them is small.
+    by_state = revenue_by_state(sales).withColumn("place", places[F.col("uf")])
+    total = F.sum("receita").over(Window.partitionBy()).cast("double")
+    return by_state.select("uf", "receita", safe_ratio(F.col("receita").cast("double"), total).alias("share"), "place.lat", "place.lon")
+
+
 def abc_curve(sales: DataFrame) -> DataFrame:
     """ABC classes of products by revenue: A up to 80% of the total, B up to 95%, else C.
 

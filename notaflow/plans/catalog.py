@@ -29,6 +29,11 @@ def catalog_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.validate_catalog(_products(spark, data_dir))
 
 
+def product_form_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checks of the product form: those of the catalog, and the CEST."""
+    return cat.validate_catalog(_products(spark, data_dir), check_cest=True)
+
+
 def catalog_issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.issue_counts(_products(spark, data_dir))
 
@@ -94,6 +99,15 @@ def catalog_bulk_toggle(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.majority_toggle(_products(spark, data_dir), trim_all("categoria") == TOGGLE_CATEGORY, RUN_TIMESTAMP)
 
 
+def catalog_flags_by_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active flags that contradict the stock movements, turned round; the changed catalog is written too."""
+    products = _products(spark, data_dir)
+    keys = cat.flags_against_use(products, read_table(spark, data_dir, "movimentos"))
+    changes = materialize(cat.flip_flags(products, keys, RUN_TIMESTAMP), "trocas")
+    cat.apply_toggle(products, changes).write.parquet(new_work_dir(spark, "catalogo"))
+    return changes
+
+
 def product_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deletion report; the remaining products and movements are written too."""
     return write_delete_cascade(spark, data_dir, new_work_dir(spark, "exclusao"))
@@ -134,6 +148,11 @@ def catalog_facet_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.facet_search(_products(spark, data_dir), "usb", active=True, kind="Bem")
 
 
+def catalog_facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products per kind, category and brand for a search for cables, with two categories ticked."""
+    return cat.facet_counts(_products(spark, data_dir), "cabo", {"categoria": ["Eletrônicos", "Informática"]})
+
+
 def sku_set_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.reconcile_skus(_products(spark, data_dir), _batch(spark, data_dir))
 

@@ -53,6 +53,14 @@ WITH checked AS (
 
 CATALOG_VALIDATION_SQL = CATALOG_VALIDATION_CTE + "SELECT id, erros, avisos, len(erros) = 0 AS valido FROM checked"
 
+PRODUCT_FORM_VALIDATION_SQL = CATALOG_VALIDATION_CTE + r"""
+, cest AS (SELECT id, length(regexp_replace(coalesce(cest, ''), '[^0-9]', '', 'g')) AS digits FROM produtos)
+SELECT id, CASE WHEN digits IN (0, 7) THEN erros ELSE list_append(erros, 'cest') END AS erros,
+       CASE WHEN digits = 0 THEN list_append(avisos, 'sem_cest') ELSE avisos END AS avisos,
+       len(erros) = 0 AND digits IN (0, 7) AS valido
+FROM checked JOIN cest USING (id)
+"""
+
 CATALOG_ISSUE_COUNTS_SQL = CATALOG_VALIDATION_CTE + r"""
 , c AS (
   SELECT count(*) FILTER (WHERE list_contains(erros, 'ncm')) AS ncm_invalido,
@@ -109,6 +117,19 @@ WHERE ativo AND tipo = 'Bem'
                                coalesce(ncm, ''), coalesce(ean, ''), coalesce(fornecedor, ''))), 'usb')
 """
 
+CATALOG_FACET_COUNTS_SQL = r"""
+WITH found AS (
+  SELECT coalesce(trim(tipo), '') AS tipo, coalesce(trim(categoria), '') AS categoria, coalesce(trim(marca), '') AS marca,
+         coalesce(trim(categoria), '') IN ('Eletrônicos', 'Informática') AS ticked
+  FROM produtos
+  WHERE contains(lower(concat_ws(' ', coalesce(sku, ''), coalesce(descricao, ''), coalesce(categoria, ''), coalesce(marca, ''),
+                                 coalesce(ncm, ''), coalesce(ean, ''), coalesce(fornecedor, ''))), 'cabo')
+)
+SELECT 'tipo' AS faceta, tipo AS valor, count(*) AS produtos, false AS escolhido FROM found WHERE ticked GROUP BY tipo
+UNION ALL SELECT 'marca', marca, count(*), false FROM found WHERE ticked GROUP BY marca
+UNION ALL SELECT 'categoria', categoria, count(*), bool_and(ticked) FROM found GROUP BY categoria
+"""
+
 
 def _field_score(field: str, value: str) -> str:
     f = f"lower(trim({field}))"
@@ -139,6 +160,12 @@ SELECT id, NOT deactivate AS ativo,
 FROM sel, d
 """
 
+CATALOG_FLAGS_BY_USE_SQL = r"""
+SELECT id, NOT coalesce(ativo, false) AS ativo, CASE WHEN ativo THEN TIMESTAMP '2026-01-01 00:00:00' END AS inativado_at
+FROM produtos p
+WHERE coalesce(ativo, false) <> EXISTS (SELECT 1 FROM movimentos m WHERE m.product_id = p.id)
+"""
+
 PRODUCT_DELETE_CASCADE_SQL = r"""
 SELECT p.id, count(m.product_id) AS movimentos
 FROM produtos p LEFT JOIN movimentos m ON m.product_id = p.id

@@ -256,6 +256,16 @@ FROM difal_out d JOIN headers h ON h.id = d.nf_id WHERE d.v_difal_total IS NOT N
 
 INVOICE_LINE_TAX_ESTIMATE_SQL = BASE_CTE + "SELECT * FROM estimate_out"
 
+DESTINATION_TAX_ESTIMATE_SQL = BASE_CTE + f"""
+, by_state AS (
+  SELECT e.*, CASE WHEN r.icms > 0 THEN r.icms ELSE 18 END AS aliq
+  FROM estimate_out e LEFT JOIN headers h ON h.id = e.nf_id LEFT JOIN rates r ON r.uf = h.uf_destino
+)
+SELECT nf_id, item, v_bc, valor, CAST(aliq AS DECIMAL(7,4)) AS aliq_icms,
+       CAST({_r2('abs(valor) * aliq * 0.01::DECIMAL(3,2)')} * sign(valor) AS DECIMAL(18,2)) AS v_icms, v_pis, v_cofins
+FROM by_state
+"""
+
 INVOICE_TOTAL_ROLLUP_SQL = BASE_CTE + r"""
 , per AS (
   SELECT e.nf_id, sum(e.valor) AS total_produtos, sum(e.v_icms) AS v_icms, sum(e.v_pis) AS v_pis, sum(e.v_cofins) AS v_cofins,

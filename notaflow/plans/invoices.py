@@ -177,6 +177,13 @@ def invoice_line_tax_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return _estimates(spark, data_dir).select("nf_id", "item", "v_bc", "valor", "v_icms", "v_pis", "v_cofins")
 
 
+def destination_tax_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated taxes of every line, with ICMS at the destination's rate."""
+    priced = _priced_with_header(spark, data_dir, ["status", "uf_destino"])
+    taxed = inv.estimate_by_destination(priced, _rates(spark, data_dir))
+    return taxed.select("nf_id", "item", "v_bc", "valor", "aliq_icms", "v_icms", "v_pis", "v_cofins")
+
+
 def invoice_total_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.rollup_estimates(_estimates(spark, data_dir), _headers(spark, data_dir))
 

@@ -129,6 +129,10 @@ def revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.revenue_by_state(cleaned_sales(spark, data_dir))
 
 
+def revenue_by_state_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.revenue_map(cleaned_sales(spark, data_dir))
+
+
 def abc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.abc_curve(cleaned_sales(spark, data_dir))
 

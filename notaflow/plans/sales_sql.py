@@ -7,6 +7,8 @@ independently of the DataFrame code, so tests can compare the two.
 
 from __future__ import annotations
 
+from notaflow.functions.codes import STATE_CENTRES
+
 # Unicode White_Space characters, as an RE2 character class.
 _WS = r"[\t\n\x0b\x0c\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
@@ -119,6 +121,14 @@ WHERE uf IN ({_STATES})
 GROUP BY uf
 """
 
+_PLACES = ", ".join(f"('{uf}', {lat}::DOUBLE, {lon}::DOUBLE)" for uf, (lat, lon) in STATE_CENTRES.items())
+
+REVENUE_BY_STATE_MAP_SQL = CLEAN_SALES_CTE + f"""
+, by_state AS (SELECT uf, sum(coalesce(valor_total, 0)) AS receita FROM clean GROUP BY uf)
+SELECT uf, CAST(receita AS DECIMAL(20,2)) AS receita, CAST(receita AS DOUBLE) / CAST(sum(receita) OVER () AS DOUBLE) AS share, lat, lon
+FROM by_state JOIN (VALUES {_PLACES}) AS places(uf, lat, lon) USING (uf)
+"""
+
 SALES_FISCAL_SUMMARY_SQL = CLEAN_SALES_CTE + r"""
 SELECT nullif(cfop, '') AS cfop, uf, nullif(cst_icms, '') AS cst_icms,
        CAST(sum(valor_total) AS DECIMAL(20,2)) AS valor, count(*) AS linhas

@@ -106,6 +106,11 @@ CASES = [
     (catalog_sql.RELATIONAL_LOAD_CHECK_SQL, quality.relational_load_check),
     (sales_sql.ROLLING_ACTIVE_CUSTOMERS_SQL, sales.rolling_active_customers),
     (invoice_sql.INVOICE_JSON_EXCHANGE_SQL, invoices.invoice_json_exchange),
+    (invoice_sql.DESTINATION_TAX_ESTIMATE_SQL, invoices.destination_tax_estimate),
+    (sales_sql.REVENUE_BY_STATE_MAP_SQL, sales.revenue_by_state_map),
+    (catalog_sql.PRODUCT_FORM_VALIDATION_SQL, catalog.product_form_validation),
+    (catalog_sql.CATALOG_FLAGS_BY_USE_SQL, catalog.catalog_flags_by_use),
+    (catalog_sql.CATALOG_FACET_COUNTS_SQL, catalog.catalog_facet_counts),
 ]
 
 
