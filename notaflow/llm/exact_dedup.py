@@ -1,10 +1,9 @@
 """Exact duplicates, found with a Bloom filter so that unique documents do not shuffle.
 
-The first pass counts filter patterns: every document sets two bits of one
-64-bit word, chosen by its text's hash, and the patterns set more than once
-make up the filter. The second pass tests each document against it. Only
-documents that may be repeated are grouped by their text's digest; the rest
-pass straight through.
+The first pass counts 64-bit hashes of the texts. Those that occur more than
+once make up the filter: each sets two bits of one 64-bit word. The second pass
+tests every document against it. Only documents that may be repeated are
+grouped by their text's digest; the rest pass straight through.
 """
 
 from __future__ import annotations
@@ -15,8 +14,8 @@ from pyspark.sql import functions as F
 from notaflow.session import materialize
 
 #: The filter holds at most this many 64-bit words, so it can be sent to every
-#: task. With more documents more of them are grouped needlessly; the result
-#: stays the same.
+#: task. With over about ten million repeated texts, ever more documents are
+#: grouped needlessly; the result stays the same. Unique texts don't fill it.
 MOST_WORDS = 1 << 20
 
 
@@ -25,6 +24,17 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
+def may_repeat(digests: DataFrame) -> DataFrame:
+    """``digests`` with ``maybe``: false only where no other row has the same ``text_sha256``."""
+    hashed = digests.withColumn("hash", F.xxhash64("text_sha256"))
+    repeated = hashed.groupBy("hash").count().where("count > 1").withColumns(_filter_place(F.col("hash")))
+    bloom = repeated.groupBy("word").agg(F.bit_or("bits").alias("filter"))
+    # At most MOST_WORDS pairs of numbers.
+    tested = hashed.withColumns(_filter_place(F.col("hash"))).join(F.broadcast(bloom), "word", "left")
+    passes = F.coalesce(F.col("filter").bitwiseAND(F.col("bits")) == F.col("bits"), F.lit(False))
+    return tested.select(*digests.columns, passes.alias("maybe"))
+
+
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Say for every row of ``docs`` which row of its equal texts stays.
 
@@ -36,26 +46,20 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     than ``doc_id`` and ``text`` are ignored.
     """
     digests = materialize(docs.select("doc_id", F.sha2(normalised(F.col("text")), 256).alias("text_sha256")), "digests")
-    marked = digests.withColumns(_filter_place(F.col("text_sha256")))
-    repeated = marked.groupBy("word", "bits").count().where("count > 1")
-    bloom = repeated.groupBy("word").agg(F.bit_or("bits").alias("filter"))
-    # At most MOST_WORDS pairs of numbers.
-    tested = marked.join(F.broadcast(bloom), "word", "left")
-    passes = F.coalesce(F.col("filter").bitwiseAND(F.col("bits")) == F.col("bits"), F.lit(False))
-    maybe = tested.where(passes).select("doc_id", "text_sha256")
+    tested = may_repeat(digests)
+    maybe = tested.where("maybe").drop("maybe")
     groups = maybe.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     # Stored, so that the join deals both sides anew and can split a text with very many copies.
     groups = materialize(groups, "groups")
-    alone = tested.where(~passes).select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
+    alone = tested.where("not maybe").select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
     shared = maybe.join(groups, "text_sha256").select("doc_id", "keep_id", "group_size", "text_sha256")
     return alone.union(shared).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
 
-def _filter_place(digest: Column) -> dict[str, Column]:
-    """Word of the filter, and the two bits in it, that a text's digest sets."""
-    hashed = F.xxhash64(digest)
+def _filter_place(hashed: Column) -> dict[str, Column]:
+    """Word of the filter, and the two bits in it, that a text's hash sets."""
     bit = [F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 50)]
     one = F.lit(1).cast("long")
     return {

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from notaflow.llm.components import connected_components
-from notaflow.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates
+from notaflow.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates, may_repeat
 from notaflow.llm.line_dedup import remove_repeated_passages
 from notaflow.llm.simhash import near_duplicates, one_of_each_group, simhash
 
@@ -39,6 +39,12 @@ def test_exact_duplicates_agree_with_sql(spark, docs):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_only_repeated_texts_pass_the_filter(spark):
+    digests = spark.range(50_000).selectExpr("id as doc_id", "sha2(string(if(id % 1000 = 0, id % 7000, id)), 256) as text_sha256")
+    copies = digests.groupBy("text_sha256").count().where("count > 1").selectExpr("sum(count)").first()[0]
+    assert may_repeat(digests).where("maybe").count() == copies == 50
+
+
 def test_exact_duplicates_of_repeated_rows_and_missing_ids(docs):
     base = [r for r in exact_duplicates(docs).collect() if r["keep_id"] == 0]
     assert sorted((r["doc_id"] is None, r["kept"]) for r in base) == [(False, False), (False, True), (False, True), (True, False)]
