@@ -19,6 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until only stars remain: every node's larger
     neighbours are moved to its smallest neighbour, then its smaller ones.
     A hub's links are spread by the joins; no node's links meet in one task.
+    The joins merge: stored links are compressed, and broadcast they could fill
+    the driver.
     """
     oriented = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     stars = materialize(oriented.where("a <> b").distinct(), "links")
@@ -31,13 +33,13 @@ def _to_larger(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node of its neighbourhood."""
     both = links.union(links.select("b", "a"))
     smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    return both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    return both.join(smallest.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _to_smaller(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("a").agg(F.min("b").alias("m"))
-    moved = links.join(smallest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    moved = links.join(smallest.hint("merge"), "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.union(smallest.select("a", F.col("m").alias("b"))).distinct()
 
 

@@ -74,15 +74,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     # Equal fingerprints are one node, named by its smallest document.
     nodes = prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     links = _links(nodes.select("fingerprint"), max_bits)
-    ends = links.join(nodes.select(F.col("fingerprint").alias("x"), F.col("node").alias("a")), "x").join(
-        nodes.select(F.col("fingerprint").alias("y"), F.col("node").alias("b")), "y"
+    # Stored tables are compressed, so their rows may not fit the driver: joins merge, and none is broadcast.
+    ends = links.join(nodes.select(F.col("fingerprint").alias("x"), F.col("node").alias("a")).hint("merge"), "x").join(
+        nodes.select(F.col("fingerprint").alias("y"), F.col("node").alias("b")).hint("merge"), "y"
     )
     components = connected_components(ends.select("a", "b"))
-    groups = nodes.join(components, "node", "left").select(
+    groups = nodes.join(components.hint("merge"), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
     # Stored, so that the join deals both sides anew and can split a fingerprint with very many documents.
-    found = prints.join(materialize(groups, "groups"), "fingerprint", "left")
+    found = prints.join(materialize(groups, "groups").hint("merge"), "fingerprint", "left")
     return found.select(
         "doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"), "row"
     )
@@ -140,7 +141,8 @@ def _links(prints: DataFrame, max_bits: int) -> DataFrame:
         "k.start", "k.bits", "k.own", "fingerprint"
     )
     met = keyed.groupBy("start", "bits").agg(F.count(F.lit(1)).alias("n"), F.max("own").alias("own")).where("n > 1 and own")
-    candidates = keyed.drop("own").join(met.select("start", "bits", "n"), ["start", "bits"])
+    # Both sides have many keys for each fingerprint, far more than Spark expects from the stored table: neither may be broadcast.
+    candidates = keyed.drop("own").join(met.select("start", "bits", "n").hint("merge"), ["start", "bits"])
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     block = F.pmod(F.xxhash64("fingerprint"), blocks).cast("int")
     paired = candidates.withColumn("own_block", block).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))

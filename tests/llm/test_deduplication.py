@@ -5,11 +5,13 @@ import random
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from notaflow.llm.components import connected_components
 from notaflow.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates, may_repeat
 from notaflow.llm.line_dedup import remove_repeated_passages
-from notaflow.llm.simhash import near_duplicates, one_of_each_group, simhash
+from notaflow.llm.simhash import _links, near_duplicates, one_of_each_group, simhash
+from notaflow.session import materialize
 
 SCHEMA = "doc_id long, text string, row string, cuts int"
 
@@ -141,3 +143,11 @@ def test_passages_of_odd_rows(docs, spark):
     assert changed == {11}, "only the exact copy of a one-line text repeats its line"
     assert by_id[11] == ""
     assert remove_repeated_passages(docs.limit(0)).count() == exact_duplicates(docs.limit(0)).count() == near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_fingerprint_keys_are_never_broadcast(spark, capsys):
+    stored = materialize(spark.range(1000).select(F.xxhash64("id").alias("fingerprint")))
+    links = _links(stored, 4)
+    links.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+    assert links.count() == 0
