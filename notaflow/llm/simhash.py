@@ -96,7 +96,8 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4
     """
     found = near_duplicates(docs, shingle_words, max_bits)
     extra = found.where("doc_id <> component_id").select(F.col("doc_id").alias("__id"), F.col("row").alias("__row"))
-    return docs.join(extra, (F.col("doc_id") == F.col("__id")) & (F.xxhash64("text") == F.col("__row")), "left_anti")
+    same = (F.col("doc_id") == F.col("__id")) & (F.xxhash64("text") == F.col("__row"))
+    return docs.join(extra.hint("merge"), same, "left_anti")
 
 
 def _segments(max_bits: int) -> list[tuple[int, int]]:

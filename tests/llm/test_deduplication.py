@@ -151,3 +151,8 @@ def test_fingerprint_keys_are_never_broadcast(spark, capsys):
     links.explain()
     assert "BroadcastHashJoin" not in capsys.readouterr().out
     assert links.count() == 0
+
+
+def test_dropped_documents_are_never_broadcast(docs, capsys):
+    one_of_each_group(docs).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
