@@ -1,8 +1,10 @@
 """Catalog search for whole tables of searches, through an index of character runs.
 
-Every product is listed under all runs of up to three characters in its text. A
-part of a search can only occur in a product that has each of the part's runs,
-so a search looks at the products of its rarest run alone, and scores those.
+Every product is listed under the runs of a few lengths in the words of its
+text. A part of a search can only occur in a product that has each of the part's
+runs, so a search looks at the products of its rarest run alone, and scores
+those. A part is looked up by the longest runs that fit in it: a whole code is
+in few products, however many the catalog has, and three of its digits in most.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ from notaflow.operators.catalog import SEARCH_TEXT_FIELDS
 from notaflow.operators.ordering import ranked_by_value_and_id
 from notaflow.session import materialize
 
-RUN = 3
+#: Lengths of the runs. Parts under ``SHORT`` characters are looked up only for searches that have no longer ones.
+RUNS, SHORT = (1, 2, 3, 4, 5, 8, 12), 3
 #: Points of a field criterion: equal, at the start, anywhere.
 FIELD_POINTS = {"sku": (80, 55, 35), "marca": (60, 55, 35)}
 TERM_POINTS = 12
@@ -39,15 +42,26 @@ def _is_code(term: Column) -> Column:
     return F.length(digits_only(term)) >= CODE_DIGITS
 
 
-def _runs_of_search() -> Column:
-    """What a product's list must have: all runs of every part, or the whole part if it is short."""
-    def runs(part: Column) -> Column:
-        return F.when(F.length(part) < RUN, F.array(part)).otherwise(_runs(part, RUN))
+def _keys(text: Column, length: int, mark: str) -> Column:
+    """Numbers that stand for the runs of a text; should two runs share one, the score tells their products apart."""
+    return F.transform(_runs(text, length), lambda run: F.xxhash64(F.lit(mark), run))
 
-    codes = F.flatten(F.transform(F.filter("termos", _is_code), lambda t: _runs(digits_only(t), RUN)))
-    plain = F.filter("termos", lambda t: ~_is_code(t))
-    parts = F.array_compact(F.concat(F.array(*FIELD_POINTS), plain))
-    return F.array_distinct(F.concat(F.flatten(F.transform(parts, runs)), F.transform(codes, lambda r: F.concat(F.lit(DIGITS), r))))
+
+def _keys_of_search() -> Column:
+    """What a product's list must have, as (``marca_digitos``, ``tamanho``, ``trechos``) for each part of the search."""
+    def longest(part: Column, mark: str) -> Column:
+        found = F.lit(None)
+        for n in RUNS:
+            runs = F.struct(F.lit(mark).alias("marca_digitos"), F.lit(n).alias("tamanho"), _keys(part, n, mark).alias("trechos"))
+            found = F.when(F.length(part) >= n, runs).otherwise(found)
+        return found
+
+    fields = F.flatten(F.array(*[F.coalesce(words(c), F.array().cast("array<string>")) for c in FIELD_POINTS]))
+    plain = F.concat(fields, F.filter("termos", lambda t: ~_is_code(t)))
+    codes = F.transform(F.filter("termos", _is_code), digits_only)
+    long = F.filter(plain, lambda part: F.length(part) >= SHORT)
+    used = F.when(F.size(long) + F.size(codes) > 0, long).otherwise(plain)
+    return F.concat(F.transform(used, lambda part: longest(part, "")), F.transform(codes, lambda part: longest(part, DIGITS)))
 
 
 def _score() -> Column:
@@ -75,14 +89,20 @@ def search_catalog(products: DataFrame, searches: DataFrame) -> DataFrame:
     texts = materialize(products.select("id", *fields, text.alias("texto"), digits_only(text).alias("digitos")), "textos")
     searches = materialize(searches.select("busca", *FIELD_POINTS, "termos"), "buscas")
 
-    codes = F.transform(_runs(F.col("digitos"), RUN), lambda r: F.concat(F.lit(DIGITS), r))
-    listed = texts.select("id", F.explode(F.array_distinct(F.concat(codes, *[_runs(F.col("texto"), n + 1) for n in range(RUN)]))).alias("trecho"))
+    parts = searches.select("busca", F.explode(_keys_of_search()).alias("parte")).select("busca", "parte.*")
+    wanted = materialize(parts.select("busca", "marca_digitos", "tamanho", F.explode("trechos").alias("trecho")), "trechos")
+    # At most two kinds of each length: products are listed only under those that some search has.
+    kinds = sorted(tuple(kind) for kind in wanted.select("marca_digitos", "tamanho").distinct().collect())
+    lists = [F.array().cast("array<bigint>")]
+    for mark, n in kinds:
+        lists.append(_keys(F.col("digitos"), n, mark) if mark else F.flatten(F.transform(words("texto"), lambda word: _keys(word, n, ""))))
+    listed = texts.select("id", F.explode(F.array_distinct(F.concat(*lists))).alias("trecho"))
     frequency = listed.groupBy("trecho").count()
-    wanted = searches.select("busca", F.explode(_runs_of_search()).alias("trecho")).join(frequency, "trecho", "left")
     # A run that no product has counts zero: it is the rarest, and finds nothing.
-    rarest = wanted.groupBy("busca").agg(F.min_by("trecho", F.struct(F.coalesce("count", F.lit(0)), "trecho")).alias("trecho"))
+    counted = wanted.select("busca", "trecho").join(frequency.hint("merge"), "trecho", "left")
+    rarest = counted.groupBy("busca").agg(F.min_by("trecho", F.struct(F.coalesce("count", F.lit(0)), "trecho")).alias("trecho"))
     # Stored, so that the join deals both sides anew and can split a run that very many products have.
-    candidates = listed.join(materialize(rarest, "trechos"), "trecho").select("busca", "id")
+    candidates = listed.join(materialize(rarest, "raros").hint("merge"), "trecho").select("busca", "id")
     compared = candidates.join(searches.alias("s"), "busca").join(texts.alias("p"), "id")
     hits = materialize(compared.select("busca", "id", _score().alias("score")).where("score IS NOT NULL"), "achados")
     return ranked_by_value_and_id(hits, "score", descending=True, within=["busca"]).select("busca", "id", "posicao", "score")
@@ -107,6 +127,9 @@ def search_for_batch(products: DataFrame, batch: DataFrame) -> DataFrame:
         F.when(has, F.struct(F.lit(kind).alias("tipo"), s.alias("sku"), m.alias("marca"), t.alias("termos"))) for has, kind, s, m, t in asked
     ]))
     rows = batch.select("linha", F.explode(made).alias("c")).select("linha", "c.*")
-    rows = materialize(rows.withColumn("busca", F.to_json(F.struct("sku", "marca", "termos"))), "pedidos")
-    found = search_catalog(products, rows.dropDuplicates(["busca"]))
-    return rows.select("linha", "tipo", "busca").join(found, "busca").select("linha", F.col("tipo").alias("busca"), "id", "posicao", "score")
+    rows = materialize(rows.withColumn("pedido", F.to_json(F.struct("sku", "marca", "termos"))), "pedidos")
+    # Searches go by number, which takes less room than their text in every row found; stored, they keep it.
+    searches = materialize(rows.dropDuplicates(["pedido"]).withColumn("busca", F.monotonically_increasing_id()), "numeradas")
+    found = search_catalog(products, searches)
+    numbered = rows.select("linha", "tipo", "pedido").join(searches.select("pedido", "busca"), "pedido")
+    return numbered.select("linha", "tipo", "busca").join(found, "busca").select("linha", F.col("tipo").alias("busca"), "id", "posicao", "score")

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from notaflow.operators import catalog_search
 from notaflow.operators.catalog_search import search_catalog
 from notaflow.operators.constraints import RULE_SCHEMA, violations
 from notaflow.operators.ordering import exact_percentiles
@@ -109,3 +110,16 @@ def test_counts_of_import_and_audit_are_written(spark, sf_small, tmp_path):
     returned = quality.write_state_audit(spark, sf_small, f"{tmp_path}/a")
     people, fixes = read_table(spark, sf_small, "pessoas"), spark.read.parquet(f"{tmp_path}/a/correcoes")
     assert returned == {"verificados": people.where("ativo").count(), "corrigidos": fixes.where("corrigido").count()}
+
+
+def test_a_search_looks_only_at_products_with_its_whole_code(spark, monkeypatch):
+    rows = [(i, f"XYZ-{i:06d}", f"cabo {i}") for i in range(3000)]
+    empty = [F.lit(None).cast("string").alias(c) for c in ("ncm", "ean", "marca", "categoria")]
+    products = spark.createDataFrame(rows, "id long, sku string, descricao string").select("*", *empty)
+    searches = spark.createDataFrame([(i, f"xyz-{i:06d}", None, []) for i in range(0, 3000, 10)], "busca long, sku string, marca string, termos array<string>")
+    scored = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda score: scored.add(1) or score, "int").asNondeterministic()
+    points = catalog_search._score
+    monkeypatch.setattr(catalog_search, "_score", lambda: seen(points()))
+    assert sorted((r["busca"], r["id"]) for r in search_catalog(products, searches).collect()) == [(i, i) for i in range(0, 3000, 10)]
+    assert scored.value < 2 * searches.count()
