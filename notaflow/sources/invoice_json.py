@@ -30,8 +30,8 @@ def invoice_documents(headers: DataFrame, totals: DataFrame, lines: DataFrame) -
 
 
 def write_invoice_documents(documents: DataFrame, path: str) -> None:
-    """Write one JSON document a line."""
-    documents.select(F.to_json(F.struct(*documents.columns), _TIMES)).write.text(path)
+    """Write one JSON document a line, in compressed files: field names make up most of the text."""
+    documents.select(F.to_json(F.struct(*documents.columns), _TIMES)).write.text(path, compression="gzip")
 
 
 def read_invoice_documents(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -14,6 +14,7 @@ from notaflow.operators.quality import invoice_constraints
 from notaflow.plans import catalog, quality
 from notaflow.sources.delimited import BRAZILIAN, ISO, read_delimited, read_mixed_exchange, write_delimited, write_exchange
 from notaflow.sources.erp_export import read_records, restore_table, unknown_fields
+from notaflow.sources.invoice_json import read_invoice_documents, write_invoice_documents
 from notaflow.sources.municipality_files import read_municipality_files
 from notaflow.sources.tables import read_table
 
@@ -123,3 +124,11 @@ def test_a_search_looks_only_at_products_with_its_whole_code(spark, monkeypatch)
     monkeypatch.setattr(catalog_search, "_score", lambda: seen(points()))
     assert sorted((r["busca"], r["id"]) for r in search_catalog(products, searches).collect()) == [(i, i) for i in range(0, 3000, 10)]
     assert scored.value < 2 * searches.count()
+
+
+def test_invoice_documents_take_less_room_than_their_text(spark, tmp_path):
+    documents = spark.range(2000, numPartitions=1).selectExpr("struct(id, 'RASCUNHO' as status) as cabecalho")
+    write_invoice_documents(documents, f"{tmp_path}/notas")
+    text = sum(len(r["value"]) + 1 for r in spark.read.text(f"{tmp_path}/notas").collect())
+    assert sum(f.stat().st_size for f in (tmp_path / "notas").glob("part-*")) < text / 4
+    assert sorted(read_invoice_documents(spark, f"{tmp_path}/notas", documents.schema).collect()) == documents.collect()
