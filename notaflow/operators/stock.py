invoice_action_replay: leave line texts out of the shuffle

Symptom: Replaying invoice actions shuffled 544 MB for 381,477 actions and 1,625,457 invoice lines.
Evidence: To drop exact repeats, all 16 columns of every line were shuffled, twice, 139 MB each; only four columns are used afterwards.
Fix: A hash of the whole line now stands for the other columns, so that repeats are still told from lines that differ anywhere.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 886 -> 687 s, shuffle 5.28 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.19 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4118 -> 2805 s, shuffle 32.96 -> 18.86 GB, spill 8.88 -> 0.58 GB, read 6.89 -> 7.37 GB, longest task 68 -> 67 s, peak JVM execution memory of a task 940 -> 805 MB; with hot keys, at 1 GB of input CPU 752 -> 602 s, shuffle 5.23 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.17 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -92,8 +92,14 @@ def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def invoice_lines_by_product(items: DataFrame) -> DataFrame:
-    """Per invoice and product, the summed quantity (scaled to integers) of lines with a product."""
-    lines = distinct_lines(items).filter(F.col("produto_id").isNotNull())
+    """Per invoice and product, the summed quantity (scaled to integers) of lines with a product.
+
+    Exact repeats count once. The columns that aren't summed only tell repeats
+    from other lines, so a hash of the line stands for them in the shuffle.
+    """
+    # Hashing skips NULL, so where the NULLs are is hashed as well.
+    whole = F.xxhash64(*items.columns, *[F.col(c).isNull() for c in items.columns])
+    lines = distinct_lines(items.filter(F.col("produto_id").isNotNull()).select("nf_id", "item", "produto_id", "qtd", whole.alias("linha")))
     return lines.groupBy("nf_id", "produto_id").agg(
         (F.sum("qtd") * QTY_SCALE).cast("bigint").alias("q")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -192,6 +193,22 @@ def test_action_replay_matches_sequential_model(spark, monkeypatch, most_folded,
     assert all(v >= 0 for v in got_stock.values())
 
 
+def test_lines_are_summed_without_shuffling_their_texts(spark):
+    def line(nf, item, product, qty, ncm=None, cest=None):
+        return (nf, item, product, "S", "d", ncm, cest, None, "00", False, qty, Decimal("1.00"), None, Decimal("0"), Decimal("0"), None)
+
+    rows = [
+        line(1, 1, 7, Decimal(2)), line(1, 1, 7, Decimal(2)), line(1, 2, 7, Decimal("0.5")),
+        # Alike but for where a text stands: two lines.
+        line(2, 1, 7, Decimal(1), ncm="1"), line(2, 1, 7, Decimal(1), cest="1"), line(2, 2, None, Decimal(9)),
+        line(None, 1, 7, Decimal(3)), line(3, None, 8, None), line(3, None, 8, None),
+    ]
+    summed = stock.invoice_lines_by_product(spark.createDataFrame(rows, ITEM_COLUMNS))
+    assert {tuple(r) for r in summed.collect()} == {(1, 7, 25_000), (2, 7, 20_000), (None, 7, 30_000), (3, 8, None)}
+    compared = re.findall(r"HashAggregate\(keys=\[([^\]]*)", summed._jdf.queryExecution().executedPlan().toString())
+    assert compared and not any("descricao" in keys for keys in compared)
+
+
 def test_posting_of_one_hot_product_over_few_ranges(spark):
     # Made-up ledger for the test: every movement is for the same product, so
     # the posting order ranges carry the whole ledger of that one product.
