invoice_action_replay: sum the invoice lines once

Symptom: The replay shuffled 344 MB, and a good part of it was work that had been done before.
Evidence: The lines were reduced to quantities per invoice and product for the replay, and again for the final stock: 64 MB of shuffles each time.
Fix: These quantities are stored once, and both steps read them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 886 -> 687 s, shuffle 5.28 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.19 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4118 -> 2805 s, shuffle 32.96 -> 18.86 GB, spill 8.88 -> 0.58 GB, read 6.89 -> 7.37 GB, longest task 68 -> 67 s, peak JVM execution memory of a task 940 -> 805 MB; with hot keys, at 1 GB of input CPU 752 -> 602 s, shuffle 5.23 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.17 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -110,10 +110,13 @@ def opening_stock(opening: DataFrame) -> DataFrame:
     return opening.distinct()
 
 
-def replay_invoice_actions(actions: DataFrame, headers: DataFrame, items: DataFrame, opening: DataFrame) -> DataFrame:
+def replay_invoice_actions(
+    actions: DataFrame, headers: DataFrame, items: DataFrame, opening: DataFrame, summed: DataFrame | None = None
+) -> DataFrame:
     """Outcome of every action, applied in ``seq`` order per branch.
 
-    ``headers`` are current headers. Returns seq, nf_id, acao (trimmed,
+    ``headers`` are current headers; ``summed`` is what ``invoice_lines_by_product``
+    makes of ``items``, if it is there already. Returns seq, nf_id, acao (trimmed,
     lower-cased), accepted, status_after and ``sinal``, the direction in
     which an accepted action moved the invoice's stock (+1, -1 or 0).
     """
@@ -124,7 +127,8 @@ def replay_invoice_actions(actions: DataFrame, headers: DataFrame, items: DataFr
         F.col("id").alias("nf_id"), "filial_id", F.col("status").alias("status0"),
         F.coalesce(F.col("estoque_postado"), F.lit(False)).alias("posted0"), F.col("tipo_operacao").alias("tipo"),
     )
-    per_product = invoice_lines_by_product(items).join(h.select("nf_id", "filial_id"), "nf_id")
+    summed = invoice_lines_by_product(items) if summed is None else summed
+    per_product = summed.join(h.select("nf_id", "filial_id"), "nf_id")
     open_q = opening_stock(opening).select("filial_id", "produto_id", (F.col("qtd") * QTY_SCALE).cast("bigint").alias("o"))
     per_product = per_product.join(open_q, ["filial_id", "produto_id"], "left")
     per_product = per_product.withColumn("o", F.coalesce("o", F.lit(0)))
@@ -216,11 +220,17 @@ def _decide_in_rounds(known: DataFrame, per_product: DataFrame) -> tuple[DataFra
     return state.where("aberta").select(*known.columns), left, decided
 
 
-def final_branch_stock(outcomes: DataFrame, headers: DataFrame, items: DataFrame, opening: DataFrame) -> DataFrame:
-    """Stock per branch and product after the replay: opening plus accepted movements."""
+def final_branch_stock(
+    outcomes: DataFrame, headers: DataFrame, items: DataFrame, opening: DataFrame, summed: DataFrame | None = None
+) -> DataFrame:
+    """Stock per branch and product after the replay: opening plus accepted movements.
+
+    ``summed`` is as in ``replay_invoice_actions``.
+    """
+    summed = invoice_lines_by_product(items) if summed is None else summed
     moved = outcomes.filter(F.col("accepted") & (F.col("sinal") != 0)).select("nf_id", "sinal")
     h = headers.select(F.col("id").alias("nf_id"), "filial_id")
-    deltas = moved.join(h, "nf_id").join(invoice_lines_by_product(items), "nf_id").groupBy("filial_id", "produto_id").agg(
+    deltas = moved.join(h, "nf_id").join(summed, "nf_id").groupBy("filial_id", "produto_id").agg(
         F.sum(F.col("q") * F.col("sinal")).alias("__d")
     )
     open_q = opening_stock(opening).select("filial_id", "produto_id", F.col("qtd").cast("decimal(18,4)").alias("__o"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notaflow.operators import stock
 from notaflow.operators.invoices import current_headers
-from notaflow.session import new_work_dir
+from notaflow.session import materialize, new_work_dir
 from notaflow.sources.tables import read_table
 
 
@@ -36,7 +36,9 @@ def write_action_replay(spark: SparkSession, data_dir: str, out_dir: str) -> Non
     """Write the outcomes, then final stock and statuses rebuilt from the written outcomes."""
     out = out_dir.rstrip("/")
     actions, headers, items, opening = _inputs(spark, data_dir)
-    stock.replay_invoice_actions(actions, headers, items, opening).write.mode("overwrite").parquet(f"{out}/acoes")
+    # Both the replay and the final stock need them.
+    summed = materialize(stock.invoice_lines_by_product(items), "linhas")
+    stock.replay_invoice_actions(actions, headers, items, opening, summed).write.mode("overwrite").parquet(f"{out}/acoes")
     outcomes = spark.read.parquet(f"{out}/acoes")
-    stock.final_branch_stock(outcomes, headers, items, opening).write.mode("overwrite").parquet(f"{out}/estoque")
+    stock.final_branch_stock(outcomes, headers, items, opening, summed).write.mode("overwrite").parquet(f"{out}/estoque")
     stock.final_invoice_status(outcomes, headers).write.mode("overwrite").parquet(f"{out}/status")

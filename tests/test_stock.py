@@ -11,6 +11,7 @@ import pytest
 
 from notaflow.operators import movements as mv
 from notaflow.operators import stock
+from notaflow.plans import stock as stock_plans
 
 PRODUCT_COLUMNS = (
     "id bigint, tipo string, ncm string, nbs string, cbs_rate decimal(7,4), ibs_rate decimal(7,4), "
@@ -209,6 +210,16 @@ def test_lines_are_summed_without_shuffling_their_texts(spark):
     assert compared and not any("descricao" in keys for keys in compared)
 
 
+def test_lines_are_summed_once_for_replay_and_final_stock(spark, sf_small, tmp_path, monkeypatch):
+    calls, summed = [], stock.invoice_lines_by_product
+    monkeypatch.setattr(stock, "invoice_lines_by_product", lambda items: calls.append(1) or summed(items))
+    stock_plans.write_action_replay(spark, sf_small, str(tmp_path))
+    assert len(calls) == 1
+    written = {tuple(r) for r in spark.read.parquet(f"{tmp_path}/estoque").collect()}
+    anew = stock_plans.stock_by_branch(spark, sf_small).select("filial_id", "produto_id", "qtd")
+    assert written == {tuple(r) for r in anew.collect()} and written
+
+
 def test_posting_of_one_hot_product_over_few_ranges(spark):
     # Made-up ledger for the test: every movement is for the same product, so
     # the posting order ranges carry the whole ledger of that one product.
